@@ -1,0 +1,92 @@
+"""Hashing text tokens into feature buckets.
+
+Buckets are MurmurHash3 (x86, 32-bit, seed 42) of a token's UTF-8 bytes, read as a signed
+integer and reduced modulo the bucket count to a non-negative number.  This is the hash
+``pyspark.ml.feature.HashingTF`` uses, so bucket numbers written by the jobs line up with
+the features of models trained on HashingTF.  Spark SQL's own ``hash`` function differs in
+how it mixes the last one to three bytes, so it cannot be used here.
+
+The hash runs in an Arrow-batched pandas UDF, vectorised with NumPy over all tokens of a
+batch that share a byte length.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Ship this module's code inside the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SEED = 42
+_C1 = np.uint32(0xCC9E2D51)
+_C2 = np.uint32(0x1B873593)
+
+
+def _rotl(x: np.ndarray, r: int) -> np.ndarray:
+    return (x << np.uint32(r)) | (x >> np.uint32(32 - r))
+
+
+def _fmix(h: np.ndarray) -> np.ndarray:
+    h ^= h >> np.uint32(16)
+    h *= np.uint32(0x85EBCA6B)
+    h ^= h >> np.uint32(13)
+    h *= np.uint32(0xC2B2AE35)
+    h ^= h >> np.uint32(16)
+    return h
+
+
+def murmur3_32(tokens: list[bytes], seed: int = SEED) -> np.ndarray:
+    """Signed 32-bit MurmurHash3 of each byte string."""
+    n = len(tokens)
+    out = np.empty(n, dtype=np.uint32)
+    lengths = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=n)
+    with np.errstate(over="ignore"):
+        for length in np.unique(lengths):
+            idx = np.nonzero(lengths == length)[0]
+            m = len(idx)
+            h = np.full(m, seed, dtype=np.uint32)
+            length = int(length)
+            if length:
+                buf = np.frombuffer(b"".join(tokens[i] for i in idx), dtype=np.uint8).reshape(m, length)
+            nblocks = length // 4
+            if nblocks:
+                blocks = np.ascontiguousarray(buf[:, :nblocks * 4]).view("<u4")
+                for b in range(nblocks):
+                    k = blocks[:, b] * _C1
+                    k = _rotl(k, 15) * _C2
+                    h ^= k
+                    h = _rotl(h, 13) * np.uint32(5) + np.uint32(0xE6546B64)
+            tail = length % 4
+            if tail:
+                k = np.zeros(m, dtype=np.uint32)
+                for t in range(tail):
+                    k ^= buf[:, nblocks * 4 + t].astype(np.uint32) << np.uint32(8 * t)
+                k = _rotl(k * _C1, 15) * _C2
+                h ^= k
+            h ^= np.uint32(length)
+            out[idx] = _fmix(h)
+    return out.view(np.int32)
+
+
+def bucket_of(tokens: pd.Series, buckets: int) -> pd.Series:
+    hashed = murmur3_32([t.encode("utf-8") for t in tokens]).astype(np.int64)
+    return pd.Series(np.mod(hashed, buckets).astype(np.int32), index=tokens.index)
+
+
+def token_bucket(token: str | Column, buckets: int = 10000) -> Column:
+    """The feature bucket of a token column (null tokens give null)."""
+    @F.pandas_udf("int")
+    def _bucket(tokens: pd.Series) -> pd.Series:
+        present = tokens.notna()
+        result = pd.Series(pd.array([None] * len(tokens), dtype="Int32"), index=tokens.index)
+        if present.any():
+            result[present] = bucket_of(tokens[present], buckets).astype("Int32")
+        return result
+
+    return _bucket(F.col(token) if isinstance(token, str) else token)
