@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from kiln import workspace
 from kiln.functions.text import field, is_int32_text, parse_int32, split_fields
@@ -202,3 +202,23 @@ SELECT word, count(*)::BIGINT AS count
 FROM (SELECT unnest(string_split(v, ',')) AS word FROM lines WHERE v <> '')
 GROUP BY word
 """
+
+
+def people_table_to_index(spark: SparkSession, data_dir: str, source: JdbcTable | None = None,
+                          index: SearchIndex | None = None, ranges: int = 8) -> DataFrame:
+    """Copy the whole people table into a search index, one document per row.
+
+    With a JDBC ``source`` the table is read in ``ranges`` disjoint id ranges in parallel;
+    without one the table written by ``people_lines_to_table`` is read from the shared folder.
+    Documents carry no id, so repeated rows stay repeated documents.
+    """
+    if source is not None:
+        from kiln.sources.jdbc import read_ranges
+        rows = read_ranges(spark, source, "id", ranges)
+    else:
+        rows = people_lines_to_table(spark, data_dir)
+    index = index or SearchIndex(workspace.new_run_dir(spark, "indexes", "people_rows"))
+    write_index(rows.select("id", "name", "age"), index)
+    schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
+                         StructField("age", IntegerType())])
+    return read_index(spark, index, schema)
