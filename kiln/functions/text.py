@@ -16,7 +16,7 @@ LINK_PATTERN = r'<a\s*href="([^"]*)"'
 # Maximal runs of ASCII digits.
 DIGIT_RUN_PATTERN = r"([0-9]+)"
 # A base-10 integer: optional minus sign, ASCII digits only.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -88,3 +88,23 @@ def index_to_text_dump(spark: SparkSession, data_dir: str, out_dir: str | None =
     target = out_dir or workspace.new_run_dir(spark, "text", "games_dump")
     lines.write.text(target)
     return spark.read.text(target).select(F.col("value").alias("line"))
+
+
+GAMES_JSON_ROUNDTRIP_SQL = """
+SELECT game_id, game_name, version, language, download_times::BIGINT AS download_times, type::BIGINT AS type,
+       delete_flag::BIGINT AS delete_flag, remark, extra_info, create_datetime FROM games
+"""
+
+GAMES_TO_INDEX_UPSERT_SQL = """
+SELECT DISTINCT game_id, game_name, download_times::BIGINT AS download_times, delete_flag::INTEGER AS delete_flag
+FROM games
+"""
+
+INDEX_SCAN_MISSING_EMPTY_SQL = GAMES_TO_INDEX_UPSERT_SQL
+
+INDEX_TO_TEXT_DUMP_SQL = """
+SELECT concat_ws(',', coalesce(game_id, ''), coalesce(game_name, ''), coalesce(version, ''),
+                 coalesce(language, ''), coalesce(download_times::VARCHAR, ''), coalesce(type::VARCHAR, ''),
+                 coalesce(delete_flag::VARCHAR, '')) AS line
+FROM games
+"""

@@ -115,7 +115,7 @@ WITH c AS (SELECT features AS f, row_number() OVER (ORDER BY point_id) - 1 AS cl
            FROM points WHERE features IS NOT NULL ORDER BY point_id LIMIT 3),
 d AS (SELECT p.point_id, c.cluster,
              list_sum(list_transform(range(1, len(p.features) + 1),
-                                     i -> (p.features[i] - c.f[i]) * (p.features[i] - c.f[i]))) AS dist
+                                     lambda i: (p.features[i] - c.f[i]) * (p.features[i] - c.f[i]))) AS dist
       FROM points p, c WHERE p.features IS NOT NULL)
 SELECT point_id, arg_min(cluster, (dist, cluster))::INTEGER AS cluster FROM d GROUP BY point_id
 """

@@ -188,3 +188,95 @@ WHERE rk <= 30
 GAME_RECOMMENDATIONS_ALL_SQL = RECOMMENDATION_INPUT_SQL + """
 SELECT user_id, item_id, units / 1e9 AS score FROM unrated ORDER BY user_id, units, item_id
 """
+
+GAME_RECOMMENDATIONS_COSINE_TOP30_SQL = """
+WITH r AS (
+  SELECT user_id, item_id, sum(rating) AS rsum
+  FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+  GROUP BY user_id, item_id),
+norms AS (SELECT item_id, sum(rsum * rsum) AS n FROM r GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id AS i, b.item_id AS j, sum(a.rsum * b.rsum) AS dot
+  FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2),
+sims AS (
+  SELECT i, j, CASE WHEN sqrt(ni.n * nj.n) > 0 THEN dot / sqrt(ni.n * nj.n) END AS s
+  FROM pairs JOIN norms ni ON ni.item_id = i JOIN norms nj ON nj.item_id = j),
+scores AS (
+  SELECT r.user_id, sims.j AS item_id, sum(floor(r.rsum * sims.s * 1e9 + 0.5)::BIGINT) AS units
+  FROM r JOIN sims ON r.item_id = sims.i WHERE sims.s IS NOT NULL GROUP BY 1, 2),
+unrated AS (
+  SELECT * FROM scores s
+  WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = s.user_id AND r.item_id = s.item_id))
+SELECT user_id, item_id, units / 1e9 AS score, rk::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY units DESC, item_id) AS rk FROM unrated)
+WHERE rk <= 30
+"""
+
+_PAIR_SUMS_SQL = """
+WITH r AS (
+  SELECT user_id, item_id, count(*) AS cnt, sum(rating) AS rsum, sum(rating * rating) AS rsq
+  FROM ratings WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND rating IS NOT NULL
+  GROUP BY user_id, item_id),
+norms AS (SELECT item_id, sum(cnt * cnt)::DOUBLE AS n_count, sum(rsum * rsum) AS n_rating FROM r GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id AS item_id, b.item_id AS other_item_id, sum(a.cnt * b.cnt) AS shared,
+         sum(a.rsum * b.rsum) AS dot,
+         sum(b.cnt * a.rsq - 2 * a.rsum * b.rsum + a.cnt * b.rsq) AS sqdiff
+  FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2)
+"""
+
+GAME_SIMILARITY_COOCCURRENCE_SQL = _PAIR_SUMS_SQL + """
+SELECT p.item_id, p.other_item_id, p.shared::DOUBLE / sqrt(ni.n_count * nj.n_count) AS similarity
+FROM pairs p JOIN norms ni ON ni.item_id = p.item_id JOIN norms nj ON nj.item_id = p.other_item_id
+"""
+
+GAME_SIMILARITY_COSINE_SQL = _PAIR_SUMS_SQL + """
+SELECT p.item_id, p.other_item_id,
+       CASE WHEN sqrt(ni.n_rating * nj.n_rating) > 0 THEN p.dot / sqrt(ni.n_rating * nj.n_rating) END AS similarity
+FROM pairs p JOIN norms ni ON ni.item_id = p.item_id JOIN norms nj ON nj.item_id = p.other_item_id
+"""
+
+GAME_SIMILARITY_EUCLIDEAN_SQL = _PAIR_SUMS_SQL + """
+SELECT item_id, other_item_id, shared::DOUBLE / (1.0 + sqrt(sqdiff)) AS similarity FROM pairs
+"""
+
+CO_RATED_GAME_PAIRS_SQL = """
+WITH r AS (SELECT user_id, item_id, count(*) AS c FROM ratings
+           WHERE user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2)
+SELECT a.item_id, b.item_id AS other_item_id, sum(a.c * b.c)::BIGINT AS shared
+FROM r a JOIN r b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2
+"""
+
+RATINGS_WITH_GAME_INFO_SQL = """
+SELECT r.user_id, r.item_id, r.rating, r.ts, g.game_name, g.type
+FROM ratings r JOIN games g ON r.item_id = g.game_id
+"""
+
+GAMES_RATING_COUNTS_SQL = """
+SELECT g.game_id, coalesce(c.n, 0)::BIGINT AS n_ratings
+FROM (SELECT DISTINCT game_id FROM games WHERE game_id IS NOT NULL) g
+LEFT JOIN (SELECT item_id, count(*) AS n FROM ratings WHERE rating IS NOT NULL GROUP BY 1) c ON c.item_id = g.game_id
+"""
+
+GAMES_NEVER_RATED_SQL = """
+SELECT DISTINCT game_id FROM games g
+WHERE game_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.item_id = g.game_id)
+"""
+
+RATINGS_ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM ratings"
+
+USER_GAME_RATING_TOTALS_SQL = """
+SELECT user_id, item_id, count(*)::BIGINT AS n_rows, count(rating)::BIGINT AS n_rated, sum(rating) AS total
+FROM ratings GROUP BY user_id, item_id
+"""
+
+USER_RATED_GAMES_LIST_SQL = """
+SELECT user_id, list_sort(list(item_id) FILTER (WHERE item_id IS NOT NULL)) AS games FROM ratings GROUP BY user_id
+"""
+
+TOP_DOWNLOADED_GAMES_PER_LANGUAGE_SQL = """
+SELECT language, rk::INTEGER AS rank, game_id, download_times FROM (
+  SELECT *, row_number() OVER (PARTITION BY language ORDER BY download_times DESC NULLS LAST, game_id) AS rk
+  FROM (SELECT DISTINCT game_id, language, download_times FROM games WHERE delete_flag = 0))
+WHERE rk <= 10
+"""

@@ -222,3 +222,94 @@ def people_table_to_index(spark: SparkSession, data_dir: str, source: JdbcTable
     schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
                          StructField("age", IntegerType())])
     return read_index(spark, index, schema)
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.  Fields split like the jobs:
+# trailing separators stripped first, an empty remainder has no fields.
+
+_PEOPLE_FIELDS_SQL = r"""
+WITH lines AS (
+  SELECT line_id, path, value, regexp_replace(value, ',+$', '') AS v FROM person_lines
+  WHERE starts_with(path, '/landing/people/')),
+f AS (SELECT line_id, value, CASE WHEN v = '' THEN []::VARCHAR[] ELSE string_split(v, ',') END AS fields FROM lines),
+typed AS (
+  SELECT line_id, value, fields,
+         CASE WHEN regexp_full_match(trim(fields[1], ' '), '-?[0-9]+') THEN TRY_CAST(trim(fields[1], ' ') AS INTEGER) END AS id,
+         trim(fields[2], ' ') AS name,
+         CASE WHEN regexp_full_match(trim(fields[3], ' '), '-?[0-9]+') THEN TRY_CAST(trim(fields[3], ' ') AS INTEGER) END AS age,
+         len(fields) >= 3
+           AND regexp_full_match(trim(fields[1], ' '), '-?[0-9]+') AND TRY_CAST(trim(fields[1], ' ') AS INTEGER) IS NOT NULL
+           AND regexp_full_match(trim(fields[3], ' '), '-?[0-9]+') AND TRY_CAST(trim(fields[3], ' ') AS INTEGER) IS NOT NULL
+           AS good
+  FROM f)
+"""
+
+LANDING_LINES_BY_DATE_SQL = "SELECT line_id, path, value FROM person_lines WHERE contains(path, '/dt=2025-03-14/')"
+
+PEOPLE_FIRST_20_SQL = """
+SELECT line_id, value FROM person_lines WHERE starts_with(path, '/landing/people/') ORDER BY line_id LIMIT 20
+"""
+
+PEOPLE_NAMED_COLUMNS_SQL = _PEOPLE_FIELDS_SQL + """
+SELECT line_id, trim(fields[1], ' ') AS id, fields[2] AS name, trim(fields[3], ' ') AS age FROM f
+"""
+
+PEOPLE_VARIABLE_WIDTH_SQL = _PEOPLE_FIELDS_SQL + """
+SELECT line_id, fields, len(fields)::INTEGER AS n_fields, len(fields) <> 3 AS ragged FROM f
+"""
+
+PEOPLE_TYPED_PARSE_SQL = _PEOPLE_FIELDS_SQL + "SELECT line_id, id, name, age FROM typed"
+
+PEOPLE_AGE_PLUS_TEN_SQL = _PEOPLE_FIELDS_SQL + "SELECT line_id, name, age::BIGINT + 10 AS age2 FROM typed"
+
+PEOPLE_OLDER_THAN_19_SQL = _PEOPLE_FIELDS_SQL + "SELECT line_id, id, name, age FROM typed WHERE age > 19"
+
+PEOPLE_FILTER_SQL_TEXT_SQL = _PEOPLE_FIELDS_SQL + """
+SELECT line_id, id, name, age FROM typed WHERE age >= 18 AND name <> ''
+"""
+
+PEOPLE_SQL_OVER_VIEWS_SQL = _PEOPLE_FIELDS_SQL + """
+SELECT age, count(*)::BIGINT AS n_rows, count(DISTINCT id)::BIGINT AS n_ids FROM typed GROUP BY age
+"""
+
+PEOPLE_LINES_TO_TABLE_SQL = _PEOPLE_FIELDS_SQL + "SELECT id, name, age FROM typed WHERE good"
+
+PEOPLE_TABLE_TO_INDEX_SQL = PEOPLE_LINES_TO_TABLE_SQL
+
+PEOPLE_SORTED_BY_ID_DESC_SQL = _PEOPLE_FIELDS_SQL + """
+SELECT row_number() OVER (ORDER BY id DESC, line_id) AS position, line_id, id, name, age FROM typed WHERE good
+"""
+
+PEOPLE_LINES_TO_INDEX_SQL = _PEOPLE_FIELDS_SQL + """
+SELECT line_id, trim(fields[1], ' ') AS id, trim(fields[2], ' ') AS name, trim(fields[3], ' ') AS age
+FROM f WHERE len(list_filter(fields, lambda x: trim(x, ' ') <> '')) > 0
+"""
+
+INDEX_TO_TABLE_SQL = PEOPLE_LINES_TO_INDEX_SQL
+
+_ALL_TOKENS_SQL = r"""
+WITH lines AS (SELECT regexp_replace(value, ',+$', '') AS v FROM person_lines),
+counts AS (
+  SELECT word, count(*)::BIGINT AS count
+  FROM (SELECT unnest(string_split(v, ',')) AS word FROM lines WHERE v <> '') GROUP BY word)
+"""
+
+WORD_COUNT_BY_WORD_SQL = _ALL_TOKENS_SQL + """
+SELECT row_number() OVER (ORDER BY word DESC) AS position, word, count FROM counts
+"""
+
+WORD_COUNT_BY_FREQUENCY_SQL = _ALL_TOKENS_SQL + """
+SELECT row_number() OVER (ORDER BY count DESC, word) AS position, word, count FROM counts
+"""
+
+STUDENT_PIPE_PARSE_SQL = r"""
+WITH lines AS (
+  SELECT line_id, regexp_replace(value, '\|+$', '') AS v FROM person_lines
+  WHERE starts_with(path, '/landing/student/')),
+f AS (SELECT line_id, CASE WHEN v = '' THEN []::VARCHAR[] ELSE string_split(v, '|') END AS fields FROM lines)
+SELECT line_id, TRY_CAST(trim(fields[1], ' ') AS INTEGER) AS id, fields[2] AS name, fields[3] AS phone,
+       fields[4] AS email
+FROM f
+WHERE len(fields) >= 4 AND regexp_full_match(trim(fields[1], ' '), '-?[0-9]+')
+  AND TRY_CAST(trim(fields[1], ' ') AS INTEGER) IS NOT NULL
+"""

@@ -34,7 +34,7 @@ def parse_entries(lines: DataFrame) -> DataFrame:
     left = F.regexp_extract("value", ENTRY_PATTERN, 1)
     right = F.trim(F.regexp_extract("value", ENTRY_PATTERN, 2))
     name = F.trim(substring_before(left, "/"))
-    price = F.when(right.rlike("^[0-9]+$"), right.try_cast("int"))
+    price = F.when(right.rlike("^[0-9]+\\z"), right.try_cast("int"))
     parsed = lines.select("*", name.alias("name"), price.alias("price"), has_sep.alias("_has_sep"))
     return (parsed.filter(F.col("_has_sep") & (F.col("name") != "") & F.col("price").isNotNull())
             .drop("_has_sep"))
@@ -180,3 +180,109 @@ def price_line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of ASCII digits in each line, as bigints (null when too long)."""
     return price_lines(spark, data_dir).select("line_no", digit_runs("value").alias("numbers"))
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+
+_ENTRIES_SQL = r"""
+WITH parsed AS (
+  SELECT line_no, list_date, value,
+         regexp_matches(value, '(?s)^[^,，]*[,，]') AS has_sep,
+         trim(split_part(regexp_extract(value, '(?s)^([^,，]*)[,，]', 1), '/', 1), ' ') AS name,
+         trim(regexp_extract(value, '(?s)^[^,，]*[,，](.*)$', 1), ' ') AS price_text
+  FROM price_lines),
+entries AS (
+  SELECT line_no, list_date, name, TRY_CAST(price_text AS INTEGER) AS price FROM parsed
+  WHERE has_sep AND name <> '' AND regexp_full_match(price_text, '[0-9]+')
+    AND TRY_CAST(price_text AS INTEGER) IS NOT NULL),
+terms AS (
+  SELECT request_id, (generate_subscripts(toks, 1))::INTEGER AS position, unnest(toks) AS term
+  FROM (SELECT request_id, list_filter(string_split(terms, ' '), lambda x: x <> '') AS toks FROM quote_requests))
+"""
+
+PRICE_QUOTE_SQL = _ENTRIES_SQL + """,
+latest AS (SELECT DISTINCT name, price FROM entries WHERE list_date = (SELECT max(list_date) FROM price_lines)),
+exact AS (SELECT t.request_id, t.position, t.term, 'exact' AS match, l.name, l.price
+          FROM terms t JOIN latest l ON l.name = t.term),
+rest AS (SELECT * FROM terms t WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.name = t.term)),
+partial AS (SELECT r.request_id, r.position, r.term, 'partial' AS match, l.name, l.price
+            FROM rest r JOIN latest l ON contains(l.name, r.term))
+SELECT * FROM exact UNION ALL SELECT * FROM partial
+UNION ALL
+SELECT r.request_id, r.position, r.term, 'none', NULL, NULL FROM rest r
+WHERE NOT EXISTS (SELECT 1 FROM partial p WHERE p.request_id = r.request_id AND p.position = r.position)
+"""
+
+UNPRICED_REQUEST_TERMS_SQL = _ENTRIES_SQL + """
+SELECT request_id, position, term FROM terms t WHERE NOT EXISTS (SELECT 1 FROM entries e WHERE e.name = t.term)
+"""
+
+CHEAPEST_PRICE_PER_GAME_SQL = _ENTRIES_SQL + """
+SELECT name, price AS min_price, list_date, line_no FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY price, list_date, line_no) AS rk FROM entries)
+WHERE rk = 1
+"""
+
+REQUESTED_GAME_PAIRS_SQL = _ENTRIES_SQL + """,
+d AS (SELECT DISTINCT request_id, term FROM terms)
+SELECT a.term AS term_a, b.term AS term_b, count(*)::BIGINT AS requests
+FROM d a JOIN d b ON a.request_id = b.request_id AND a.term < b.term GROUP BY 1, 2
+"""
+
+REQUEST_TERMS_EXPLODED_SQL = r"""
+WITH r AS (SELECT request_id, regexp_replace(terms, ' +$', '') AS v FROM quote_requests),
+t AS (SELECT request_id, string_split(v, ' ') AS toks FROM r WHERE v <> '')
+SELECT request_id, (generate_subscripts(toks, 1) - 1)::INTEGER AS position, unnest(toks) AS token FROM t
+"""
+
+PRICE_LINE_TOKENS_SQL = """
+SELECT line_no, array_to_string(list_filter(string_split(value, ' '), lambda x: x <> ''), ',') AS tokens FROM price_lines
+"""
+
+PRICE_LINE_NUMBERS_SQL = """
+SELECT line_no, list_transform(regexp_extract_all(value, '[0-9]+'), lambda x: TRY_CAST(x AS BIGINT)) AS numbers
+FROM price_lines
+"""
+
+PRICE_LIST_CLEAN_TEXT_SQL = "SELECT line_no, list_date, split_part(value, '/', 1) AS cleaned FROM price_lines"
+
+PRICE_LISTS_UNION_ALL_SQL = """
+SELECT line_no, list_date, value FROM price_lines WHERE list_date = DATE '2025-03-17'
+UNION ALL
+SELECT line_no, list_date, value FROM price_lines WHERE list_date = DATE '2025-03-24'
+"""
+
+_BAG_COUNTS_SQL = """
+WITH c AS (
+  SELECT value, count(*) FILTER (WHERE list_date = DATE '2025-03-24') AS a,
+         count(*) FILTER (WHERE list_date = DATE '2025-03-17') AS b
+  FROM price_lines WHERE list_date IN (DATE '2025-03-17', DATE '2025-03-24') GROUP BY value)
+"""
+
+PRICE_LIST_DIFF_MULTISET_SQL = _BAG_COUNTS_SQL + """
+SELECT CASE WHEN a > b THEN 'insert' ELSE 'delete' END AS change, value, abs(a - b)::BIGINT AS copies
+FROM c WHERE a <> b
+"""
+
+PRICE_LIST_DIFF_MEMBERSHIP_SQL = _BAG_COUNTS_SQL + """
+SELECT CASE WHEN b = 0 THEN 'insert' ELSE 'delete' END AS change, value,
+       (CASE WHEN b = 0 THEN a ELSE b END)::BIGINT AS copies
+FROM c WHERE a = 0 OR b = 0
+"""
+
+PRICE_LIST_DIFF_COUNTS_SQL = _BAG_COUNTS_SQL + """,
+m AS (SELECT length(value) % 6 AS bucket, CASE WHEN b = 0 THEN a ELSE 0 END AS ins,
+             CASE WHEN a = 0 THEN b ELSE 0 END AS del FROM c WHERE a = 0 OR b = 0)
+SELECT g.bucket::INTEGER AS bucket, coalesce(sum(m.ins), 0)::BIGINT AS inserts,
+       coalesce(sum(m.del), 0)::BIGINT AS deletes
+FROM range(6) g(bucket) LEFT JOIN m ON m.bucket = g.bucket GROUP BY g.bucket
+"""
+
+PRICE_BUCKET_COGROUP_SQL = """
+WITH v AS (SELECT length(value) % 6 AS bucket, value, list_date FROM price_lines
+           WHERE list_date IN (DATE '2025-03-17', DATE '2025-03-24'))
+SELECT bucket::INTEGER AS bucket,
+       list_sort(coalesce(list(value) FILTER (WHERE list_date = DATE '2025-03-24'), []::VARCHAR[])) AS new_values,
+       list_sort(coalesce(list(value) FILTER (WHERE list_date = DATE '2025-03-17'), []::VARCHAR[])) AS old_values
+FROM v GROUP BY bucket
+"""

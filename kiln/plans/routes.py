@@ -29,3 +29,11 @@ def shortest_path_report(spark: SparkSession, data_dir: str, source: str = "N0",
     report = workspace.materialize(graph.route_report(graph.shortest_paths(_edges(spark, data_dir), source), source))
     graph.write_report(report, out_dir or workspace.new_run_dir(spark, "text", "shortest_path_report"))
     return report
+
+
+GRAPH_ADJACENCY_SQL = """
+WITH e AS (SELECT src, dst, weight FROM edges WHERE weight IS NOT NULL AND weight <> -1),
+v AS (SELECT src AS node FROM edges WHERE src IS NOT NULL UNION SELECT dst FROM edges WHERE dst IS NOT NULL),
+o AS (SELECT src, list_sort(list({'dst': dst, 'weight': weight})) AS out_edges FROM e GROUP BY src)
+SELECT v.node, coalesce(o.out_edges, []) AS out_edges FROM v LEFT JOIN o ON o.src = v.node
+"""

@@ -99,3 +99,62 @@ def student_increment_merge(spark: SparkSession, data_dir: str, state_dir: str |
 def workspace_tag(data_dir: str) -> str:
     import hashlib
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables.
+
+_SNAPSHOTS_SQL = """
+WITH old AS (SELECT id, age, name, phone, email FROM student_extracts
+             WHERE mode = 'FULL' AND extract_date = DATE '2025-03-01'),
+new AS (SELECT id, age, name, phone, email FROM student_extracts
+        WHERE mode = 'FULL' AND extract_date = DATE '2025-04-01')
+"""
+
+STUDENT_SNAPSHOT_KEY_JOIN_SQL = _SNAPSHOTS_SQL + """
+SELECT o.id, o.age, o.name AS old_name, n.name AS new_name, o.phone AS old_phone, n.phone AS new_phone,
+       o.email AS old_email, n.email AS new_email
+FROM old o JOIN new n ON o.id = n.id AND o.age = n.age
+"""
+
+STUDENT_SNAPSHOT_EXCEPT_SQL = _SNAPSHOTS_SQL + "SELECT * FROM new EXCEPT SELECT * FROM old"
+
+STUDENT_SNAPSHOT_DIFF_SQL = _SNAPSHOTS_SQL + """,
+o AS (SELECT DISTINCT * FROM old), n AS (SELECT DISTINCT * FROM new),
+bad AS (SELECT id, age FROM o GROUP BY id, age HAVING count(*) > 1
+        UNION SELECT id, age FROM n GROUP BY id, age HAVING count(*) > 1),
+o2 AS (SELECT * FROM o WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.id IS NOT DISTINCT FROM o.id
+                                         AND b.age IS NOT DISTINCT FROM o.age)),
+n2 AS (SELECT * FROM n WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.id IS NOT DISTINCT FROM n.id
+                                         AND b.age IS NOT DISTINCT FROM n.age))
+SELECT 'insert' AS change, n2.* FROM n2 WHERE NOT EXISTS (
+  SELECT 1 FROM o2 WHERE o2.id IS NOT DISTINCT FROM n2.id AND o2.age IS NOT DISTINCT FROM n2.age)
+UNION ALL
+SELECT 'delete', o2.* FROM o2 WHERE NOT EXISTS (
+  SELECT 1 FROM n2 WHERE o2.id IS NOT DISTINCT FROM n2.id AND o2.age IS NOT DISTINCT FROM n2.age)
+UNION ALL
+SELECT 'update_before', o2.* FROM o2 JOIN n2 ON o2.id IS NOT DISTINCT FROM n2.id AND o2.age IS NOT DISTINCT FROM n2.age
+WHERE o2.name IS DISTINCT FROM n2.name OR o2.phone IS DISTINCT FROM n2.phone OR o2.email IS DISTINCT FROM n2.email
+UNION ALL
+SELECT 'update_after', n2.* FROM o2 JOIN n2 ON o2.id IS NOT DISTINCT FROM n2.id AND o2.age IS NOT DISTINCT FROM n2.age
+WHERE o2.name IS DISTINCT FROM n2.name OR o2.phone IS DISTINCT FROM n2.phone OR o2.email IS DISTINCT FROM n2.email
+"""
+
+STUDENT_ROWS_TO_SCHEMA_SQL = """
+SELECT extract_date, mode, id, age, name, phone, email, extracted_at FROM student_extracts
+WHERE extract_date IS NOT NULL AND mode IN ('FULL', 'INCREMENT', 'DEL') AND id IS NOT NULL
+  AND extracted_at IS NOT NULL
+  AND NOT (mode IN ('FULL', 'INCREMENT') AND age IS NULL)
+  AND NOT (mode = 'DEL' AND (name IS NOT NULL OR phone IS NOT NULL OR email IS NOT NULL))
+"""
+
+STUDENT_INCREMENT_MERGE_SQL = """
+WITH reset AS (SELECT max(extract_date) AS d FROM student_extracts WHERE mode = 'FULL'),
+ev AS (SELECT e.* FROM student_extracts e, reset
+       WHERE e.id IS NOT NULL AND (reset.d IS NULL OR e.extract_date >= reset.d)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, extracted_at DESC NULLS LAST,
+                               (mode = 'DEL') DESC, age DESC NULLS LAST, name DESC NULLS LAST,
+                               phone DESC NULLS LAST, email DESC NULLS LAST) AS rk
+  FROM ev)
+SELECT id, age, name, phone, email, extract_date AS set_on FROM ranked WHERE rk = 1 AND mode <> 'DEL'
+"""
