@@ -1,0 +1,20 @@
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
+
+from kiln.functions.hashing import murmur3_32, token_bucket
+
+
+def test_known_murmur3_values():
+    # Published MurmurHash3_x86_32 test vectors (seed 0 and seed 42 of the empty string).
+    assert int(murmur3_32([b""], seed=0)[0]) == 0
+    assert int(murmur3_32([b""], seed=1)[0]) & 0xFFFFFFFF == 0x514E28B7
+    assert int(murmur3_32([b"The quick brown fox jumps over the lazy dog"], seed=0)[0]) & 0xFFFFFFFF == 0x2E4FF723
+
+
+def test_buckets_match_hashing_tf(spark):
+    tokens = ["", "a", "ab", "abc", "abcd", "abcde", "FREE!!", "星海远征", "x" * 41, "$$$", "é", "  "]
+    df = spark.createDataFrame([(t,) for t in tokens], "token string")
+    hashed = HashingTF(inputCol="arr", outputCol="v", numFeatures=10000).transform(df.withColumn("arr", F.array("token")))
+    rows = hashed.withColumn("bucket", token_bucket("token")).collect()
+    for row in rows:
+        assert int(row.v.indices[0]) == row.bucket, row.token
