@@ -228,7 +228,7 @@ def init_parallel(points: DataFrame, k: int, steps: int = 5, seed: int = 1, key:
     Each step keeps every point with probability ``2k * cost / total cost`` (a seeded hash, so
     repeatable); about ``2k`` candidates join per step.  Candidates are weighted by the number
     of points nearest to them and reduced to ``k`` with k-means++ seeding on those weights.
-    Every returned centre is the features of some point.
+    Each returned centre is a weighted mean of the candidates nearest to it (one step).
     """
     pts = materialize(points.filter(F.col(features).isNotNull()).select(key, features))
     first = pts.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(1).select(features).first()
@@ -252,18 +252,39 @@ def init_parallel(points: DataFrame, k: int, steps: int = 5, seed: int = 1, key:
     return _weighted_kmeans_pp(np.array(candidates), weights, k, seed)
 
 
-def _weighted_kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[list[float]]:
-    rng = np.random.default_rng(seed)
+def _weighted_cost(cands: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
+    d = ((cands[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+    return float((d * weights).sum())
+
+
+def _weighted_kmeans_pp(cands: np.ndarray, weights: np.ndarray, k: int, seed: int,
+                        tries: int = 10) -> list[list[float]]:
+    """Reduce weighted candidates to ``k`` centres: the best of several k-means++ draws.
+
+    The draw with the lowest weighted cost wins; it is followed by one weighted mean step
+    over the candidates nearest to each chosen centre.
+    """
     if len(cands) <= k:
         return [list(map(float, c)) for c in cands]
-    chosen = [int(rng.choice(len(cands), p=weights / weights.sum()))] if weights.sum() > 0 else [0]
-    dist = ((cands - cands[chosen[0]]) ** 2).sum(axis=1)
-    while len(chosen) < k:
-        score = dist * weights
-        if score.sum() <= 0:
-            remaining = [i for i in range(len(cands)) if i not in chosen]
-            chosen.append(remaining[0])
-        else:
-            chosen.append(int(rng.choice(len(cands), p=score / score.sum())))
-        dist = np.minimum(dist, ((cands - cands[chosen[-1]]) ** 2).sum(axis=1))
-    return [list(map(float, cands[i])) for i in chosen]
+    rng = np.random.default_rng(seed)
+    total = weights.sum()
+    best, best_cost = None, math.inf
+    for _ in range(tries):
+        chosen = [int(rng.choice(len(cands), p=weights / total))] if total > 0 else [0]
+        dist = ((cands - cands[chosen[0]]) ** 2).sum(axis=1)
+        while len(chosen) < k:
+            score = dist * weights
+            if score.sum() <= 0:
+                chosen.append(next(i for i in range(len(cands)) if i not in chosen))
+            else:
+                chosen.append(int(rng.choice(len(cands), p=score / score.sum())))
+            dist = np.minimum(dist, ((cands - cands[chosen[-1]]) ** 2).sum(axis=1))
+        cost = _weighted_cost(cands, weights, cands[chosen])
+        if cost < best_cost:
+            best, best_cost = cands[chosen].copy(), cost
+    nearest = ((cands[:, None, :] - best[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    for j in range(k):
+        member = (nearest == j) & (weights > 0)
+        if member.any():
+            best[j] = (cands[member] * weights[member, None]).sum(axis=0) / weights[member].sum()
+    return [list(map(float, c)) for c in best]

@@ -14,7 +14,11 @@ from kiln import workspace
 from kiln.operators import classify
 from kiln.tables import read_table
 
-HOLD_OUT = F.col("msg_id") % 10 == 0
+
+
+def held_out():
+    """Messages kept out of training to measure the classifier."""
+    return F.col("msg_id") % 10 == 0
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def message_term_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_spam_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """Fit the spam classifier on the training split and save it; returns the model folder."""
-    training = labelled_messages(spark, data_dir).filter(~HOLD_OUT)
+    training = labelled_messages(spark, data_dir).filter(~held_out())
     model = classify.fit_classifier(training)
     path = model_dir or workspace.new_run_dir(spark, "models", "spam")
     model.write().save(path)

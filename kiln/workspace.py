@@ -44,7 +44,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def run_id() -> str:
     """A folder name unique to one run; sorts by start time."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000_000))
+    return f"{stamp}.{now % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def new_run_dir(spark: SparkSession, *parts: str) -> str:
