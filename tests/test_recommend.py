@@ -58,7 +58,7 @@ def test_salting_hot_keys_gives_the_same_result(spark, small_dir):
     prefs = rec.user_item_prefs(ratings)
     plain = rec.recommend_top_n(prefs, "cooccurrence", 5).collect()
     salted = rec.recommend_top_n(prefs, "cooccurrence", 5, hot_user_rows=10, hot_item_rows=10,
-                                 max_broadcast_rows=0).collect()
+                                 max_broadcast_rows=0, method="join").collect()
     assert sorted(plain) == sorted(salted)
 
 
@@ -82,3 +82,12 @@ def test_repeated_rows_multiply(spark):
              for r in rec.co_rated_pairs(rec.user_item_prefs(ratings)).collect()}
     assert pairs == {("a", "b"): 2, ("b", "a"): 2}
     assert F is not None
+
+
+def test_block_and_join_scoring_agree(spark, small_dir):
+    prefs = rec.user_item_prefs(spark.read.parquet(f"{small_dir}/ratings.parquet"))
+    joined = sorted(rec.recommend_top_n(prefs, "cosine", 7, method="join").collect())
+    blocks = sorted(rec.recommend_top_n(prefs, "cosine", 7, method="blocks", max_block_cells=2000).collect())
+    assert joined == blocks
+    everything = rec.recommend_all(prefs, "cooccurrence", method="blocks", max_block_cells=5000)
+    assert everything.count() == rec.recommend_all(prefs, "cooccurrence", method="join").count()
