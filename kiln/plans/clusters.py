@@ -86,27 +86,27 @@ def fcm_best_of_runs(spark: SparkSession, data_dir: str, k: int = 5, m: float =
     return _centre_rows(spark, best, run=best.run, cost=float(best.cost)).select("run", "cluster", "centre", "cost")
 
 
-def reference_model(spark: SparkSession, data_dir: str, k: int = 3, m: float = 2.0) -> FuzzyCMeansModel:
+def fixed_model(spark: SparkSession, data_dir: str, k: int = 3, m: float = 2.0) -> FuzzyCMeansModel:
     """A fixed model for scoring jobs: centres at the k lowest point ids."""
     return FuzzyCMeansModel(fuzzy.lowest_id_starts(points(spark, data_dir), k)[0], m)
 
 
 def fcm_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_model(spark, data_dir).membership(points(spark, data_dir))
+    return fixed_model(spark, data_dir).membership(points(spark, data_dir))
 
 
 def fcm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_model(spark, data_dir).predict(points(spark, data_dir))
+    return fixed_model(spark, data_dir).predict(points(spark, data_dir))
 
 
 def fcm_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reference_model(spark, data_dir).cost(points(spark, data_dir))
+    return fixed_model(spark, data_dir).cost(points(spark, data_dir))
 
 
 def fcm_model_save_load(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the fixed model, load it back (with its checks) and score the points."""
     path = model_dir or workspace.new_run_dir(spark, "models", "fcm_fixed")
-    reference_model(spark, data_dir).save(spark, path)
+    fixed_model(spark, data_dir).save(spark, path)
     return FuzzyCMeansModel.load(spark, path).membership(points(spark, data_dir))
 
 

@@ -157,7 +157,7 @@ def approx_rating_quantiles_per_game(spark: SparkSession, data_dir: str, accurac
         F.percentile_approx("rating", 0.9, accuracy).alias("p90"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
+# DuckDB SQL stating each result for the jobs above, over views named after the tables.
 
 RECOMMENDATION_INPUT_SQL = """
 WITH r AS (

@@ -194,7 +194,7 @@ def _data_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over views named after the tables.
+# DuckDB SQL stating each result for the jobs above, over views named after the tables.
 
 PEOPLE_WORD_COUNT_SQL = r"""
 WITH lines AS (SELECT regexp_replace(value, ',+$', '') AS v FROM person_lines)
@@ -224,7 +224,7 @@ def people_table_to_index(spark: SparkSession, data_dir: str, source: JdbcTable
     return read_index(spark, index, schema)
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.  Fields split like the jobs:
+# DuckDB SQL stating each result over views named after the tables.  Fields split like the jobs:
 # trailing separators stripped first, an empty remainder has no fields.
 
 _PEOPLE_FIELDS_SQL = r"""

@@ -7,7 +7,7 @@ digits.  Other lines are not catalogue entries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln import workspace
@@ -182,7 +182,7 @@ def price_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_lines(spark, data_dir).select("line_no", digit_runs("value").alias("numbers"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# DuckDB SQL stating each result over views named after the tables.
 
 _ENTRIES_SQL = r"""
 WITH parsed AS (
@@ -286,3 +286,20 @@ SELECT bucket::INTEGER AS bucket,
        list_sort(coalesce(list(value) FILTER (WHERE list_date = DATE '2025-03-17'), []::VARCHAR[])) AS old_values
 FROM v GROUP BY bucket
 """
+
+
+def price_history_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game name's lowest price on every list date and the change from its previous list.
+
+    ``change`` is null on a name's first list date.  One shuffle by name lines up the dates.
+    """
+    entries = parse_entries(price_lines(spark, data_dir))
+    per_date = entries.groupBy("name", "list_date").agg(F.min("price").alias("price"))
+    previous = F.lag("price").over(Window.partitionBy("name").orderBy("list_date"))
+    return per_date.select("name", "list_date", "price", (F.col("price") - previous).alias("change"))
+
+
+PRICE_HISTORY_PER_GAME_SQL = _ENTRIES_SQL + """,
+per_date AS (SELECT name, list_date, min(price) AS price FROM entries GROUP BY 1, 2)
+SELECT name, list_date, price, price - lag(price) OVER (PARTITION BY name ORDER BY list_date) AS change FROM per_date
+"""

@@ -101,7 +101,7 @@ def workspace_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# DuckDB SQL stating each result over views named after the tables.
 
 _SNAPSHOTS_SQL = """
 WITH old AS (SELECT id, age, name, phone, email FROM student_extracts

@@ -1,4 +1,4 @@
-"""Jobs on the sample tables compared with their reference SQL, plus checks SQL cannot state."""
+"""Jobs on the sample tables compared with SQL stating their results, plus checks SQL cannot state."""
 
 import os
 
@@ -41,7 +41,7 @@ def _norm(rows):
     (crawl.crawl_links, crawl.CRAWL_LINKS_SQL),
     (clusters.fcm_predict, clusters.FCM_PREDICT_SQL),
 ])
-def test_job_matches_reference_sql(spark, mid_dir, job, sql):
+def test_job_matches_its_sql(spark, mid_dir, job, sql):
     assert _norm(job(spark, mid_dir).collect()) == _norm(_duck(mid_dir).execute(sql).fetchall())
 
 

@@ -62,7 +62,7 @@ def test_salting_hot_keys_gives_the_same_result(spark, small_dir):
     assert sorted(plain) == sorted(salted)
 
 
-def test_top30_matches_reference_sql(spark, small_dir):
+def test_top30_matches_its_sql(spark, small_dir):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW ratings AS SELECT * FROM read_parquet('{small_dir}/ratings.parquet')")
     want = sorted((u, i, round(s, 9), r) for u, i, s, r in con.execute(games.GAME_RECOMMENDATIONS_TOP30_SQL).fetchall())
