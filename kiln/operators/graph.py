@@ -63,7 +63,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None)
         "node", F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops"), F.array(F.col("node")).alias("path")))
     frontier = state
     rounds = 0
-    while frontier.limit(1).count() > 0:
+    while True:
         if rounds >= limit:
             raise RuntimeError(f"shortest paths did not settle within {limit} rounds")
         rounds += 1
@@ -77,6 +77,8 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None)
         compared = best.join(current, "node", "left")
         improved = materialize(compared.filter(F.col("route").isNull() | (F.col("offer") < F.col("route")))
                                .select("node", "offer.distance", "offer.hops", "offer.path"))
+        if improved.isEmpty():
+            break
         state = materialize(state.join(improved.select("node"), "node", "left_anti").unionByName(improved))
         frontier = improved
     return nodes.join(state, "node", "left").select("node", "distance", "hops", "path")

@@ -22,6 +22,14 @@ def read_lines(spark: SparkSession, path: str, path_column: str | None = "path")
     return df.withColumn(path_column, F.input_file_name()) if path_column else df
 
 
+def read_landing_date(spark: SparkSession, root: str, dt: str) -> DataFrame:
+    """Lines of the ``dt=<dt>`` folders directly under each landing area of ``root``.
+
+    The glob names only that date's folders, so no other date is ever listed or read.
+    """
+    return read_lines(spark, f"{root.rstrip('/')}/*/dt={dt}/*")
+
+
 def named_columns(df: DataFrame, names: str, sep: str = ",", trimmed: str = "", value: str = "value",
                   keep: Sequence[str] = ()) -> DataFrame:
     """All-string columns named by a space-separated list; field i fills column i.

@@ -38,3 +38,12 @@ def test_connector_options():
     assert opts["es.mapping.id"] == "game_id" and opts["es.nodes"] == "n1:9200"
     with pytest.raises(ValueError):
         SearchIndex("x", "solr")
+
+
+def test_landing_date_reader_touches_one_date(spark, scratch_dir):
+    from kiln.sources.delimited import read_landing_date
+    for area, dt, line in [("people", "2025-03-14", "1,a,20"), ("student", "2025-03-14", "2|b||"),
+                           ("people", "2025-03-15", "3,c,30")]:
+        spark.createDataFrame([(line,)], "value string").coalesce(1).write.text(f"{scratch_dir}/{area}/dt={dt}")
+    got = sorted(r.value for r in read_landing_date(spark, scratch_dir, "2025-03-14").collect())
+    assert got == ["1,a,20", "2|b||"]
