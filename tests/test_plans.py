@@ -28,7 +28,7 @@ def test_sql_only_jobs_have_no_cross_joins_or_python(spark, small_dir, job):
 def test_link_extraction_stays_in_the_jvm(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/crawl_pages.parquet")
     plan = _plan(crawl.page_links(pages))
-    assert "EvalPython" not in plan and "RegExpExtractAll" in plan
+    assert "EvalPython" not in plan and "*(1) Generate posexplode(regexp_extract_all" in plan
 
 
 def test_people_prefix_filter_reaches_the_scan(spark, small_dir):
