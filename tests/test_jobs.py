@@ -73,3 +73,23 @@ def test_classifier_accuracy_on_held_out_messages(spark):
 def test_memberships_sum_to_one(spark, mid_dir):
     sums = clusters.fcm_membership(spark, mid_dir).groupBy("point_id").agg(F.sum("membership").alias("s"))
     assert sums.filter(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+
+
+def _objective(model, training):
+    from pyspark.ml.functions import vector_to_array
+    lr = model.stages[-1]
+    feats = model.stages[1].transform(model.stages[0].transform(training))
+    w = [float(x) for x in lr.coefficients.toArray()]
+    margin = F.aggregate(F.zip_with(vector_to_array("features"), F.array(*[F.lit(x) for x in w]),
+                                    lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    loss = F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - F.col("label") * margin
+    mean_loss = feats.select(F.avg(loss)).first()[0]
+    return mean_loss + 0.005 * sum(x * x for x in w)
+
+
+def test_classifier_objective_is_near_its_minimum(spark, mid_dir):
+    from kiln.operators.classify import fit_classifier
+    training = messages.labelled_messages(spark, mid_dir).filter(~messages.held_out())
+    fitted = _objective(fit_classifier(training), training)
+    tighter = _objective(fit_classifier(training, max_iter=400), training)
+    assert fitted <= 1.02 * tighter
