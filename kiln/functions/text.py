@@ -40,11 +40,6 @@ def split_fields(c: str | Column, sep: str) -> Column:
         .otherwise(F.split(stripped, _quoted(sep), -1))
 
 
-def split_tokens_keep_trailing(c: str | Column, sep: str) -> Column:
-    """Split on a literal separator keeping every token, trailing empty ones included."""
-    return F.split(_col(c), _quoted(sep), -1)
-
-
 def field(arr: Column, index: int) -> Column:
     """The field at 0-based ``index``, or null when the array is shorter."""
     return F.get(arr, index)

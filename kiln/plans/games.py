@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import workspace
 from kiln.operators import recommend as rec
+from kiln.operators.relational import top_n_per_group
 from kiln.tables import read_table
 
 
@@ -123,10 +124,8 @@ def top_downloaded_games_per_language(spark: SparkSession, data_dir: str, n: int
              .filter(F.col("delete_flag") == 0)
              .select("game_id", "language", "download_times")
              .distinct())
-    by_language = Window.partitionBy("language").orderBy(F.desc("download_times"), F.asc("game_id"))
-    return (games.withColumn("rank", F.row_number().over(by_language))
-            .filter(F.col("rank") <= n)
-            .select("language", F.col("rank").cast("int"), "game_id", "download_times"))
+    ranked = top_n_per_group(games, ["language"], [F.desc("download_times"), F.asc("game_id")], n)
+    return ranked.select("language", "rank", "game_id", "download_times")
 
 
 def approx_distinct_raters_per_game(spark: SparkSession, data_dir: str, rsd: float = 0.01,
