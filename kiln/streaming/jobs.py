@@ -58,7 +58,7 @@ def hourly_rating_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     rows = BatchLog(f"{state_dir}/output").committed_rows(spark, HOURLY_SCHEMA)
     newest = rows.groupBy("item_id", "hour").agg(F.max(F.struct("batch_id", "n", "rating_sum", "n_rated")).alias("v"))
     return newest.select("item_id", "hour", F.col("v.n").alias("n"),
-                         (F.col("v.rating_sum") / F.col("v.n_rated")).alias("mean_rating"))
+                         F.try_divide(F.col("v.rating_sum"), F.col("v.n_rated")).alias("mean_rating"))
 
 
 def start_extract_merge(spark: SparkSession, source_dir: str, schema: StructType, state_dir: str,
