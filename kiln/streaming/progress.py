@@ -44,14 +44,14 @@ class BatchLog:
             .write.json(f"{self.root}/commits/commit={run_id()}")
 
     def committed_rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All rows of committed batches, with their ``batch_id`` (one folder per batch id)."""
+        """All rows of committed batches, with their ``batch_id``, read in one scan.
+
+        Only the folder names of committed batches come back to the driver (one per batch).
+        """
         commits = self.commits(spark)
         if commits is None:
             return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
-        chosen = commits.groupBy("batch_id").agg(F.min("path").alias("path")).collect()
-        frames = [spark.read.schema(schema).parquet(r["path"]).withColumn("batch_id", F.lit(r["batch_id"]))
-                  for r in chosen]
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        paths = [r["path"] for r in commits.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
+        rows = spark.read.schema(schema).parquet(*paths)
+        batch = F.regexp_extract(F.input_file_name(), r"/batch=(\d+)/", 1).cast("long")
+        return rows.withColumn("batch_id", batch)
