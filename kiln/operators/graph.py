@@ -9,8 +9,9 @@ smallest vertex sequence.  A route with a cycle is never preferred (it has more
 the loop ends after at most one round per vertex; it stops as soon as nothing improves.
 
 The state is checkpointed every round, so the plan never grows and a lost executor only
-recomputes one round.  Edges are read once and kept in their own balanced partitions;
-each round the (usually small) frontier is shuffled or broadcast to meet them.
+recomputes one round.  Edges are read once, salted (hub sources spread over several
+salts) and checkpointed; each round the frontier meets them in a join on (source, salt),
+broadcast when the frontier is small.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.skew import SALT, SALTS, hot_keys
 from kiln.workspace import materialize
 
 
@@ -49,12 +51,34 @@ def adjacency(edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce(F.col("out_edges"), empty).alias("out_edges")))
 
 
-def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None) -> DataFrame:
+def _salted_edges(real: DataFrame, hot_vertex_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Edges tagged with a salt and checkpointed, plus the hot sources.
+
+    A source with more than ``hot_vertex_edges`` out-edges has them spread over several salts
+    (by a hash of the target), and the frontier row of such a hub is copied once per salt, so
+    the per-round join on (source, salt) never sends all of a hub's edges to one task.
+    """
+    hot = materialize(hot_keys(real, ["src"], hot_vertex_edges))
+    salted = (real.join(F.broadcast(hot), "src", "left")
+              .withColumn(SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
+                          .otherwise(F.pmod(F.xxhash64("dst"), F.col(SALTS)).cast("int")))
+              .drop(SALTS))
+    return materialize(salted), hot
+
+
+def _salted_frontier(frontier: DataFrame, hot: DataFrame) -> DataFrame:
+    copies = F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))
+    return (frontier.join(F.broadcast(hot.withColumnRenamed("src", "node")), "node", "left")
+            .withColumn(SALT, F.explode(copies)).drop(SALTS))
+
+
+def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
+                   hot_vertex_edges: int = 20000) -> DataFrame:
     """Distance, hop count and route from ``source`` to every vertex (null when unreachable).
 
     Columns: ``node, distance bigint, hops int, path array<string>``.
     """
-    real = materialize(usable_edges(edges))
+    real, hot = _salted_edges(usable_edges(edges), hot_vertex_edges)
     nodes = materialize(vertices(edges))
     if nodes.filter(F.col("node") == source).limit(1).count() == 0:
         raise ValueError(f"unknown source vertex {source!r}")
@@ -67,7 +91,8 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None)
         if rounds >= limit:
             raise RuntimeError(f"shortest paths did not settle within {limit} rounds")
         rounds += 1
-        offers = (frontier.join(real, frontier.node == real.src)
+        reach = _salted_frontier(frontier, hot)
+        offers = (reach.join(real, (reach.node == real.src) & (reach[SALT] == real[SALT]))
                   .select(F.col("dst").alias("node"),
                           F.struct((F.col("distance") + F.col("weight")).alias("distance"),
                                    (F.col("hops") + 1).alias("hops"),

@@ -68,3 +68,10 @@ def test_distances_match_dijkstra(spark, small_dir):
 def test_adjacency_lists_sinks(spark):
     adj = {r.node: [(e.dst, e.weight) for e in r.out_edges] for r in graph.adjacency(_edges(spark, EDGES)).collect()}
     assert adj["N5"] == [] and adj["N4"] == [("N0", 4), ("N1", 4), ("N5", 6)]
+
+
+def test_salted_hub_edges_give_the_same_routes(spark, small_dir):
+    edges = spark.read.parquet(f"{small_dir}/edges.parquet")
+    plain = sorted(graph.shortest_paths(edges, "N0").collect())
+    salted = sorted(graph.shortest_paths(edges, "N0", hot_vertex_edges=2).collect())
+    assert plain == salted
