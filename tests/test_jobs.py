@@ -93,3 +93,42 @@ def test_classifier_objective_is_near_its_minimum(spark, mid_dir):
     fitted = _objective(fit_classifier(training), training)
     tighter = _objective(fit_classifier(training, max_iter=400), training)
     assert fitted <= 1.02 * tighter
+
+
+def test_term_hashes_match_a_direct_count(spark, mid_dir):
+    from collections import Counter
+
+    from kiln.functions.hashing import murmur3_32
+    rows = messages.messages(spark, mid_dir).filter(F.col("text").isNotNull()).orderBy("msg_id").limit(40).collect()
+    want = {}
+    for r in rows:
+        tokens = r.text.split(" ")
+        buckets = [int(h) % 10000 for h in murmur3_32([t.encode("utf-8") for t in tokens])]
+        for b, n in Counter(buckets).items():
+            want[(r.msg_id, b)] = float(n)
+    ids = [r.msg_id for r in rows]
+    got = {(r.msg_id, r.bucket): r.tf for r in messages.message_term_hashes(spark, mid_dir)
+           .filter(F.col("msg_id").isin(ids)).collect()}
+    assert got == want
+
+
+def test_approximate_aggregates_stay_within_their_bounds(spark, mid_dir):
+    from kiln.plans import games
+    ratings = spark.read.parquet(f"{mid_dir}/ratings.parquet")
+    exact = {r.item_id: r.n for r in ratings.filter(F.col("item_id").isNotNull()).groupBy("item_id")
+             .agg(F.countDistinct("user_id").alias("n")).collect()}
+    for r in games.approx_distinct_raters_per_game(spark, mid_dir).collect():
+        true = exact[r.item_id]
+        assert abs(r.raters - true) <= 0.05 * true + 1
+        if true <= 100:
+            assert r.raters == true
+    values = {}
+    for r in ratings.filter(F.col("rating").isNotNull()).select("item_id", "rating").collect():
+        values.setdefault(r.item_id, []).append(r.rating)
+    for r in games.approx_rating_quantiles_per_game(spark, mid_dir).collect():
+        vals = sorted(values[r.item_id])
+        slack = max(1, int(0.01 * len(vals)))
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            target = q * len(vals)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= slack + 1
