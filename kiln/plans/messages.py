@@ -38,15 +38,24 @@ def message_term_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.term_hashes(messages(spark, data_dir))
 
 
+_SAVED_MODELS: dict[str, str] = {}
+
+
 def train_spam_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """Fit the spam classifier on the training split and save it; returns the model folder."""
     training = labelled_messages(spark, data_dir).filter(~held_out())
     model = classify.fit_classifier(training)
     path = model_dir or workspace.new_run_dir(spark, "models", "spam")
     model.write().save(path)
+    _SAVED_MODELS[data_dir.rstrip("/")] = path
     return path
 
 
+def saved_spam_model(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the model this process last saved for ``data_dir``, training one if none."""
+    return _SAVED_MODELS.get(data_dir.rstrip("/")) or train_spam_model(spark, data_dir)
+
+
 def spam_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the classifier; the result is its non-zero coefficients per bucket."""
     path = train_spam_model(spark, data_dir)
@@ -55,7 +64,7 @@ def spam_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_classifier_predict(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score unlabelled messages with a saved classifier (trained first when none is given)."""
-    model = PipelineModel.load(model_dir or train_spam_model(spark, data_dir))
+    model = PipelineModel.load(model_dir or saved_spam_model(spark, data_dir))
     unlabelled = messages(spark, data_dir).filter(F.col("label").isNull() & F.col("text").isNotNull())
     return classify.score(model, unlabelled, ["msg_id"])
 
