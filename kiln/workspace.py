@@ -2,7 +2,8 @@
 
 Everything lives under one shared folder that every executor can reach.  It is the
 session setting ``kiln.shared.dir`` when given, otherwise the cluster's checkpoint
-folder (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``).  Nothing is ever
+folder (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``), otherwise a
+``kiln-shared`` folder under the session's table warehouse (``spark.sql.warehouse.dir``).  Nothing is ever
 deleted: each run of a job writes a fresh folder and the newest one is published as a
 temporary view, so a rerun replaces what readers see without touching earlier files.
 """
@@ -26,9 +27,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not checkpoint:
         checkpoint = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not checkpoint:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or kiln.shared.dir) to a path all executors can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or kiln.shared.dir) to a path all executors can reach")
+        return f"{warehouse.rstrip('/')}/kiln-shared"
     return checkpoint.rstrip("/")
 
 
