@@ -113,3 +113,11 @@ def keyed_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], payload: Seq
         .alias("_changes"))
     changes = tagged.filter(F.col("_changes").isNotNull()).select(F.inline("_changes"))
     return changes, bad_keys
+
+
+def left_only_values(left: DataFrame, right: DataFrame, value: str = "value") -> DataFrame:
+    """Every copy of a left value that the right side does not hold (null matches null).
+
+    Unlike ``subtract`` this keeps repeated left values; it is one null-safe anti join.
+    """
+    return left.join(right.select(F.col(value).alias("_v")), left[value].eqNullSafe(F.col("_v")), "left_anti")

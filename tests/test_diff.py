@@ -47,3 +47,10 @@ def test_keyed_diff_null_safe_and_quarantine(spark):
                           ("update_after", 1, 1, "n"), ("update_after", 1, 2, "a2"),
                           ("update_before", 1, 1, None), ("update_before", 1, 2, "a")], key=repr)
     assert [(r.side, r.id, r.age) for r in bad.collect()] == [("old", 6, 6)]
+
+
+def test_left_only_values_keeps_copies_and_matches_nulls(spark):
+    left = spark.createDataFrame([("123b",), ("123b",), ("324b",), (None,), ("x",)], "value string")
+    right = spark.createDataFrame([("x",), (None,), ("y",)], "value string")
+    got = sorted(r.value for r in diff.left_only_values(left, right).collect())
+    assert got == ["123b", "123b", "324b"]
