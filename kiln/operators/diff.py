@@ -8,6 +8,7 @@ times in the old one:
 * membership: ``a`` inserted copies when ``b = 0``, ``b`` deleted copies when ``a = 0``; a
   value on both sides never appears.
 * set (``except``): handled by ``DataFrame.subtract``.
+* left-only: every copy of a left value with no equal right value (``left_only_values``).
 
 Each rule is one aggregation over the union of both sides, so the whole comparison is a
 single shuffle by value with partial counts combined before it.  Keyed snapshots are
