@@ -84,3 +84,14 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder (survives lost executors)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def write_step(df: DataFrame, name: str) -> DataFrame:
+    """Save an intermediate result as a Parquet table in the shared folder and read it back.
+
+    Steps that use the result more than once then compute it once, and a lost executor costs
+    only a re-read.  The table keeps the columns of ``df``; nothing is registered or deleted.
+    """
+    target = new_run_dir(df.sparkSession, "steps", name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
