@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.links import star_links
 from kiln.llm.records import as_records
 from kiln.operators.components import connected_components
 from kiln.tables import read_table
@@ -80,27 +81,6 @@ def _joined(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np
     return np.concatenate(left), np.concatenate(right)
 
 
-def _star_links(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links (fingerprint, smallest one it reaches) that join what the pairs (a[i], b[j]) join.
-
-    At most one link per fingerprint, however many pairs there are.
-    """
-    nodes, ends = np.unique(np.concatenate([a[i], b[j]]), return_inverse=True)
-    x, y = ends[:len(i)], ends[len(i):]
-    label = np.arange(len(nodes))
-    while True:
-        low = np.minimum(label[x], label[y])
-        new = label.copy()
-        np.minimum.at(new, x, low)
-        np.minimum.at(new, y, low)
-        new = new[new]
-        if np.array_equal(new, label):
-            break
-        label = new
-    linked = label != np.arange(len(nodes))
-    return nodes[linked], nodes[label[linked]]
-
-
 def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links between distinct fingerprints that differ in at most ``max_bits`` bits.
 
@@ -144,7 +124,7 @@ def link_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
                 i, j = _joined(value[start:end], held_rows[0], max_bits)
                 apart = value[start:end][i] != held_rows[0][j]
                 if apart.any():
-                    found.append(_star_links(value[start:end], held_rows[0], i[apart], j[apart]))
+                    found.append(star_links(value[start:end][i[apart]], held_rows[0][j[apart]]))
             if found:
                 src, dst = (np.concatenate(x).view(np.int64) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
