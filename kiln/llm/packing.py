@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kiln.llm.records import as_records
-from kiln.llm.words import WordCache
+from kiln.llm.words import Remembered
 from kiln.tables import read_table
 
 #: Words of Latin letters that lower-casing and composing characters leave one by one.
@@ -44,7 +44,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.merge = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
-        self.words = WordCache(self.word)
+        self.words = Remembered(self.word)
 
     def word(self, word: str) -> bytes:
         letters = word.rstrip(MARKS)

@@ -1,29 +1,30 @@
-"""Remember what was worked out for each word, within bounded memory."""
+"""Remember what was worked out for words, within bounded memory."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from typing import Any
 
 
-class WordCache(dict):
-    """Results of ``work_out`` by word.
+class Remembered(dict):
+    """Results of ``work_out`` by argument.
 
-    Holds at most ``most`` words.  When half of them are new since the last turn-over, those not
-    used since then are forgotten, so frequent words stay.
+    Holds at most ``most`` results.  When half of them are new since the last turn-over, those not
+    used since then are forgotten, so what is frequent stays.
     """
 
-    def __init__(self, work_out: Callable[[str], bytes], most: int = 1_000_000):
+    def __init__(self, work_out: Callable[[Any], Any], most: int = 1_000_000):
         super().__init__()
         self.work_out = work_out
         self.most = most
-        self.older: dict[str, bytes] = {}
+        self.older: dict[Hashable, Any] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        found = self.older.get(word)
+    def __missing__(self, key: Hashable) -> Any:
+        found = self.older.get(key)
         if found is None:
-            found = self.work_out(word)
+            found = self.work_out(key)
         if 2 * len(self) >= self.most:
             self.older = dict(self)
             self.clear()
-        self[word] = found
+        self[key] = found
         return found
