@@ -13,7 +13,7 @@ class Remembered(dict):
     used since then are forgotten, so what is frequent stays.
     """
 
-    def __init__(self, work_out: Callable[[Any], Any], most: int = 1_000_000):
+    def __init__(self, work_out: Callable[[Any], Any], most: int = 600_000):
         super().__init__()
         self.work_out = work_out
         self.most = most
