@@ -18,8 +18,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.functions.hashing import token_bucket
-
 NUM_FEATURES = 10000
 TOKENIZE_SQL = "SELECT *, split(text, ' ', -1) AS tokens FROM __THIS__"
 
@@ -31,9 +29,10 @@ def space_tokens(text: str = "text"):
 def term_hashes(messages: DataFrame, key: str = "msg_id", text: str = "text",
                 num_features: int = NUM_FEATURES) -> DataFrame:
     """One row per (message, bucket) with the number of its tokens in that bucket."""
-    tokens = messages.filter(F.col(text).isNotNull()).select(key, F.explode(space_tokens(text)).alias("token"))
-    return (tokens.select(key, token_bucket("token", num_features).alias("bucket"))
-            .groupBy(key, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    tokens = messages.filter(F.col(text).isNotNull()).select(key, space_tokens(text).alias("tokens"))
+    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features).transform(tokens)
+    counts = hashed.select(key, F.unwrap_udt("features").alias("counts"))
+    return counts.select(key, F.inline(F.arrays_zip(F.col("counts.indices").alias("bucket"), F.col("counts.values").alias("tf"))))
 
 
 def labelled_corpus(positive: DataFrame, negative: DataFrame) -> DataFrame:

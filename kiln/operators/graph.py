@@ -42,8 +42,11 @@ def vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
-    """Every vertex with its out-edges ``(dst, weight)`` sorted, empty for sinks; the lists are the output."""
-    real = usable_edges(edges).select("src", "dst", F.col("weight").cast("int").alias("weight"))
+    """Every vertex with its out-edges ``(dst, weight)`` sorted, empty for sinks; the lists are the output.
+
+    Null and ``-1`` weights mark missing edges; other negative weights are listed as they are.
+    """
+    real = edges.filter("weight != -1").select("src", "dst", F.col("weight").cast("int").alias("weight"))
     outs = real.groupBy(F.col("src").alias("node")).agg(
         F.sort_array(F.collect_list(F.struct("dst", "weight"))).alias("out_edges"))
     empty = F.array().cast("array<struct<dst:string,weight:int>>")
@@ -59,7 +62,7 @@ def _salted_edges(real: DataFrame, hot_vertex_edges: int) -> tuple[DataFrame, Da
     the per-round join on (source, salt) never sends all of a hub's edges to one task.
     """
     hot = materialize(hot_keys(real, ["src"], hot_vertex_edges))
-    salted = (real.join(F.broadcast(hot), "src", "left")
+    salted = (real.join(hot, "src", "left")
               .withColumn(SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
                           .otherwise(F.pmod(F.xxhash64("dst"), F.col(SALTS)).cast("int")))
               .drop(SALTS))
@@ -68,7 +71,7 @@ def _salted_edges(real: DataFrame, hot_vertex_edges: int) -> tuple[DataFrame, Da
 
 def _salted_frontier(frontier: DataFrame, hot: DataFrame) -> DataFrame:
     copies = F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))
-    return (frontier.join(F.broadcast(hot.withColumnRenamed("src", "node")), "node", "left")
+    return (frontier.join(hot.withColumnRenamed("src", "node"), "node", "left")
             .withColumn(SALT, F.explode(copies)).drop(SALTS))
 
 

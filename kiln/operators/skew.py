@@ -6,8 +6,8 @@ keys, spreads the rows of each hot key on the large side over several salt value
 copies the matching rows of the other side once per salt, so each copy meets exactly
 one share of the large side and the result is unchanged.
 
-The hot-key list is cut to the ``max_hot_keys`` largest keys, so broadcasting it has a
-fixed size bound however large the input grows.  Salts come from a hash of row columns,
+Every hot key is split, into as many shares as its rows need.  Spark chooses how the list of
+hot keys is joined, by its size.  Salts come from a hash of row columns,
 never from random numbers, so a recomputed task after a lost executor salts identically.
 """
 
@@ -22,20 +22,15 @@ SALT = "_salt"
 SALTS = "_salts"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int, max_hot_keys: int = 1000,
-             max_salts: int = 64) -> DataFrame:
-    """Keys with more than ``min_rows`` rows (the largest ``max_hot_keys``) and their salt count."""
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """Keys with more than ``min_rows`` rows and the number of shares of about that size."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = (counts.filter(F.col("_rows") > min_rows)
-           .orderBy(F.desc("_rows"), *keys)
-           .limit(max_hot_keys))
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int"))
-    return hot.select(*keys, salts.alias(SALTS))
+    return counts.filter(F.col("_rows") > min_rows).select(
+        *keys, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias(SALTS))
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], spread_by: Sequence[str | Column],
-                how: str = "inner", min_rows: int = 20000, max_hot_keys: int = 1000,
-                max_salts: int = 64, hot: DataFrame | None = None) -> DataFrame:
+                how: str = "inner", min_rows: int = 20000, hot: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys``, splitting hot keys of ``big`` over salts.
 
     ``spread_by`` names columns of ``big`` whose hash picks a row's salt; they should vary
@@ -46,14 +41,13 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], spread_by
         raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
     keys = list(keys)
     if hot is None:
-        hot = hot_keys(big, keys, min_rows, max_hot_keys, max_salts)
-    hot_b = F.broadcast(hot)
+        hot = hot_keys(big, keys, min_rows)
     spread = [F.col(c) if isinstance(c, str) else c for c in spread_by]
-    salted_big = (big.join(hot_b, keys, "left")
+    salted_big = (big.join(hot, keys, "left")
                   .withColumn(SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
                               .otherwise(F.pmod(F.xxhash64(*spread), F.col(SALTS)).cast("int")))
                   .drop(SALTS))
-    copied_small = (small.join(hot_b, keys, "left")
+    copied_small = (small.join(hot, keys, "left")
                     .withColumn(SALT, F.explode(F.when(F.col(SALTS).isNull(), F.array(F.lit(0)))
                                                 .otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))))
                     .drop(SALTS))

@@ -60,11 +60,16 @@ def people_variable_width(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.variable_width(people_lines(spark, data_dir), ",", 3, keep=["line_id"])
 
 
-def people_typed_parse(spark: SparkSession, data_dir: str, mode: str = "null") -> DataFrame:
+def people_typed_parse(spark: SparkSession, data_dir: str, mode: str = "fail") -> DataFrame:
     """Typed people rows; ``mode='fail'`` stops on the first bad line, ``'null'`` fills nulls."""
     return delimited.parse_people(people_lines(spark, data_dir), mode)
 
 
+def people_typed_parse_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed people rows with nulls where a field is missing or does not parse."""
+    return people_typed_parse(spark, data_dir, "null")
+
+
 def people_age_plus_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     people = people_typed_parse(spark, data_dir, "null")
     return people.select("line_id", "name", (F.col("age").cast("bigint") + 10).alias("age2"))

@@ -79,7 +79,7 @@ def parse_people(df: DataFrame, mode: str = "fail", value: str = "value", key: s
 
     ``mode='fail'`` stops the job at the first bad line (too few fields, or an id or age
     that is not a 32-bit integer), naming it in the error; the check runs inside the tasks,
-    so nothing is collected.  ``mode='null'`` keeps every line, with null where a field is
+    in a filter, which runs whatever columns are read.  ``mode='null'`` keeps every line, with null where a field is
     missing or does not parse.
     """
     if mode not in ("fail", "null"):
@@ -89,8 +89,8 @@ def parse_people(df: DataFrame, mode: str = "fail", value: str = "value", key: s
         return df.select(key, p["id"].alias("id"), p["name"].alias("name"), p["age"].alias("age"))
     message = F.concat(F.lit("unparsable people line "), F.col(key).cast("string"), F.lit(": "),
                        F.coalesce(F.col(value), F.lit("<null>")))
-    checked_id = F.when(p["good"], p["id"]).otherwise(F.raise_error(message).cast("int"))
-    return df.select(key, checked_id.alias("id"), p["name"].alias("name"), p["age"].alias("age"))
+    good = df.filter(F.when(p["good"], F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return good.select(key, p["id"].alias("id"), p["name"].alias("name"), p["age"].alias("age"))
 
 
 def split_good_bad(df: DataFrame, good: Column) -> tuple[DataFrame, DataFrame]:

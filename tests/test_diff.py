@@ -9,19 +9,17 @@ def _changes(df):
     return sorted((r.change, r.value, r.copies) for r in df.collect())
 
 
-# Two small bags; the first list is the new side.
-NEW = ["123a", "123b", "123b", "123b", "123c", "1234", "dd是f"]
-OLD = ["123b", "asdf", "dd是f", "dd是f", "fefq"]
+# Two invented shopping lists.
+OLD = ["pear", "plum", "plum", "fig", "早梨"]
+NEW = ["plum", "fig", "fig", "fig", "kiwi", "早梨", "早梨"]
 
 
 def test_multiset_and_membership_differ_on_repeated_values(spark):
     multiset = _changes(diff.multiset_diff(_bag(spark, OLD), _bag(spark, NEW)))
-    assert multiset == sorted([("delete", "asdf", 1), ("delete", "dd是f", 1), ("delete", "fefq", 1),
-                               ("insert", "123a", 1), ("insert", "123b", 2), ("insert", "1234", 1),
-                               ("insert", "123c", 1)])
+    assert multiset == sorted([("delete", "pear", 1), ("delete", "plum", 1), ("insert", "fig", 2),
+                               ("insert", "kiwi", 1), ("insert", "早梨", 1)])
     membership = _changes(diff.membership_diff(_bag(spark, OLD), _bag(spark, NEW)))
-    assert membership == sorted([("delete", "asdf", 1), ("delete", "fefq", 1),
-                                 ("insert", "123a", 1), ("insert", "1234", 1), ("insert", "123c", 1)])
+    assert membership == [("delete", "pear", 1), ("insert", "kiwi", 1)]
 
 
 def test_applying_multiset_diff_rebuilds_the_new_bag(spark):
@@ -36,21 +34,21 @@ def test_applying_multiset_diff_rebuilds_the_new_bag(spark):
 
 
 def test_keyed_diff_null_safe_and_quarantine(spark):
-    schema = "id int, age int, name string"
-    old = spark.createDataFrame([(1, 1, None), (1, 2, "a"), (2, 2, "b"), (3, 1, "c"), (3, 3, "d"), (4, 4, "e"),
-                                 (6, 6, "x"), (6, 6, "y")], schema)
-    new = spark.createDataFrame([(1, 1, "n"), (1, 2, "a2"), (1, 3, "i"), (2, 2, "b"), (2, 2, "b"), (3, 1, "c"),
-                                 (3, 3, "d"), (5, 4, "j"), (None, 7, ""), (6, 6, "x")], schema)
-    changes, bad = diff.keyed_diff(old, new, ["id", "age"], ["name"])
-    got = sorted(((r.change, r.id if r.id is not None else -1, r.age, r.name) for r in changes.collect()), key=repr)
-    assert got == sorted([("delete", 4, 4, "e"), ("insert", -1, 7, ""), ("insert", 1, 3, "i"), ("insert", 5, 4, "j"),
-                          ("update_after", 1, 1, "n"), ("update_after", 1, 2, "a2"),
-                          ("update_before", 1, 1, None), ("update_before", 1, 2, "a")], key=repr)
-    assert [(r.side, r.id, r.age) for r in bad.collect()] == [("old", 6, 6)]
+    schema = "shelf int, slot int, tree string"
+    old = spark.createDataFrame([(10, 1, "oak"), (10, 2, None), (11, 1, "ash"), (12, 5, "elm"),
+                                 (15, 9, "fir"), (15, 9, "yew")], schema)
+    new = spark.createDataFrame([(10, 1, "oak"), (10, 1, "oak"), (10, 2, "pine"), (11, 1, "beech"), (13, 4, "larch"),
+                                 (None, 3, ""), (15, 9, "fir")], schema)
+    changes, bad = diff.keyed_diff(old, new, ["shelf", "slot"], ["tree"])
+    got = {(r.change, r.shelf, r.slot, r.tree) for r in changes.collect()}
+    assert got == {("delete", 12, 5, "elm"), ("insert", 13, 4, "larch"), ("insert", None, 3, ""),
+                   ("update_before", 10, 2, None), ("update_after", 10, 2, "pine"),
+                   ("update_before", 11, 1, "ash"), ("update_after", 11, 1, "beech")}
+    assert [(r.side, r.shelf, r.slot) for r in bad.collect()] == [("old", 15, 9)]
 
 
 def test_left_only_values_keeps_copies_and_matches_nulls(spark):
-    left = spark.createDataFrame([("123b",), ("123b",), ("324b",), (None,), ("x",)], "value string")
-    right = spark.createDataFrame([("x",), (None,), ("y",)], "value string")
+    left = spark.createDataFrame([("tea",), ("tea",), ("jam",), (None,), ("oat",)], "value string")
+    right = spark.createDataFrame([("oat",), (None,), ("rye",)], "value string")
     got = sorted(r.value for r in diff.left_only_values(left, right).collect())
-    assert got == ["123b", "123b", "324b"]
+    assert got == ["jam", "tea", "tea"]

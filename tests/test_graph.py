@@ -4,8 +4,9 @@ import pytest
 
 from kiln.operators import graph
 
-EDGES = [("N0", "N1", 4), ("N0", "N2", 3), ("N1", "N2", 2), ("N1", "N3", 2), ("N2", "N3", 7), ("N3", "N4", 2),
-         ("N4", "N0", 4), ("N4", "N1", 4), ("N4", "N5", 6)]
+# An invented map: the short way from hub to the east leads through the west.
+EDGES = [("hub", "east", 5), ("hub", "west", 2), ("west", "east", 1), ("east", "far", 4), ("west", "far", 9),
+         ("far", "end", 3), ("far", "sink", 1), ("end", "hub", 1), ("north", "hub", 2)]
 
 
 def _edges(spark, rows):
@@ -13,11 +14,11 @@ def _edges(spark, rows):
 
 
 def test_small_graph_routes(spark):
-    paths = {r.node: (r.distance, r.hops, r.path) for r in graph.shortest_paths(_edges(spark, EDGES), "N0").collect()}
-    assert paths["N0"] == (0, 0, ["N0"])
-    assert paths["N2"] == (3, 1, ["N0", "N2"])
-    assert paths["N3"] == (6, 2, ["N0", "N1", "N3"])
-    assert paths["N5"] == (14, 4, ["N0", "N1", "N3", "N4", "N5"])
+    paths = {r.node: (r.distance, r.hops, r.path) for r in graph.shortest_paths(_edges(spark, EDGES), "hub").collect()}
+    assert paths["hub"] == (0, 0, ["hub"])
+    assert paths["east"] == (3, 2, ["hub", "west", "east"])
+    assert paths["end"] == (10, 4, ["hub", "west", "east", "far", "end"])
+    assert paths["north"] == (None, None, None)
 
 
 def test_markers_ties_and_unreachable(spark):
@@ -65,9 +66,11 @@ def test_distances_match_dijkstra(spark, small_dir):
     assert got == best
 
 
-def test_adjacency_lists_sinks(spark):
-    adj = {r.node: [(e.dst, e.weight) for e in r.out_edges] for r in graph.adjacency(_edges(spark, EDGES)).collect()}
-    assert adj["N5"] == [] and adj["N4"] == [("N0", 4), ("N1", 4), ("N5", 6)]
+def test_adjacency_lists_sinks_and_negative_weights(spark):
+    edges = _edges(spark, [*EDGES, ("sink", "hub", -1), ("end", "east", -5), ("west", "hub", None)])
+    adj = {r.node: [(e.dst, e.weight) for e in r.out_edges] for r in graph.adjacency(edges).collect()}
+    assert adj["sink"] == [] and adj["far"] == [("end", 3), ("sink", 1)]
+    assert adj["end"] == [("east", -5), ("hub", 1)] and adj["west"] == [("east", 1), ("far", 9)]
 
 
 def test_salted_hub_edges_give_the_same_routes(spark, small_dir):

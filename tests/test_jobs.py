@@ -29,7 +29,7 @@ def _norm(rows):
 
 
 @pytest.mark.parametrize("job, sql", [
-    (people.people_typed_parse, people.PEOPLE_TYPED_PARSE_SQL),
+    (people.people_typed_parse_or_null, people.PEOPLE_TYPED_PARSE_SQL),
     (people.word_count_by_frequency, people.WORD_COUNT_BY_FREQUENCY_SQL),
     (people.people_lines_to_index, people.PEOPLE_LINES_TO_INDEX_SQL),
     (people.student_pipe_parse, people.STUDENT_PIPE_PARSE_SQL),
@@ -95,21 +95,21 @@ def test_classifier_objective_is_near_its_minimum(spark, mid_dir):
     assert fitted <= 1.02 * tighter
 
 
-def test_term_hashes_match_a_direct_count(spark, mid_dir):
-    from collections import Counter
-
-    from kiln.functions.hashing import murmur3_32
-    rows = messages.messages(spark, mid_dir).filter(F.col("text").isNotNull()).orderBy("msg_id").limit(40).collect()
-    want = {}
-    for r in rows:
-        tokens = r.text.split(" ")
-        buckets = [int(h) % 10000 for h in murmur3_32([t.encode("utf-8") for t in tokens])]
-        for b, n in Counter(buckets).items():
-            want[(r.msg_id, b)] = float(n)
-    ids = [r.msg_id for r in rows]
-    got = {(r.msg_id, r.bucket): r.tf for r in messages.message_term_hashes(spark, mid_dir)
-           .filter(F.col("msg_id").isin(ids)).collect()}
-    assert got == want
+def test_term_hashes_count_tokens_in_known_buckets(spark):
+    from kiln.operators.classify import term_hashes
+    rows = [(1, "FREE!! a FREE!!"), (2, "星海远征  a"), (3, ""), (4, None)]
+    free, star, a, empty = 9547, 6068, 6467, 3372
+    hashed = term_hashes(spark.createDataFrame(rows, "msg_id long, text string"))
+    assert {(r.msg_id, r.bucket): r.tf for r in hashed.collect()} == {
+        (1, free): 2.0, (1, a): 1.0, (2, star): 1.0, (2, empty): 1.0, (2, a): 1.0, (3, empty): 1.0}
+    plan = hashed._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_fail_mode_stops_whatever_is_read(spark, mid_dir):
+    for read in (lambda df: df.count(), lambda df: df.select("name").collect()):
+        with pytest.raises(Exception, match="unparsable people line"):
+            read(people.people_typed_parse(spark, mid_dir))
 
 
 def test_approximate_aggregates_stay_within_their_bounds(spark, mid_dir):

@@ -7,7 +7,7 @@ from kiln.plans import catalogue, crawl, games, people, prices, routes, students
 SQL_ONLY = [
     games.ratings_with_game_info, games.games_rating_counts, games.games_never_rated, games.user_game_rating_totals,
     games.top_downloaded_games_per_language, games.approx_distinct_raters_per_game, games.co_rated_game_pairs,
-    people.people_typed_parse, people.people_word_count, people.student_pipe_parse, people.people_named_columns,
+    people.people_typed_parse_or_null, people.people_word_count, people.student_pipe_parse, people.people_named_columns,
     students.student_snapshot_key_join, students.student_snapshot_except,
     prices.price_quote, prices.requested_game_pairs, prices.cheapest_price_per_game, prices.price_list_diff_counts,
     prices.price_bucket_cogroup, prices.price_line_numbers, routes.graph_adjacency, people.people_variable_width,

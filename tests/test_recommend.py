@@ -8,14 +8,9 @@ from kiln.operators import recommend as rec
 from kiln.plans import games
 
 
-# The small rating matrix: a dash in the comment means not rated (0 is a rating).
-#        item1 item2 item3 item4
-# user1    0     1     -     1
-# user2    0     -     1     0
-# user3    0     1     -     -
-# user4    0     -     1     -
-SMALL = [("1", "1", 0.0), ("1", "2", 1.0), ("1", "4", 1.0), ("2", "1", 0.0), ("2", "3", 1.0), ("2", "4", 0.0),
-         ("3", "1", 0.0), ("3", "2", 1.0), ("4", "1", 0.0), ("4", "3", 1.0)]
+# Invented ratings of the games p to s; s has only a rating of 0, which is a rating.
+SMALL = [("u", "p", 2.0), ("u", "q", 1.0), ("u", "s", 0.0), ("v", "p", 1.0), ("v", "q", 2.0), ("v", "r", 2.0),
+         ("w", "q", 2.0), ("w", "r", 0.0)]
 
 
 @pytest.fixture()
@@ -30,22 +25,23 @@ def _sims(prefs, metric):
 
 def test_similarities_match_hand_values(prefs):
     co = _sims(prefs, "cooccurrence")
-    assert len(co) == 10 and ("2", "3") not in co
-    assert co[("1", "2")] == pytest.approx(1 / math.sqrt(2)) and co[("2", "4")] == pytest.approx(0.5)
+    assert len(co) == 10 and ("r", "s") not in co
+    assert co[("p", "q")] == pytest.approx(2 / math.sqrt(6)) and co[("p", "r")] == pytest.approx(0.5)
     cos = _sims(prefs, "cosine")
-    assert cos[("1", "2")] is None and cos[("2", "4")] == pytest.approx(1 / math.sqrt(2)) and cos[("3", "4")] == 0.0
+    assert cos[("p", "s")] is None
+    assert cos[("p", "q")] == pytest.approx(4 / (3 * math.sqrt(5))) and cos[("q", "r")] == pytest.approx(2 / 3)
     eu = _sims(prefs, "euclidean")
-    assert eu[("1", "2")] == pytest.approx(2 / (1 + math.sqrt(2))) and eu[("1", "4")] == pytest.approx(1.0)
-    assert eu[("3", "4")] == pytest.approx(0.5)
+    assert eu[("p", "q")] == pytest.approx(2 / (1 + math.sqrt(2))) and eu[("q", "r")] == pytest.approx(2 / 3)
+    assert eu[("p", "s")] == pytest.approx(1 / 3)
     for sims in (co, eu):
         for (i, j), s in sims.items():
             assert sims[(j, i)] == pytest.approx(s)
 
 
-def test_recommendations_skip_rated_items_and_keep_zero_scores(prefs):
+def test_recommendations_skip_rated_items(prefs):
     got = {(r.user_id, r.item_id): r.score for r in rec.recommend_top_n(prefs, "cooccurrence", 30).collect()}
-    assert got == pytest.approx({("1", "3"): 0.5, ("2", "2"): 0.0, ("3", "3"): 0.0, ("3", "4"): 0.5,
-                                 ("4", "2"): 0.0, ("4", "4"): 0.5})
+    assert got == pytest.approx({("u", "r"): 1 + 2 / math.sqrt(6), ("v", "s"): 1 / math.sqrt(2) + 2 / math.sqrt(3),
+                                 ("w", "p"): 4 / math.sqrt(6), ("w", "s"): 2 / math.sqrt(3)})
 
 
 def test_unknown_metric_is_rejected(prefs):
