@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +52,18 @@ class CapFilters:
             tables.append((turn[:, :half] @ codes[0], turn[:, half:] @ codes[1]))
         return tables
 
+    @cache
+    def _least(self, size: int) -> float:
+        """The score that random unit vectors reach with ``passed`` directions of a table on average."""
+        x = np.random.default_rng([self.seed, size, 1]).standard_normal((256, size))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        first, second = self._codes(size)[0]
+        scores = (x @ first)[:, :, None] + (x @ second)[:, None, :]
+        return float(np.quantile(scores, 1 - self.passed / self.codewords**2))
+
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, filter) of every filter that a row of unit ``vectors`` passes."""
-        least = NormalDist().inv_cdf(1 - self.passed / self.codewords**2)
+        least = self._least(vectors.shape[1])
         rows, filters = [], []
         for table, (first, second) in enumerate(self._codes(vectors.shape[1])):
             a, b = vectors @ first, vectors @ second

@@ -30,6 +30,8 @@ HEX = re.compile("[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "field")
 DIGIT_ON = re.compile(r"[0-9]\S*")
 TOKEN = re.compile(r"[^\W_]+|[^\s]")
+#: A long token with both letters and digits.
+UNSURE = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}")
 #: Shorter stretches are no secrets.
 MIN_STRETCH = 8
 #: Characters before a stretch in which its three preceding tokens are looked for.
@@ -212,8 +214,9 @@ def _tagged(text: str, before: str, file: str, secrets: list[tuple[int, int]]) -
 def fit_secrets(scanned: DataFrame, found: str = "found", max_stretches: int = 1500, max_chars: int = 100) -> SecretField:
     """Train on distinct stretches, tagged by the pattern matches in them.
 
-    Each stretch with a secret is shown again with the secret redrawn from letters and digits, as
-    the patterns know few alphabets.
+    Each stretch with a secret is shown again with the secret redrawn from letters and digits, in its
+    place and bare, as the patterns know few alphabets and surroundings.  Unmatched stretches with a
+    long mix of letters and digits may be secrets themselves and teach nothing.
     At most ``max_stretches`` with the lowest hash are used, none over ``max_chars``; this bounds what
     the Spark driver receives.
     """
@@ -227,11 +230,14 @@ def fit_secrets(scanned: DataFrame, found: str = "found", max_stretches: int = 1
     tagged = []
     for row in sample.collect():
         secrets = [(max(x.start, 0), min(x.end, len(row.text))) for x in row.secrets]
+        if not secrets and UNSURE.search(row.text):
+            continue
         tagged.append(_tagged(row.text, row.before, row.file, secrets))
         if secrets:
             start, end = secrets[0]
             drawn = "".join(random.choices(letters, k=random.randint(16, 44)))
             tagged.append(_tagged(row.text[:start] + drawn + row.text[end:], row.before, row.file, [(start, start + len(drawn))]))
+            tagged.append(_tagged(drawn, "", row.file, [(0, len(drawn))]))
     return train_field(tagged)
 
 
