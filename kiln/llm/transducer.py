@@ -50,6 +50,7 @@ class PieceTransducer:
                     if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i) or source.is_unused(i))}
         self.scores = {piece: source.get_score(i) for piece, i in self.ids.items()}
         self.prefixes = {piece[:k]: NEVER for piece in self.ids for k in range(1, len(piece))} | self.scores
+        self.longest = self._longest_pieces()
         self.written = [source.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
         for byte, i in self.bytes.items():
             self.written[i] = bytes([byte])
@@ -58,6 +59,13 @@ class PieceTransducer:
         self.edges = Remembered(self._edges)
         self.borders = Remembered(lambda pair: self._border(*pair))
 
+    def _longest_pieces(self) -> dict[str, str]:
+        """For every beginning of a piece, the longest piece (or else the first character) that it starts with."""
+        longest: dict[str, str] = {}
+        for start in sorted(self.prefixes, key=len):
+            longest[start] = start if len(start) == 1 or start in self.ids else longest[start[:-1]]
+        return longest
+
     def _word_patterns(self) -> tuple[re.Pattern[str], re.Pattern[str], str]:
         """Patterns of stretches that no piece joins, so that paths through them are independent.
 
@@ -119,29 +127,56 @@ class PieceTransducer:
             else:
                 j += 1
 
+    def _arcs(self, text: str, start: int) -> list[str]:
+        """Labels of the arcs that leave a position, shortest first: pieces, and always the next character."""
+        arcs, prefixes = [text[start]], self.prefixes
+        for end in range(start + 2, len(text) + 1):
+            score = prefixes.get(piece := text[start:end])
+            if score is None:
+                break
+            if score is not NEVER:
+                arcs.append(piece)
+        return arcs
+
     def path(self, text: str) -> list[str]:
         """Labels of the shortest path: pieces, and single characters to be spelled in bytes."""
-        if self.merges and not text.strip(SPACE):
+        if not self.merges:
+            return self._lightest_path(text)
+        if not text.strip(SPACE):
             return self.merged(text)  # runs of spaces share one score, so the order of merges is by place
-        size = len(text)
-        last: list[str | None] = [""] + [None] * size
-        weight = [0.0] + [float("inf")] * size
-        prefixes, borders, merges = self.prefixes, self.borders, self.merges
-        for start in range(size):
-            left = last[start]
-            for end in range(start + 1, size + 1):
-                piece = text[start:end]
-                score = prefixes.get(piece)
-                if score is None and end - start > 1:
-                    break
-                if score is NEVER and end - start > 1:
-                    continue
-                if merges:
-                    if last[end] is None and borders[left, piece]:
-                        last[end] = piece
-                elif weight[start] - (UNKNOWN if score in (None, NEVER) else score) < weight[end]:
-                    weight[end] = weight[start] - (UNKNOWN if score in (None, NEVER) else score)
-                    last[end] = piece
+        return self._finite_path(text)
+
+    def _finite_path(self, text: str) -> list[str]:
+        """The only path of finite weight, searched depth first along the longest arcs.
+
+        One path of finite weight leads to each position, so a position left once need not be tried again.
+        """
+        longest, borders, size = self.longest, self.borders, len(text)
+        labels, left, place = [""], set(), 0
+        while place < size:
+            piece, end = text[place], place + 2
+            while end <= size and (longer := longest.get(text[place:end])):
+                piece = longer
+                end += 1
+            while not piece or place + len(piece) in left or not borders[labels[-1], piece]:
+                if not piece:
+                    left.add(place)
+                    piece = labels.pop()
+                    place -= len(piece)
+                piece = longest.get(piece[:-1])
+            labels.append(piece)
+            place += len(piece)
+        return labels[1:]
+
+    def _lightest_path(self, text: str) -> list[str]:
+        """The path of least total weight, position by position."""
+        last = [""] * (len(text) + 1)
+        weight = [0.0] + [float("inf")] * len(text)
+        for start in range(len(text)):
+            for piece in self._arcs(text, start):
+                end, reached = start + len(piece), weight[start] - self.scores.get(piece, UNKNOWN)
+                if reached < weight[end]:
+                    weight[end], last[end] = reached, piece
         labels, end = [], len(text)
         while end:
             labels.append(last[end])
@@ -149,13 +184,11 @@ class PieceTransducer:
         return labels[::-1]
 
     def _encode_word(self, word: str) -> bytes:
-        ids = array("I")
-        for label in self.path(word):
-            if label in self.ids:
-                ids.append(self.ids[label])
-            else:
-                ids.extend(self.bytes[byte] for byte in label.encode("utf-8", "replace"))
-        return ids.tobytes()
+        labels, ids = self.path(word), self.ids
+        if all(map(ids.__contains__, labels)):
+            return array("I", map(ids.__getitem__, labels)).tobytes()
+        return array("I", [i for label in labels for i in (
+            [ids[label]] if label in ids else map(self.bytes.__getitem__, label.encode("utf-8", "replace")))]).tobytes()
 
     def encode(self, text: str) -> array:
         """Ids of a text; none for an empty one."""
