@@ -171,7 +171,7 @@ sims AS (
   SELECT i, j, c::DOUBLE / sqrt(ni.n * nj.n) AS s
   FROM pairs JOIN norms ni ON ni.item_id = i JOIN norms nj ON nj.item_id = j),
 scores AS (
-  SELECT r.user_id, sims.j AS item_id, sum(floor(r.rsum * sims.s * 1e9 + 0.5)::BIGINT) AS units
+  SELECT r.user_id, sims.j AS item_id, round(sum(r.rsum * sims.s), 9) AS score
   FROM r JOIN sims ON r.item_id = sims.i GROUP BY 1, 2),
 unrated AS (
   SELECT * FROM scores s
@@ -179,13 +179,13 @@ unrated AS (
 """
 
 GAME_RECOMMENDATIONS_TOP30_SQL = RECOMMENDATION_INPUT_SQL + """
-SELECT user_id, item_id, units / 1e9 AS score, rk::INTEGER AS rank FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY units DESC, item_id) AS rk FROM unrated)
+SELECT user_id, item_id, score, rk::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rk FROM unrated)
 WHERE rk <= 30
 """
 
 GAME_RECOMMENDATIONS_ALL_SQL = RECOMMENDATION_INPUT_SQL + """
-SELECT user_id, item_id, units / 1e9 AS score FROM unrated ORDER BY user_id, units, item_id
+SELECT user_id, item_id, score FROM unrated ORDER BY user_id, score, item_id
 """
 
 GAME_RECOMMENDATIONS_COSINE_TOP30_SQL = """
@@ -201,13 +201,13 @@ sims AS (
   SELECT i, j, CASE WHEN sqrt(ni.n * nj.n) > 0 THEN dot / sqrt(ni.n * nj.n) END AS s
   FROM pairs JOIN norms ni ON ni.item_id = i JOIN norms nj ON nj.item_id = j),
 scores AS (
-  SELECT r.user_id, sims.j AS item_id, sum(floor(r.rsum * sims.s * 1e9 + 0.5)::BIGINT) AS units
+  SELECT r.user_id, sims.j AS item_id, round(sum(r.rsum * sims.s), 9) AS score
   FROM r JOIN sims ON r.item_id = sims.i WHERE sims.s IS NOT NULL GROUP BY 1, 2),
 unrated AS (
   SELECT * FROM scores s
   WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = s.user_id AND r.item_id = s.item_id))
-SELECT user_id, item_id, units / 1e9 AS score, rk::INTEGER AS rank FROM (
-  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY units DESC, item_id) AS rk FROM unrated)
+SELECT user_id, item_id, score, rk::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rk FROM unrated)
 WHERE rk <= 30
 """
 

@@ -53,9 +53,8 @@ def test_salting_hot_keys_gives_the_same_result(spark, small_dir):
     ratings = spark.read.parquet(f"{small_dir}/ratings.parquet")
     prefs = rec.user_item_prefs(ratings)
     plain = rec.recommend_top_n(prefs, "cooccurrence", 5).collect()
-    salted = rec.recommend_top_n(prefs, "cooccurrence", 5, hot_user_rows=10, hot_item_rows=10,
-                                 max_broadcast_rows=0, method="join").collect()
-    assert sorted(plain) == sorted(salted)
+    salted = rec.recommend_top_n(prefs, "cooccurrence", 5, hot_user_rows=10).collect()
+    assert sorted((r.user_id, r.item_id, r.rank) for r in plain) == sorted((r.user_id, r.item_id, r.rank) for r in salted)
 
 
 def test_top30_matches_its_sql(spark, small_dir):
@@ -80,10 +79,20 @@ def test_repeated_rows_multiply(spark):
     assert F is not None
 
 
-def test_block_and_join_scoring_agree(spark, small_dir):
+@pytest.mark.parametrize("side,users_per_block", [(7, 5), (64, 100), (1024, 2048)])
+def test_any_tile_size_gives_the_scores_of_the_sql(spark, small_dir, side, users_per_block):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ratings AS SELECT * FROM read_parquet('{small_dir}/ratings.parquet')")
     prefs = rec.user_item_prefs(spark.read.parquet(f"{small_dir}/ratings.parquet"))
-    joined = sorted(rec.recommend_top_n(prefs, "cosine", 7, method="join").collect())
-    blocks = sorted(rec.recommend_top_n(prefs, "cosine", 7, method="blocks", max_block_cells=2000).collect())
-    assert joined == blocks
-    everything = rec.recommend_all(prefs, "cooccurrence", method="blocks", max_block_cells=5000)
-    assert everything.count() == rec.recommend_all(prefs, "cooccurrence", method="join").count()
+    sizes = {"side": side, "users_per_block": users_per_block}
+    for sql, found in ((games.GAME_RECOMMENDATIONS_COSINE_TOP30_SQL, rec.recommend_top_n(prefs, "cosine", 30, **sizes)),
+                       (games.GAME_RECOMMENDATIONS_ALL_SQL, rec.recommend_all(prefs, "cooccurrence", **sizes))):
+        want = {row[:2]: row[2:] for row in con.execute(sql).fetchall()}
+        got = {tuple(row)[:2]: tuple(row)[2:] for row in found.collect()}
+        assert got.keys() == want.keys()
+        assert all(got[key] == pytest.approx(want[key], abs=2e-9) for key in want)
+
+
+def test_no_ratings_give_no_recommendations(spark):
+    nothing = rec.user_item_prefs(spark.createDataFrame([], "user_id string, item_id string, rating double"))
+    assert rec.recommend_top_n(nothing).count() == rec.recommend_all(nothing).count() == 0
