@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,19 +47,24 @@ def squared_distances(features: Column, centres: Sequence[Sequence[float]]) -> C
         for c in centres])
 
 
-def memberships(distances: Column, k: int, m: float) -> Column:
-    """Membership array for a distance array (see the module notes)."""
-    if m == 1.0:
-        nearest = F.array_position(distances, F.array_min(distances))
-        return F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: F.when(i == nearest, 1.0).otherwise(0.0))
-    p = 2.0 / (m - 1.0)
-    zeros = F.size(F.filter(distances, lambda d: d == 0.0))
-    shared = F.transform(distances, lambda d: F.when(d == 0.0, F.lit(1.0) / zeros).otherwise(0.0))
-    dmin = F.array_min(distances)
-    ratios = F.transform(distances, lambda d: F.pow(dmin / d, F.lit(p)))
-    total = F.aggregate(ratios, F.lit(0.0), lambda acc, x: acc + x)
-    spread = F.transform(ratios, lambda r: r / total)
-    return F.when(zeros > 0, shared).otherwise(spread)
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value worked out once a row, even where ``then`` uses it for every element."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def memberships(distances: Column, m: float) -> Column:
+    """Membership array for a distance array (see the module notes); its cost is linear in the number of centres."""
+    def shares(d: Column) -> Column:
+        if m == 1.0:
+            return _with(F.array_position(d, F.array_min(d)) - 1,
+                         lambda nearest: F.transform(d, lambda _, i: F.when(i == nearest, 1.0).otherwise(0.0)))
+        ratio = lambda least: lambda x: F.when(x == least, 1.0).when(least == 0.0, 0.0).otherwise(
+            F.pow(least / x, F.lit(2.0 / (m - 1.0))))
+        return _with(F.array_min(d), lambda least: F.transform(d, ratio(least)))
+
+    def normalised(w: Column) -> Column:
+        return _with(F.aggregate(w, F.lit(0.0), lambda total, x: total + x), lambda total: F.transform(w, lambda x: x / total))
+    return _with(_with(distances, shares), normalised)
 
 
 @dataclass
@@ -76,7 +81,7 @@ class FuzzyCMeansModel:
 
     def membership(self, points: DataFrame, key: str = "point_id", features: str = "features") -> DataFrame:
         """One row per (point, cluster) with the point's degree of membership."""
-        u = memberships(self._d(features), self.k, self.m)
+        u = memberships(self._d(features), self.m)
         return (points.filter(F.col(features).isNotNull())
                 .select(key, F.posexplode(u).alias("cluster", "membership"))
                 .select(key, F.col("cluster").cast("int"), "membership"))
@@ -84,8 +89,8 @@ class FuzzyCMeansModel:
     def predict(self, points: DataFrame, key: str = "point_id", features: str = "features") -> DataFrame:
         """Each point's nearest centre (ties to the lowest cluster number)."""
         d = self._d(features)
-        return (points.filter(F.col(features).isNotNull())
-                .select(key, (F.array_position(d, F.array_min(d)) - 1).cast("int").alias("cluster")))
+        nearest = _with(d, lambda each: F.array_position(each, F.array_min(each)) - 1)
+        return points.filter(F.col(features).isNotNull()).select(key, nearest.cast("int").alias("cluster"))
 
     def cost(self, points: DataFrame, features: str = "features") -> DataFrame:
         """Sum of squared distances to the nearest centre, and the number of points."""
@@ -157,7 +162,7 @@ def fit(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m: float
     while active:
         distances = pts.select(f, *[squared_distances(f, centres[r]).alias(f"_d{r}") for r in active])
         member = distances.select(f, *[F.col(f"_d{r}") for r in active],
-                                  *[memberships(F.col(f"_d{r}"), k, m).alias(f"_u{r}") for r in active])
+                                  *[memberships(F.col(f"_d{r}"), m).alias(f"_u{r}") for r in active])
         entries = F.flatten(F.array(*[
             F.transform(F.sequence(F.lit(0), F.lit(k - 1)), _centre_entry(r)) for r in active]))
         rows_per_centre = member.select(f, F.explode(entries).alias("e")).select(f, "e.*")

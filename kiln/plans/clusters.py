@@ -51,16 +51,13 @@ def fcm_init_parallel(spark: SparkSession, data_dir: str, k: int = 5, steps: int
     return spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>")
 
 
-_SAVED_MODELS: dict[str, str] = {}
-
-
 def train_and_save(spark: SparkSession, data_dir: str, k: int = 5, m: float = 2.0, max_rounds: int = 20,
                    eps: float = 1e-4, model_dir: str | None = None) -> tuple[str, FuzzyCMeansModel]:
     pts = points(spark, data_dir)
     result = fuzzy.fit(pts, fuzzy.lowest_id_starts(pts, k), m, max_rounds, eps)[0]
     path = model_dir or workspace.new_run_dir(spark, "models", "fcm")
     result.model.save(spark, path)
-    _SAVED_MODELS[data_dir.rstrip("/")] = path
+    workspace.record_newest(spark, f"models/fcm-{k}", path, data_dir.rstrip("/"))
     return path, result.model
 
 
@@ -73,10 +70,10 @@ def fcm_train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fcm_warm_start(spark: SparkSession, data_dir: str, model_dir: str | None = None, k: int = 5, m: float = 2.0,
                    max_rounds: int = 20, eps: float = 1e-4) -> DataFrame:
-    """Continue training from saved centres: ``model_dir``, else the model this process last
-    saved for the same tables with ``fcm_train_save_score``, else a freshly trained one."""
-    path = model_dir or _SAVED_MODELS.get(data_dir.rstrip("/")) or train_and_save(spark, data_dir, k, m, max_rounds,
-                                                                                    eps)[0]
+    """Continue training from saved centres: ``model_dir``, else the model with ``k`` centres
+    last saved for the same tables, else a freshly trained one."""
+    path = (model_dir or workspace.newest(spark, f"models/fcm-{k}", data_dir.rstrip("/"))
+            or train_and_save(spark, data_dir, k, m, max_rounds, eps)[0])
     start = FuzzyCMeansModel.load(spark, path)
     if start.k != k:
         raise ValueError(f"the supplied start has k={start.k}, but k={k} was requested")

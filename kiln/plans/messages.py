@@ -38,22 +38,19 @@ def message_term_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.term_hashes(messages(spark, data_dir))
 
 
-_SAVED_MODELS: dict[str, str] = {}
-
-
 def train_spam_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
     """Fit the spam classifier on the training split and save it; returns the model folder."""
     training = labelled_messages(spark, data_dir).filter(~held_out())
     model = classify.fit_classifier(training)
     path = model_dir or workspace.new_run_dir(spark, "models", "spam")
     model.write().save(path)
-    _SAVED_MODELS[data_dir.rstrip("/")] = path
+    workspace.record_newest(spark, "models/spam", path, data_dir.rstrip("/"))
     return path
 
 
 def saved_spam_model(spark: SparkSession, data_dir: str) -> str:
-    """The folder of the model this process last saved for ``data_dir``, training one if none."""
-    return _SAVED_MODELS.get(data_dir.rstrip("/")) or train_spam_model(spark, data_dir)
+    """The folder of the model last saved for ``data_dir``, by any session; trains one if there is none."""
+    return workspace.newest(spark, "models/spam", data_dir.rstrip("/")) or train_spam_model(spark, data_dir)
 
 
 def spam_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ folders are ``/landing/people/dt=YYYY-MM-DD/`` and ``/landing/student/dt=.../``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -37,11 +39,14 @@ def student_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_lines(spark, data_dir).filter(F.col("path").startswith(STUDENT_PREFIX))
 
 
-def landing_lines_by_date(spark: SparkSession, data_dir: str, dt: str = "2025-03-14") -> DataFrame:
-    """The raw lines of one landing date folder (people and student), byte for byte."""
-    if len(dt) != 10 or dt[4] != "-" or dt[7] != "-":
+def lines_of_date(landing: DataFrame, dt: str) -> DataFrame:
+    """The raw lines of one date, byte for byte, from landing files in folders ``dt=yyyy-MM-dd``.
+
+    The test is on the folder column, so Spark reads no other date's folder.
+    """
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d", dt):
         raise ValueError(f"dt must be yyyy-MM-dd, not {dt!r}")
-    return landing_lines(spark, data_dir).filter(F.col("path").contains(f"/dt={dt}/"))
+    return landing.filter(F.col("dt") == dt).select("line_id", "path", "value")
 
 
 def people_first_20(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -249,7 +254,6 @@ typed AS (
   FROM f)
 """
 
-LANDING_LINES_BY_DATE_SQL = "SELECT line_id, path, value FROM person_lines WHERE contains(path, '/dt=2025-03-14/')"
 
 PEOPLE_FIRST_20_SQL = """
 SELECT line_id, value FROM person_lines WHERE starts_with(path, '/landing/people/') ORDER BY line_id LIMIT 20

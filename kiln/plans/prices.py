@@ -64,31 +64,32 @@ def _name_grams(entries: DataFrame) -> DataFrame:
             .unionByName(entries.select("name", "price", F.explode(grams(2)).alias("gram"), F.lit(2).alias("k"))))
 
 
-def quote(terms: DataFrame, entries: DataFrame, hot_gram_rows: int = 20000) -> DataFrame:
-    """Price each term: ``exact`` entries named by it, else ``partial`` entries containing it, else ``none``.
+def match_terms(terms: DataFrame, entries: DataFrame, hot_gram_rows: int = 20000) -> DataFrame:
+    """Entries for each term of a list without repeats: those named by it, else those that contain it.
 
     Substring matching is an equi-join, not a cross join: names are indexed by their 1- and
     2-character pieces and each term looks up the piece it starts with, so only names
     sharing that piece are tested with ``contains``.  Common pieces are salted.
     """
-    entries = entries.select("name", "price").dropDuplicates()
-    names = entries.select("name").dropDuplicates()
-    exact = (terms.join(entries, terms.term == entries.name)
-             .select("request_id", "position", "term", F.lit("exact").alias("match"), "name", "price"))
-    rest = terms.join(names, terms.term == names.name, "left_anti")
+    exact = terms.join(entries, terms.term == entries.name).select("term", F.lit("exact").alias("match"), "name", "price")
+    rest = terms.join(entries, terms.term == entries.name, "left_anti").filter(F.length("term") > 0)
     k = F.least(F.length("term"), F.lit(2))
-    probes = rest.select("request_id", "position", "term", k.alias("k"), F.substring("term", 1, 2).alias("_p"))
-    probes = probes.select("request_id", "position", "term", "k",
-                           F.substring("_p", 1, F.col("k")).alias("gram"))
-    candidates = salted_join(_name_grams(entries), probes.filter(F.col("k") > 0), ["k", "gram"],
-                             spread_by=["name"], min_rows=hot_gram_rows)
+    probes = rest.select("term", k.alias("k"), F.substring("term", F.lit(1), k).alias("gram"))
+    candidates = salted_join(_name_grams(entries), probes, ["k", "gram"], spread_by=["name"], min_rows=hot_gram_rows)
     partial = (candidates.filter(F.col("name").contains(F.col("term")))
-               .select("request_id", "position", "term", F.lit("partial").alias("match"), "name", "price")
-               .dropDuplicates(["request_id", "position", "name", "price"]))
-    none = (rest.join(partial.select("request_id", "position"), ["request_id", "position"], "left_anti")
-            .select("request_id", "position", "term", F.lit("none").alias("match"),
-                    F.lit(None).cast("string").alias("name"), F.lit(None).cast("int").alias("price")))
-    return exact.unionByName(partial).unionByName(none)
+               .select("term", F.lit("partial").alias("match"), "name", "price"))
+    return exact.unionByName(partial)
+
+
+def quote(terms: DataFrame, entries: DataFrame, hot_rows: int = 20000) -> DataFrame:
+    """Price each term: ``exact`` entries named by it, else ``partial`` entries containing it, else ``none``.
+
+    Every distinct term is matched once; the matches are then joined to all requests that name it.
+    """
+    distinct = workspace.materialize(terms.select("term").distinct())
+    matches = workspace.materialize(match_terms(distinct, entries.select("name", "price").distinct(), hot_rows))
+    return (salted_join(terms, matches, ["term"], ["request_id", "position"], "left", hot_rows)
+            .select("request_id", "position", "term", F.coalesce("match", F.lit("none")).alias("match"), "name", "price"))
 
 
 def price_quote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Everything lives under one shared folder that every executor can reach.  It is t
 session setting ``kiln.shared.dir`` when given, otherwise the cluster's checkpoint
 folder (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``), otherwise a
 ``kiln-shared`` folder under the session's table warehouse (``spark.sql.warehouse.dir``).  Nothing is ever
-deleted: each run of a job writes a fresh folder and the newest one is published as a
-temporary view, so a rerun replaces what readers see without touching earlier files.
+deleted: each run of a job writes a fresh folder and then records it as the newest of its name.
+Readers in any session go through that record, so a rerun replaces what they see.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_DIR_CONF = "kiln.shared.dir"
 
@@ -62,9 +64,35 @@ def stable_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
 
 
+def record_newest(spark: SparkSession, name: str, path: str, source: str = "") -> None:
+    """Make ``path`` what ``newest`` returns for a name and the data it was made from."""
+    (spark.range(1).select(F.lit(run_id()).alias("run"), F.lit(source).alias("source"), F.lit(path).alias("path"))
+     .write.mode("append").parquet(stable_dir(spark, "newest", name)))
+
+
+def newest(spark: SparkSession, name: str, source: str = "") -> str | None:
+    """The folder recorded last, by any session; None if there is none."""
+    try:
+        runs = spark.read.schema("run string, source string, path string").parquet(stable_dir(spark, "newest", name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = runs.filter(F.col("source") == source).agg(F.max_by("path", "run")).first()
+    return last[0]
+
+
+def published(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
+    """The table that the newest finished run of a job published under ``name``."""
+    path = newest(spark, f"tables/{name}")
+    if path is None:
+        raise LookupError(f"no table {name!r} has been published")
+    return spark.read.format(fmt).load(path)
+
+
 def publish(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet",
             partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to a new folder and expose it as the temporary view ``name``.
+    """Write ``df`` as the table ``name``, replacing the one of earlier runs, also as a temporary view.
 
     The returned DataFrame reads the written files, so later steps start from a short
     lineage and a lost executor never forces the job to recompute from the sources.
@@ -75,6 +103,7 @@ def publish(df: DataFrame, name: str, path: str | None = None, fmt: str = "parqu
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
+    record_newest(spark, f"tables/{name}", target)
     written = spark.read.format(fmt).load(target)
     written.createOrReplaceTempView(name)
     return written
