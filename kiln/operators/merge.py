@@ -8,26 +8,28 @@ Rules, for a table keyed by ``id``:
 * rows of one id at the same date and ``extracted_at`` are settled by the greatest
   ``(age, name, phone, email)`` (nulls lowest), and a ``DEL`` among them wins over all.
 
-Applying a batch of events is a single aggregation: the state rows and the new events are
-unioned, everything older than the newest ``FULL`` date in the batch (one scalar, found
-first) is dropped, and each
-id keeps its greatest ``(date, extracted_at, is_delete, age, name, phone, email)``.  This
-gives the same table as applying the dates one by one, whatever the batch boundaries, as
-long as the state keeps deleted ids as tombstones (it does).  ``min``/``max`` of a struct
-are mergeable, so Spark combines partial results before the one shuffle by id.
-
-Each applied batch writes the new state to a fresh folder and then appends one commit
-record (JSON) naming it; a reader or a restarted job takes the newest commit, so a crash
-between the two leaves an unreferenced folder and nothing is applied twice.
+Events are applied by one aggregation: everything older than the last ``FULL`` date is
+dropped, and each id keeps its greatest ``(date, extracted_at, is_delete, age, name, phone,
+email)``.  The result does not depend on the order in which events arrive, as long as
+deleted ids stay as tombstones and the last ``FULL`` date is remembered (both are).
+``max`` of a struct is mergeable, so Spark combines partial results before the shuffle by id.
+
+A batch writes only its own winners, as a fresh run folder, and then appends one commit
+record (JSON) with the list of runs that make up the table.  After ``runs_before_merge``
+batches the next one folds all runs into one.  A reader or a restarted job takes the newest
+commit, so a crash between the two writes leaves an unreferenced folder and nothing is
+applied twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 from kiln.workspace import run_id
 
@@ -36,83 +38,89 @@ STATE_SCHEMA = StructType([
     StructField("phone", StringType()), StructField("email", StringType()), StructField("set_on", DateType()),
     StructField("set_at", TimestampType()), StructField("deleted", BooleanType())])
 COMMIT_SCHEMA = StructType([
-    StructField("through_date", DateType()), StructField("batch_id", LongType()),
-    StructField("state_path", StringType()), StructField("committed", StringType())])
+    StructField("version", LongType()), StructField("batch_id", LongType()), StructField("through_date", DateType()),
+    StructField("full_date", DateType()), StructField("runs", ArrayType(StringType()))])
 PAYLOAD = ["age", "name", "phone", "email"]
 
 
 def events_as_state_rows(events: DataFrame) -> DataFrame:
-    """Extract rows in the shape of state rows, with the ``FULL`` flag kept aside."""
-    return events.select(
+    """Extract rows in the shape of state rows."""
+    return events.filter(F.col("id").isNotNull()).select(
         F.col("id").cast("bigint").alias("id"), F.col("age").cast("int").alias("age"), "name", "phone", "email",
         F.col("extract_date").cast("date").alias("set_on"), F.col("extracted_at").cast("timestamp").alias("set_at"),
-        (F.col("mode") == "DEL").alias("deleted"), (F.col("mode") == "FULL").alias("_full"))
+        (F.col("mode") == "DEL").alias("deleted"))
 
 
-def apply_events(state: DataFrame, events: DataFrame) -> DataFrame:
-    """The state after ``events`` (rows of any number of consecutive extract dates)."""
-    rows = events_as_state_rows(events.filter(F.col("id").isNotNull()))
-    reset = rows.filter("_full").agg(F.max("set_on")).first()[0]
-    combined = state.select(*STATE_SCHEMA.fieldNames()).unionByName(rows.drop("_full"))
-    kept = combined if reset is None else combined.filter(F.col("set_on") >= F.lit(reset))
+def winners(rows: DataFrame, full_date: dt.date | None) -> DataFrame:
+    """The state row of every id, from state rows on or after the last ``FULL`` date."""
+    kept = rows if full_date is None else rows.filter(F.col("set_on") >= F.lit(full_date))
     winner = F.max(F.struct("set_on", "set_at", "deleted", *PAYLOAD)).alias("_w")
     return kept.groupBy("id").agg(winner).select(
-        "id", *[F.col(f"_w.{c}").alias(c) for c in PAYLOAD], F.col("_w.set_on").alias("set_on"),
-        F.col("_w.set_at").alias("set_at"), F.col("_w.deleted").alias("deleted"))
+        "id", *[F.col(f"_w.{c}").alias(c) for c in STATE_SCHEMA.fieldNames()[1:]])
 
 
 class ExtractMerger:
-    """A current table kept in ``root`` (state folders plus a commit log)."""
+    """A current table kept in ``root`` (run folders plus a commit log)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, runs_before_merge: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.runs_before_merge = runs_before_merge
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/log")
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None
-            raise
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
-    def last_commit(self):
+    def last_commit(self) -> Row | None:
         commits = self._commits()
-        if commits is None:
-            return None
-        return commits.orderBy(F.desc("through_date"), F.desc("batch_id"), F.desc("committed")).first()
+        return None if commits is None else commits.orderBy(F.desc("version")).first()
 
     def committed_batch(self, batch_id: int) -> bool:
         commits = self._commits()
-        return commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return commits is not None and not commits.filter(F.col("batch_id") == batch_id).isEmpty()
 
-    def state(self) -> DataFrame:
-        last = self.last_commit()
+    def _rows(self, last: Row | None) -> DataFrame:
         if last is None:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(last["state_path"])
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*last["runs"])
 
     def current(self) -> DataFrame:
         """Present rows with the date of the event that set them."""
-        return self.state().filter(~F.col("deleted")).select("id", *PAYLOAD, "set_on")
+        last = self.last_commit()
+        state = winners(self._rows(last), last and last["full_date"])
+        return state.filter(~F.col("deleted")).select("id", *PAYLOAD, "set_on")
+
+    def apply(self, events: DataFrame, batch_id: int | None = None) -> None:
+        """Apply a batch of events, of any dates, and commit it.
 
-    def apply(self, events: DataFrame, batch_id: int = -1) -> None:
-        """Apply a batch of events and commit the new state."""
-        through = events.agg(F.max(F.col("extract_date").cast("date")).alias("d")).first()["d"]
-        if through is None:
+        A batch whose ``batch_id`` is committed already is a replay and changes nothing.
+        """
+        if batch_id is not None and self.committed_batch(batch_id):
+            return
+        date = F.col("extract_date").cast("date")
+        dates = events.agg(F.max(date).alias("through"), F.max(F.when(F.col("mode") == "FULL", date)).alias("full")).first()
+        if dates["through"] is None:
             return
         last = self.last_commit()
-        if last is not None and last["through_date"] is not None and through < last["through_date"]:
-            raise ValueError(f"extracts of {through} arrive after {last['through_date']} was committed")
+        through = max(filter(None, [dates["through"], last and last["through_date"]]))
+        full = max(filter(None, [dates["full"], last and last["full_date"]]), default=None)
+        rows, runs = events_as_state_rows(events), list(last["runs"]) if last else []
+        if len(runs) >= self.runs_before_merge:
+            rows, runs = rows.unionByName(self._rows(last)), []
         path = f"{self.root}/state/run={run_id()}"
-        apply_events(self.state(), events).write.parquet(path)
-        commit = self.spark.createDataFrame([(through, batch_id, path, run_id())], COMMIT_SCHEMA)
-        commit.coalesce(1).write.json(f"{self.root}/commits/commit={run_id()}")
+        winners(rows, full).write.parquet(path)
+        self._commit((last["version"] + 1 if last else 0, batch_id, through, full, [*runs, path]))
+
+    def _commit(self, record: tuple) -> None:
+        commit = self.spark.createDataFrame([record], COMMIT_SCHEMA)
+        commit.coalesce(1).write.json(f"{self.root}/log/commit={run_id()}")
 
     def apply_pending(self, extracts: DataFrame) -> None:
         """Apply every extract date after the last committed one (all pending dates at once)."""
         last = self.last_commit()
-        pending = extracts if last is None else extracts.filter(
-            F.col("extract_date").cast("date") > F.lit(last["through_date"]))
-        if pending.limit(1).count() > 0:
-            self.apply(pending)
+        self.apply(extracts if last is None else extracts.filter(
+            F.col("extract_date").cast("date") > F.lit(last["through_date"])))

@@ -128,24 +128,14 @@ def top_downloaded_games_per_language(spark: SparkSession, data_dir: str, n: int
     return ranked.select("language", "rank", "game_id", "download_times")
 
 
-def approx_distinct_raters_per_game(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                                    exact_below: int = 110) -> DataFrame:
-    """Estimated distinct raters per game, exact for games with few raters.
-
-    A HyperLogLog++ sketch per game keeps a fixed-size state, so the aggregation combines
-    map-side and never gathers one game's users in one place.  Games whose estimate is at
-    most ``exact_below`` are recounted exactly from their distinct (game, user) pairs,
-    which only touches the rows of those small games.
+def approx_distinct_raters_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raters per game, without error.
+
+    Repeats of a (game, user) pair go first, so a popular game's users are spread over all tasks
+    and only counts meet under its id.
     """
     ratings = read_table(spark, data_dir, "ratings", "user_id", "item_id").filter(F.col("item_id").isNotNull())
-    sketch = ratings.groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small = sketch.filter(F.col("estimate") <= exact_below).select("item_id")
-    exact = (ratings.join(small, "item_id", "left_semi")
-             .filter(F.col("user_id").isNotNull())
-             .select("item_id", "user_id").distinct()
-             .groupBy("item_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketch.join(exact, "item_id", "left")
-            .select("item_id", F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("raters")))
+    return ratings.distinct().groupBy("item_id").agg(F.count("user_id").alias("raters"))
 
 
 def approx_rating_quantiles_per_game(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -66,21 +66,16 @@ def start_extract_merge(spark: SparkSession, source_dir: str, schema: StructType
                         interval: str | None = None) -> StreamingQuery:
     """Merge arriving student extracts into the current table, one micro-batch at a time.
 
-    Files must arrive in extract-date order.  A replayed micro-batch is recognised by its
-    batch id in the merger's commit log and not applied again.
+    Files may arrive in any order.  A replayed micro-batch is recognised by its batch id in
+    the merger's commit log and not applied again.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     merger = ExtractMerger(spark, f"{state_dir}/table")
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        if not merger.committed_batch(batch_id):
-            merger.apply(df, batch_id)
-
     writer = (reader.parquet(source_dir).writeStream
               .option("checkpointLocation", f"{state_dir}/checkpoint")
-              .foreachBatch(merge))
+              .foreachBatch(merger.apply))
     return _trigger(writer, available_now, interval).start()
 
 

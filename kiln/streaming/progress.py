@@ -2,7 +2,7 @@
 
 Spark may replay a micro-batch after a failure, with the same batch id.  ``BatchLog``
 writes each batch's rows to a fresh folder and then appends a commit record naming the
-batch id and the folder; a replayed batch whose id is already committed is skipped, and
+batch id and the run; a replayed batch whose id is already committed is skipped, and
 readers only ever see committed folders.  Nothing is deleted.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kiln.workspace import run_id
 
-COMMIT_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("path", StringType())])
+COMMIT_SCHEMA = StructType([StructField("batch_id", LongType()), StructField("run", StringType())])
 
 
 class BatchLog:
@@ -38,20 +38,17 @@ class BatchLog:
         spark = df.sparkSession
         if self.is_committed(spark, batch_id):
             return
-        path = f"{self.root}/batches/batch={batch_id}/run={run_id()}"
-        df.write.parquet(path)
-        spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA).coalesce(1) \
-            .write.json(f"{self.root}/commits/commit={run_id()}")
+        run = run_id()
+        df.write.parquet(f"{self.root}/batches/batch_id={batch_id}/run={run}")
+        spark.createDataFrame([(batch_id, run)], COMMIT_SCHEMA).coalesce(1) \
+            .write.json(f"{self.root}/commits/commit={run}")
 
     def committed_rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All rows of committed batches, with their ``batch_id``, read in one scan.
-
-        Only the folder names of committed batches come back to the driver (one per batch).
-        """
+        """All rows of committed batches, with their ``batch_id``, read in one scan."""
+        found = StructType([*schema.fields, *COMMIT_SCHEMA.fields])
         commits = self.commits(spark)
         if commits is None:
-            return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
-        paths = [r["path"] for r in commits.groupBy("batch_id").agg(F.min("path").alias("path")).collect()]
-        rows = spark.read.schema(schema).parquet(*paths)
-        batch = F.regexp_extract(F.input_file_name(), r"/batch=(\d+)/", 1).cast("long")
-        return rows.withColumn("batch_id", batch)
+            return spark.createDataFrame([], found).drop("run")
+        first = commits.groupBy("batch_id").agg(F.min("run").alias("run"))
+        rows = spark.read.schema(found).parquet(f"{self.root}/batches")
+        return rows.join(first, ["batch_id", "run"], "left_semi").drop("run")

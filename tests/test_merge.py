@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from kiln.operators.merge import ExtractMerger
 
 SCHEMA = "extract_date date, mode string, id bigint, age int, name string, phone string, email string, extracted_at timestamp"
@@ -54,3 +56,36 @@ def test_a_new_full_snapshot_replaces_everything(spark, scratch_dir):
     merger = ExtractMerger(spark, f"{scratch_dir}/full")
     merger.apply_pending(spark.createDataFrame(rows, SCHEMA))
     assert _current(merger) == [(9, "z", 5)]
+
+
+def test_late_rows_do_not_revive_what_a_full_snapshot_removed(spark, scratch_dir):
+    merger = ExtractMerger(spark, scratch_dir)
+    full = [(dt.date(2025, 3, 5), "FULL", 9, 40, "z", None, None, _t(5))]
+    merger.apply(spark.createDataFrame(full, SCHEMA))
+    merger.apply(spark.createDataFrame(ROWS, SCHEMA))
+    assert _current(merger) == [(9, "z", 5)]
+
+
+def test_any_order_and_any_number_of_runs_give_the_same_table(spark, scratch_dir):
+    merger = ExtractMerger(spark, scratch_dir, runs_before_merge=2)
+    for batch, row in enumerate(reversed(ROWS)):
+        merger.apply(spark.createDataFrame([row], SCHEMA), batch)
+        assert len(merger.last_commit()["runs"]) <= 2 + 1
+    assert _current(merger) == [(3, "y", 3), (4, "d", 4)]
+
+
+def test_stopped_and_replayed_batches_apply_once(spark, scratch_dir, monkeypatch):
+    extracts = spark.createDataFrame(ROWS, SCHEMA)
+    merger = ExtractMerger(spark, scratch_dir)
+
+    def stop(record):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merger, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merger.apply(extracts, 0)
+    assert _current(merger) == []
+    merger.apply(extracts, 0)
+    merger.apply(extracts, 0)
+    assert _current(merger) == [(3, "y", 3), (4, "d", 4)] and merger.last_commit()["version"] == 0
