@@ -1,26 +1,23 @@
 """Weighted directed graphs: adjacency lists and single-source shortest paths.
 
-Shortest paths use synchronous Bellman-Ford over a frontier: each round joins only the
-vertices whose route improved in the previous round to their out-edges, keeps the best
-offer per target with a mergeable ``min(struct)`` aggregate, and applies the offers that
-beat the stored route.  Routes compare by ``(distance, hops, path)``, where ``path`` is the
-list of vertex names, so among least-distance routes the fewest edges win and then the
-smallest vertex sequence.  A route with a cycle is never preferred (it has more hops), so
-the loop ends after at most one round per vertex; it stops as soon as nothing improves.
-
-The state is checkpointed every round, so the plan never grows and a lost executor only
-recomputes one round.  Edges are read once, salted (hub sources spread over several
-salts) and checkpointed; each round the frontier meets them in a join on (source, salt),
-broadcast when the frontier is small.
+Shortest paths take two passes.  The first is a synchronous Bellman-Ford over a frontier that
+carries only ``(distance, hops)``: each round joins the vertices that improved in the previous
+one to their out-edges and keeps the best offer per target.  A route with a cycle is never
+preferred (it has more hops), so the loop ends after at most one round per vertex.  The second
+pass builds the routes hop by hop over the edges that lie on best routes; among these the
+smallest vertex sequence wins.  Every route is built once.
+
+Each round is a saved table, so the plan never grows and a lost executor only recomputes one
+round.  Hub sources have their edges spread over several salts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kiln.operators.skew import SALT, SALTS, hot_keys
-from kiln.workspace import materialize
+from kiln.workspace import new_run_dir, write_step
 
 
 def usable_edges(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
@@ -55,24 +52,62 @@ def adjacency(edges: DataFrame) -> DataFrame:
 
 
 def _salted_edges(real: DataFrame, hot_vertex_edges: int) -> tuple[DataFrame, DataFrame]:
-    """Edges tagged with a salt and checkpointed, plus the hot sources.
+    """Saved edges tagged with a salt, plus the hot sources.
 
     A source with more than ``hot_vertex_edges`` out-edges has them spread over several salts
-    (by a hash of the target), and the frontier row of such a hub is copied once per salt, so
-    the per-round join on (source, salt) never sends all of a hub's edges to one task.
+    (by a hash of the target), and its own row is copied once per salt, so a join on
+    (source, salt) never sends all of a hub's edges to one task.
     """
-    hot = materialize(hot_keys(real, ["src"], hot_vertex_edges))
+    hot = write_step(hot_keys(real, ["src"], hot_vertex_edges), "hub-vertices")
     salted = (real.join(hot, "src", "left")
               .withColumn(SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
                           .otherwise(F.pmod(F.xxhash64("dst"), F.col(SALTS)).cast("int")))
               .drop(SALTS))
-    return materialize(salted), hot
+    return write_step(salted, "salted-edges"), hot
 
 
-def _salted_frontier(frontier: DataFrame, hot: DataFrame) -> DataFrame:
+def _out_edges(reached: DataFrame, edges: DataFrame, hot: DataFrame) -> DataFrame:
+    """The out-edges of reached vertices, beside the columns of ``reached`` (``node`` becomes ``src``)."""
     copies = F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))
-    return (frontier.join(hot.withColumnRenamed("src", "node"), "node", "left")
-            .withColumn(SALT, F.explode(copies)).drop(SALTS))
+    copied = (reached.withColumnRenamed("node", "src").join(hot, "src", "left")
+              .withColumn(SALT, F.explode(copies)).drop(SALTS))
+    return edges.join(copied, ["src", SALT]).drop(SALT)
+
+
+def _distances(source: DataFrame, edges: DataFrame, hot: DataFrame, max_rounds: int) -> DataFrame:
+    """Least distance, and fewest hops at that distance, of every vertex that ``source`` reaches."""
+    best = write_step(source.select("node", F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops"),
+                                    F.lit(0).alias("round")), "distances")
+    for number in range(1, max_rounds + 1):
+        offers = _out_edges(best.filter(F.col("round") == number - 1), edges, hot).select(
+            F.col("dst").alias("node"), F.col("distance") + F.col("weight"), F.col("hops") + 1, F.lit(number))
+        route = F.min(F.struct("distance", "hops", "round")).alias("route")
+        improved = Observation()
+        merged = best.union(offers).groupBy("node").agg(route).select("node", "route.*")
+        best = write_step(merged.observe(improved, F.count_if(F.col("round") == number).alias("rows")), "distances")
+        if improved.get["rows"] == 0:
+            return best.drop("round")
+    raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
+
+
+def _routes(source: DataFrame, best: DataFrame, edges: DataFrame, hot: DataFrame) -> DataFrame:
+    """The smallest vertex sequence of the best routes to every reached vertex: ``node, path, hops``."""
+    offers = _out_edges(best, edges, hot).select(
+        "src", F.col("dst").alias("node"), (F.col("distance") + F.col("weight")).alias("distance"),
+        (F.col("hops") + 1).alias("hops")).distinct()
+    last_steps = new_run_dir(best.sparkSession, "steps", "last-steps")
+    offers.join(best, ["node", "distance", "hops"]).select("src", "node", "hops").write.partitionBy("hops").parquet(last_steps)
+    steps = best.sparkSession.read.schema("src string, node string, hops int").parquet(last_steps)
+    folder = new_run_dir(best.sparkSession, "steps", "routes")
+    reader = best.sparkSession.read.schema("node string, path array<string>, hops int")
+    source.select("node", F.array("node").alias("path")).write.parquet(f"{folder}/hops=0")
+    for hops in range(1, best.agg(F.max("hops")).first()[0] + 1):
+        before = reader.parquet(f"{folder}/hops={hops - 1}").select(F.col("node").alias("src"), "path")
+        (steps.filter(F.col("hops") == hops).join(before, "src")
+         .groupBy("node").agg(F.min("path").alias("path"))
+         .select("node", F.concat("path", F.array("node")).alias("path"))
+         .write.parquet(f"{folder}/hops={hops}"))
+    return reader.parquet(folder)
 
 
 def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
@@ -82,34 +117,13 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
     Columns: ``node, distance bigint, hops int, path array<string>``.
     """
     real, hot = _salted_edges(usable_edges(edges), hot_vertex_edges)
-    nodes = materialize(vertices(edges))
-    if nodes.filter(F.col("node") == source).limit(1).count() == 0:
+    nodes = write_step(vertices(edges), "vertices")
+    start = nodes.filter(F.col("node") == source)
+    if start.isEmpty():
         raise ValueError(f"unknown source vertex {source!r}")
-    limit = max_rounds if max_rounds is not None else nodes.count() + 1
-    state = materialize(nodes.filter(F.col("node") == source).select(
-        "node", F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops"), F.array(F.col("node")).alias("path")))
-    frontier = state
-    rounds = 0
-    while True:
-        if rounds >= limit:
-            raise RuntimeError(f"shortest paths did not settle within {limit} rounds")
-        rounds += 1
-        reach = _salted_frontier(frontier, hot)
-        offers = (reach.join(real, (reach.node == real.src) & (reach[SALT] == real[SALT]))
-                  .select(F.col("dst").alias("node"),
-                          F.struct((F.col("distance") + F.col("weight")).alias("distance"),
-                                   (F.col("hops") + 1).alias("hops"),
-                                   F.concat(F.col("path"), F.array(F.col("dst"))).alias("path")).alias("offer")))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        current = state.select("node", F.struct("distance", "hops", "path").alias("route"))
-        compared = best.join(current, "node", "left")
-        improved = materialize(compared.filter(F.col("route").isNull() | (F.col("offer") < F.col("route")))
-                               .select("node", "offer.distance", "offer.hops", "offer.path"))
-        if improved.isEmpty():
-            break
-        state = materialize(state.join(improved.select("node"), "node", "left_anti").unionByName(improved))
-        frontier = improved
-    return nodes.join(state, "node", "left").select("node", "distance", "hops", "path")
+    best = _distances(start, real, hot, nodes.count() + 1 if max_rounds is None else max_rounds)
+    routes = _routes(start, best, real, hot).drop("hops")
+    return nodes.join(best, "node", "left").join(routes, "node", "left").select("node", "distance", "hops", "path")
 
 
 def route_report(paths: DataFrame, source: str) -> DataFrame:
