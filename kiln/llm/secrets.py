@@ -1,16 +1,18 @@
 """Find secrets in text by patterns and by a linear-chain conditional random field.
 
 Three patterns find assignments, access keys and long hexadecimal strings.  The random field then
-tags the tokens of every stretch of text that holds a digit as the begin of a secret, inside one or
-outside, from their shape, the words before them and features of the file, and so finds secrets that
-no pattern describes.  It learns from what the patterns found in the same corpus.  A stretch ends at
-white space, and text without a digit is outside by definition, so most text costs only a search.
+tags the tokens of the whole text as the begin of a secret, inside one or outside, from their shape,
+the words before them and features of the file, and so finds secrets that no pattern describes.  It
+learns from what the patterns found in the same corpus.  A secret holds no white space and has eight
+characters or more, for the patterns and the field alike.
 """
 
 from __future__ import annotations
 
 import re
 import string
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from random import Random
 
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.records import as_records
+from kiln.llm.words import Remembered
 from kiln.tables import read_table
 from kiln.workspace import write_step
 
@@ -28,16 +31,23 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "field")
-DIGIT_ON = re.compile(r"[0-9]\S*")
 TOKEN = re.compile(r"[^\W_]+|[^\s]")
-#: A long token with both letters and digits.
-UNSURE = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}")
-#: Shorter stretches are no secrets.
-MIN_STRETCH = 8
+#: Tokens and the white space between them, which together are the text.
+PIECE = re.compile(r"[^\W_]+|\s+|[^\s]")
+#: The same for a text without underscores, found faster.
+PLAIN_PIECE = re.compile(r"\w+|\s+|[^\s]")
+NUMBER = re.compile("[0-9]+")
+#: A secret has at least this many characters, so a shorter stretch between white space holds none.
+MIN_SECRET = 8
+STRETCH = re.compile(rf"\S{{{MIN_SECRET},}}")
+#: A long token with both letters and digits, or one that changes between small and capital letters often.
+UNSURE = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}|(?:[a-z]+[A-Z]+){4,}")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
+CONSONANTS = re.compile("[b-df-hj-np-tv-xz]{5}", re.I)
+TURN = re.compile("[a-z](?=[A-Z0-9])|[0-9](?=[A-Za-z])|[A-Z](?=[0-9])")
 #: Characters before a stretch in which its three preceding tokens are looked for.
 CONTEXT = 48
 SPANS = "array<struct<kind: string, start: int, end: int, value: int>>"
-STRETCHES = "array<struct<start: int, text: string, before: string, file: string>>"
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int, int]]:
@@ -51,45 +61,37 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def stretches(text: str) -> list[tuple[int, str, str, str]]:
-    """(start, stretch, text before it, file features) of every stretch that may hold a secret."""
-    found = []
-    for match in DIGIT_ON.finditer(text):
-        start = match.start()
-        while start and not text[start - 1].isspace():
-            start -= 1
-        if match.end() - start >= MIN_STRETCH:
-            found.append((start, text[start:match.end()], text[max(0, start - CONTEXT):start]))
-    if not found:
-        return []
-    marks = sum(map(text.count, "={};")) / len(text)
-    file = f"marks{sum(marks > x for x in (0, .002, .01, .03))} stretches{sum(len(found) / len(text) > x for x in (.0005, .003, .01))}"
-    return [(*stretch, file) for stretch in found]
-
-
-def scan(text: str | Column) -> Column:
-    """Column with the pattern ``spans`` and the ``stretches`` of a text; none for a null text."""
-    @F.arrow_udf(f"struct<spans: {SPANS}, stretches: {STRETCHES}>")
-    def of(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts:
-            text = text.as_py() or ""
-            rows.append({"spans": [dict(zip(("kind", "start", "end", "value"), s)) for s in pattern_spans(text)],
-                         "stretches": [dict(zip(("start", "text", "before", "file"), s)) for s in stretches(text)]})
-        numbers = [(name, pa.int32()) for name in ("start", "end", "value")]
-        return pa.array(rows, pa.struct([
-            ("spans", pa.list_(pa.struct([("kind", pa.string()), *numbers]))),
-            ("stretches", pa.list_(pa.struct([("start", pa.int32()), *[(x, pa.string()) for x in ("text", "before", "file")]])))]))
-    return of(text)
+def file_features(text: str) -> str:
+    """How often a text holds marks of code and numbers."""
+    marks, numbers = sum(map(text.count, "={};")) / max(len(text), 1), len(NUMBER.findall(text)) / max(len(text), 1)
+    return f"marks{sum(marks > x for x in (0, .002, .01, .03))} numbers{sum(numbers > x for x in (.0005, .003, .01))}"
 
 
 def _shape(token: str) -> str:
     if not token[0].isalnum():
         return token
-    kinds = "".join(k for k, test in (("a", str.islower), ("A", str.isupper), ("9", str.isdigit)) if any(map(test, token)))
+    if token.isalpha() and token[1:].islower() and (token[0].islower() or token[0].isupper()):
+        kinds = "a" if token[0].islower() else "aA"
+    else:
+        kinds = "".join(k for k, test in (("a", str.islower), ("A", str.isupper), ("9", str.isdigit)) if any(map(test, token)))
     return f"{kinds}{min(len(token).bit_length(), 7)}"
 
 
+def _traits(token: str) -> tuple[str, int, bool, int, bool]:
+    """Shape of a token, how varied its characters are, if it is hexadecimal, how often its kind changes, if consonants pile up."""
+    chars = set(token)
+    turns = 0 if token[1:].islower() and token.isalpha() else min(8 * len(TURN.findall(token)) // len(token), 3)
+    return (_shape(token), min(len(chars) * 4 // min(len(token), 16), 4), len(token) > 3 and chars <= HEX_DIGITS, turns,
+            CONSONANTS.search(token) is not None)
+
+
+def _own_features(traits: tuple[str, int, bool, int, bool]) -> list[str]:
+    """Features of a token that depend on nothing else."""
+    shape, variety, hexadecimal, turns, consonants = traits
+    return [f"shape {shape}", f"variety {variety} {shape}", f"hex {hexadecimal} {shape}", f"turns {turns} {shape}",
+            f"consonants {consonants} {shape}"]
+
+
 def token_features(tokens: list[str], before: str, file: str) -> list[list[str]]:
     """Features of each token of a stretch: its own first, then those of its surroundings."""
     earlier = TOKEN.findall(before.lower())[-3:]
@@ -97,9 +99,7 @@ def token_features(tokens: list[str], before: str, file: str) -> list[list[str]]
     rows = []
     for k, token in enumerate(tokens):
         last = (earlier + [t.lower() for t in tokens[max(0, k - 3):k]])[-3:]
-        variety = min(len(set(token)) * 4 // min(len(token), 16), 4)
-        hexadecimal = len(token) > 3 and not token.strip("0123456789abcdefABCDEF")
-        rows.append([f"shape {shapes[k]}", f"variety {variety} {shapes[k]}", f"hex {hexadecimal} {shapes[k]}",
+        rows.append([*_own_features(_traits(token)),
                      f"left {shapes[k - 1] if k else ''} {shapes[k]}", f"right {shapes[k + 1] if k + 1 < len(tokens) else ''} {shapes[k]}",
                      f"length {min(sum(map(len, tokens)).bit_length(), 8)}",
                      *[f"before{n} {word}" for n, word in enumerate(reversed(last))], *file.split()])
@@ -107,7 +107,7 @@ def token_features(tokens: list[str], before: str, file: str) -> list[list[str]]
 
 
 #: Features of a token and its stretch alone, which stay when the surroundings are blanked.
-OWN_FEATURES = 6
+OWN_FEATURES = 8
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 
@@ -134,16 +134,101 @@ class SecretField:
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
-    def secrets(self, text: str, before: str, file: str) -> list[tuple[int, int]]:
-        """Start and end of every secret in a stretch."""
-        tokens = list(TOKEN.finditer(text))
-        spans: list[list[int]] = []
-        for token, tag in zip(tokens, self.tags(token_features([t[0] for t in tokens], before, file))):
-            if tag == BEGIN:
-                spans.append([token.start(), token.end()])
-            elif tag == INSIDE:
-                spans[-1][1] = token.end()
-        return [(a, b) for a, b in spans]
+
+class Tagger:
+    """Tags whole texts with a random field.
+
+    The features' weights lie in tables, so a text's tokens are scored at once, and all its
+    stretches between white space go through the Viterbi steps together.
+    """
+
+    def __init__(self, field: SecretField):
+        self.field = field
+        split = [(name.split(" "), field.emission[k]) for name, k in field.features.items()]
+        self.shapes = {"": 0} | {name[1]: k for k, name in enumerate((n for n, _ in split if n[0] == "shape"), 1)}
+        self.words = {word: k for k, word in enumerate(sorted({n[1] for n, _ in split if n[0].startswith("before")}), 1)}
+        size = len(self.shapes) + 1
+        self.beside = {"left": np.zeros((size, size, 3)), "right": np.zeros((size, size, 3))}
+        self.before = np.zeros((3, len(self.words) + 1, 3))
+        self.length = np.zeros((9, 3))
+        for name, weight in split:
+            if name[0] in self.beside:
+                self.beside[name[0]][self.shapes[name[1]], self.shapes[name[2]]] = weight
+            elif name[0].startswith("before"):
+                self.before[int(name[0][-1]), self.words[name[1]]] = weight
+            elif name[0] == "length":
+                self.length[int(name[1])] = weight
+        self.looks: dict[tuple, int] = {}
+        self.look_shape, self.look_score = np.zeros(0, dtype=int), np.zeros((0, 3))
+        self.codes = Remembered(self._code)
+
+    def _code(self, piece: str) -> int:
+        """Number of a token's look and that of its word in one; -1 for white space."""
+        if piece.isspace():
+            return -1
+        traits = _traits(piece)
+        look = self.looks.get(traits)
+        if look is None:
+            own = [self.field.features[f] for f in _own_features(traits) if f in self.field.features]
+            look = self.looks[traits] = len(self.looks)
+            self.look_shape = np.append(self.look_shape, self.shapes.get(traits[0], len(self.shapes)))
+            self.look_score = np.vstack([self.look_score, self.field.emission[own].sum(axis=0)])
+        return look << 32 | self.words.get(piece.lower(), 0)
+
+    def secrets(self, text: str) -> list[tuple[int, int]]:
+        """Start and end of every secret in a text."""
+        pieces = (PIECE if "_" in text else PLAIN_PIECE).findall(text)
+        codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        token = np.flatnonzero(codes >= 0)
+        stretch = np.cumsum(codes < 0)[token]
+        chars = np.bincount(stretch, sizes[token]).astype(int)
+        used = np.flatnonzero(chars[stretch] >= MIN_SECRET) if len(token) else token
+        if not len(used):
+            return []
+        words = np.concatenate([np.zeros(3, dtype=int), codes[token] & 0xFFFFFFFF])
+        look, stretch = codes[token[used]] >> 32, stretch[used]
+        shape = self.look_shape[look]
+        opens = np.append(True, stretch[1:] != stretch[:-1])
+        closes = np.append(opens[1:], True)
+        file = [self.field.features[f] for f in file_features(text).split() if f in self.field.features]
+        size = len(self.shapes) + 1
+        score = self.look_score.take(look, axis=0)
+        score += self.beside["left"].reshape(-1, 3).take(np.where(opens, 0, np.roll(shape, 1)) * size + shape, axis=0)
+        score += self.beside["right"].reshape(-1, 3).take(np.where(closes, 0, np.roll(shape, -1)) * size + shape, axis=0)
+        score += self.length.take(np.minimum(np.frexp(chars[stretch])[1], 8), axis=0) + self.field.emission[file].sum(axis=0)
+        for n in range(3):
+            score += self.before[n].take(words[used + 2 - n], axis=0)
+        tags = self._tags(score, np.flatnonzero(opens), np.flatnonzero(closes) + 1)
+        begins = np.flatnonzero(tags == BEGIN)
+        ends = np.cumsum(sizes)[token[used]]
+        starts = ends - sizes[token[used]]
+        breaks = np.append(np.flatnonzero(tags != INSIDE), len(tags))
+        last = breaks[np.searchsorted(breaks, begins, side="right")] - 1
+        return list(zip(starts[begins].tolist(), ends[last].tolist()))
+
+    def _tags(self, score: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Most likely tags of stretches, as :meth:`SecretField.tags` finds them one by one."""
+        tags = np.zeros(len(score), dtype=int)
+        # A tag other than outside changes two transitions at most; where no token makes up for them, all are outside.
+        gain = np.maximum(score[:, BEGIN], score[:, INSIDE]) - score[:, OUTSIDE]
+        unsure = np.maximum.reduceat(gain, first) >= -2 * (self.field.transition.max() - self.field.transition[OUTSIDE, OUTSIDE])
+        first, end = first[unsure], end[unsure]
+        if not len(first):
+            return tags
+        order = np.argsort(first - end, kind="stable")
+        first, count = first[order], (end - first)[order]
+        going = np.searchsorted(-count, -np.arange(count[0]), side="left")  # stretches with more than k tokens
+        best, back = np.tile([0.0, -np.inf, -np.inf], (len(first), 1)), []
+        for k, n in enumerate(going):
+            ways = best[:n, :, None] + self.field.transition
+            back.append(ways.argmax(axis=1))
+            best[:n] = ways.max(axis=1) + score[first[:n] + k]
+        tags[first + count - 1] = best.argmax(axis=1)
+        for k in range(len(going) - 1, 0, -1):
+            at = first[:going[k]] + k
+            tags[at - 1] = back[k][np.arange(going[k]), tags[at]]
+        return tags
 
 
 def train_field(stretches: list[tuple[list[list[str]], list[int]]], rounds: int = 60, decay: float = 0.02) -> SecretField:
@@ -158,43 +243,45 @@ def train_field(stretches: list[tuple[list[list[str]], list[int]]], rounds: int
     barred[OUTSIDE, INSIDE] = -1e9
     if not seen:
         return SecretField({}, np.zeros((0, 3)), barred)
-    longest, width = max(len(t) for _, t in seen), max(len(row) for rows, _ in seen for row in rows)
-    used = np.full((len(seen), longest, width), len(names))
-    gold = np.zeros((len(seen), longest), dtype=int)
-    real = np.zeros((len(seen), longest), dtype=bool)
-    for s, (rows, tags) in enumerate(seen):
-        gold[s, :len(tags)], real[s, :len(tags)] = tags, True
-        for k, row in enumerate(rows):
-            used[s, k, :len(row)] = [index[f] for f in row]
+    seen.sort(key=lambda s: -len(s[1]))
+    sizes = np.array([len(tags) for _, tags in seen])
+    real = np.arange(sizes[0]) < sizes[:, None]
+    going = real.sum(axis=0)  # the first so many have a token at each place
+    width = max(len(row) for rows, _ in seen for row in rows)
+    used = np.full((sizes.sum(), width), len(names))
+    for k, row in enumerate(row for rows, _ in seen for row in rows):
+        used[k, :len(row)] = [index[f] for f in row]
     eye = np.eye(3)
+    gold = np.concatenate([tags for _, tags in seen])
+    previous = np.concatenate([[OUTSIDE, *tags[:-1]] for _, tags in seen])
     weights, moves = np.zeros((len(names) + 1, 3)), np.zeros((3, 3))
     speed, move_speed = np.full_like(weights, 1e-6), np.full((3, 3), 1e-6)
-    previous = np.concatenate([np.zeros((len(seen), 1), dtype=int), gold[:, :-1]], axis=1)
     gold_moves = np.zeros((3, 3))
-    np.add.at(gold_moves, (previous[real], gold[real]), 1)
+    np.add.at(gold_moves, (previous, gold), 1)
+    emit, forward, backward = (np.ones((*real.shape, 3)) for _ in range(3))
     for _ in range(rounds):
-        score = weights[used].sum(axis=2)
+        score = weights[used].sum(axis=1)
         step = np.exp(moves + barred)
-        emit = np.exp(score - score.max(axis=2, keepdims=True))
-        forward, backward = np.zeros_like(emit), np.ones_like(emit)
+        emit[real] = np.exp(score - score.max(axis=1, keepdims=True))
         state = np.tile(eye[OUTSIDE], (len(seen), 1))
-        for k in range(longest):
-            state = (state @ step) * emit[:, k]
+        for k, n in enumerate(going):
+            state = (state[:n] @ step) * emit[:n, k]
             state /= state.sum(axis=1, keepdims=True)
-            forward[:, k] = state
-        for k in range(longest - 2, -1, -1):
-            after = (backward[:, k + 1] * emit[:, k + 1]) @ step.T
-            backward[:, k] = np.where(real[:, k + 1, None], after / after.sum(axis=1, keepdims=True), 1.0)
-        chance = forward * backward
-        chance /= chance.sum(axis=2, keepdims=True)
-        before = np.concatenate([np.tile(eye[OUTSIDE], (len(seen), 1, 1)), forward[:, :-1]], axis=1)
-        pair = before[..., :, None] * step * (emit * backward)[..., None, :]
-        pair /= pair.sum(axis=(2, 3), keepdims=True)
-        wrong = (eye[gold] - chance) * real[..., None]
-        slope = np.stack([np.bincount(used.ravel(), np.repeat(wrong[..., t].ravel(), width), len(names) + 1)
+            forward[:n, k] = state
+        for k in range(len(going) - 2, -1, -1):
+            n = going[k + 1]
+            after = (backward[:n, k + 1] * emit[:n, k + 1]) @ step.T
+            backward[:n, k] = after / after.sum(axis=1, keepdims=True)
+        chance = (forward * backward)[real]
+        chance /= chance.sum(axis=1, keepdims=True)
+        before = np.concatenate([np.tile(eye[OUTSIDE], (len(seen), 1, 1)), forward[:, :-1]], axis=1)[real]
+        pair = before[:, :, None] * step * (emit * backward)[real][:, None, :]
+        pair /= pair.sum(axis=(1, 2), keepdims=True)
+        wrong = eye[gold] - chance
+        slope = np.stack([np.bincount(used.ravel(), np.repeat(wrong[:, t], width), len(names) + 1)
                           for t in range(3)], axis=1) - decay * weights
         slope[-1] = 0
-        move_slope = gold_moves - (pair * real[..., None, None]).sum(axis=(0, 1)) - decay * moves
+        move_slope = gold_moves - pair.sum(axis=0) - decay * moves
         speed += slope**2
         move_speed += move_slope**2
         weights += 0.3 * slope / np.sqrt(speed)
@@ -211,67 +298,121 @@ def _tagged(text: str, before: str, file: str, secrets: list[tuple[int, int]]) -
     return token_features([t[0] for t in tokens], before, file), tags
 
 
-def fit_secrets(scanned: DataFrame, found: str = "found", max_stretches: int = 1500, max_chars: int = 100) -> SecretField:
-    """Train on distinct stretches, tagged by the pattern matches in them.
+def _secrets_by_stretch(text: str, max_chars: int) -> dict[int, list[tuple[int, int]]]:
+    """Places of the pattern matches within their stretch, by its start, if that is at most ``max_chars`` before."""
+    found: dict[int, list[tuple[int, int]]] = {}
+    for _, _, end, value in pattern_spans(text):
+        head = text[max(0, value - max_chars):value]
+        start = value - (len(head.split()[-1]) if head and not head[-1].isspace() else 0)
+        found.setdefault(start, []).append((value - start, end - start))
+    return found
 
-    Each stretch with a secret is shown again with the secret redrawn from letters and digits, in its
-    place and bare, as the patterns know few alphabets and surroundings.  Unmatched stretches with a
-    long mix of letters and digits may be secrets themselves and teach nothing.
-    At most ``max_stretches`` with the lowest hash are used, none over ``max_chars``; this bounds what
-    the Spark driver receives.
+
+def sample_stretches(texts: DataFrame, most: dict[bool, int], max_chars: int = 100) -> DataFrame:
+    """Distinct stretches of the texts with a pattern match (``matched``) and without, of each kind those with the lowest hash.
+
+    Tasks keep the lowest of each kind only, so the sample has secrets however rare they are.
     """
-    each = scanned.select(F.col(f"{found}.spans").alias("spans"), F.explode(f"{found}.stretches").alias("s"))
-    end = F.col("s.start") + F.length("s.text")
-    inside = F.transform(F.filter("spans", lambda x: (x["value"] < end) & (x["end"] > F.col("s.start"))),
-                         lambda x: F.struct((x["value"] - F.col("s.start")).alias("start"), (x["end"] - F.col("s.start")).alias("end")))
-    sample = (each.filter(F.length("s.text") <= max_chars).select("s.text", "s.before", "s.file", inside.alias("secrets"))
-              .distinct().orderBy(F.xxhash64("text", "before"), "text", "before").limit(max_stretches))
-    random, letters = Random(7), string.ascii_letters + string.digits
-    tagged = []
-    for row in sample.collect():
-        secrets = [(max(x.start, 0), min(x.end, len(row.text))) for x in row.secrets]
-        if not secrets and UNSURE.search(row.text):
-            continue
+    def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[bool, dict[str, tuple]] = {True: {}, False: {}}
+        limit = {True: 1 << 32, False: 1 << 32}
+
+        def trim(matched: bool) -> None:
+            rows = sorted(kept[matched].items(), key=lambda x: (x[1][0], x[0]))[:most[matched]]
+            kept[matched] = dict(rows)
+            if len(rows) == most[matched]:
+                limit[matched] = rows[-1][1][0]
+
+        for batch in batches:
+            for text in batch.column(0):
+                text = text.as_py() or ""
+                known, file = _secrets_by_stretch(text, max_chars), file_features(text)
+                for match in STRETCH.finditer(text):
+                    stretch, start = match[0], match.start()
+                    secrets = known.get(start, [])
+                    matched = bool(secrets)
+                    key = zlib.crc32(stretch.encode("utf-8", "surrogatepass"))
+                    if key > limit[matched] or len(stretch) > max_chars or not matched and UNSURE.search(stretch):
+                        continue
+                    row = (key, text[max(0, start - CONTEXT):start], file, secrets)
+                    kept[matched][stretch] = min(row, kept[matched].get(stretch, row))
+                    if len(kept[matched]) >= 2 * most[matched]:
+                        trim(matched)
+        for matched in kept:
+            trim(matched)
+            rows = [{"matched": matched, "text": text, "hash": key, "before": before, "file": file,
+                     "secrets": [{"start": a, "end": b} for a, b in secrets]}
+                    for text, (key, before, file, secrets) in kept[matched].items()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([
+                ("matched", pa.bool_()), ("text", pa.string()), ("hash", pa.int64()), ("before", pa.string()), ("file", pa.string()),
+                ("secrets", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+
+    parts = write_step(texts.mapInArrow(lowest, "matched boolean, text string, hash long, before string, file string, "
+                                                "secrets array<struct<start: int, end: int>>"), "sampled-stretches")
+    each = parts.groupBy("matched", "text").agg(F.min(F.struct("hash", "before", "file", "secrets")).alias("row"))
+    return each.select("text", "row.*").orderBy("hash", "text").limit(sum(most.values()))
+
+
+def fit_secrets(texts: DataFrame, max_secrets: int = 1500, max_others: int = 6000) -> SecretField:
+    """Train on distinct stretches of the only column, tagged by the pattern matches in them.
+
+    Each stretch with a secret is shown again with the secret redrawn from letters and digits or from
+    letters alone, in its place and bare, as the patterns know few alphabets and surroundings.
+    Unmatched stretches that look random may be secrets themselves and teach nothing.  The others are
+    also joined to compounds, as long words are rare and length alone makes no secret.  The two bounds
+    limit what the Spark driver receives.
+    """
+    random, tagged, words = Random(7), [], []
+    for row in sample_stretches(texts, {True: max_secrets, False: max_others}).collect():
+        secrets = [(x.start, min(x.end, len(row.text))) for x in row.secrets]
         tagged.append(_tagged(row.text, row.before, row.file, secrets))
         if secrets:
             start, end = secrets[0]
-            drawn = "".join(random.choices(letters, k=random.randint(16, 44)))
-            tagged.append(_tagged(row.text[:start] + drawn + row.text[end:], row.before, row.file, [(start, start + len(drawn))]))
-            tagged.append(_tagged(drawn, "", row.file, [(0, len(drawn))]))
+            for letters in (string.ascii_letters + string.digits, string.ascii_letters):
+                drawn = "".join(random.choices(letters, k=random.randint(16, 44)))
+                tagged.append(_tagged(row.text[:start] + drawn + row.text[end:], row.before, row.file, [(start, start + len(drawn))]))
+                tagged.append(_tagged(drawn, "", row.file, [(0, len(drawn))]))
+        else:
+            words += [(word, row) for word in TOKEN.findall(row.text) if word.isalpha()]
+    for word, row in words[::2]:
+        more = [random.choice(words)[0] for _ in range(random.randint(1, 3))]
+        tagged.append(_tagged(word + "".join(map(random.choice((str.lower, str.capitalize)), more)), row.before, row.file, []))
     return train_field(tagged)
 
 
-def tag_secrets(found: str | Column, field: SecretField) -> Column:
-    """All spans of a scanned text: the pattern matches, and secrets of the random field that overlap none."""
+def all_spans(text: str, tagger: Tagger) -> list[tuple[str, int, int, int]]:
+    """The pattern matches of a text, and secrets of the random field that overlap none."""
+    spans = pattern_spans(text)
+    covered = np.zeros(len(text) + 1 if spans else 0, dtype=bool)
+    for _, start, end, _ in spans:
+        covered[start:end] = True
+    more = [("field", start, end, start) for start, end in tagger.secrets(text)
+            if end - start >= MIN_SECRET and not covered[start:end].any()]
+    return sorted(spans + more, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
+def secrets_of(text: str | Column, field: SecretField) -> Column:
+    """Column of :func:`all_spans`; none for a null text."""
     shared = SparkSession.active().sparkContext.broadcast(field)
 
     @F.arrow_udf(SPANS)
-    def of(scanned: pa.Array) -> pa.Array:
-        rows = []
-        for row in scanned.to_pylist():
-            spans = row["spans"]
-            more = []
-            for s in row["stretches"]:
-                for start, end in shared.value.secrets(s["text"], s["before"], s["file"]):
-                    start, end = start + s["start"], end + s["start"]
-                    if end - start >= MIN_STRETCH and all(x["end"] <= start or end <= x["start"] for x in spans):
-                        more.append({"kind": "field", "start": start, "end": end, "value": start})
-            rows.append(sorted(spans + more, key=lambda x: (x["start"], KINDS.index(x["kind"]))))
-        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), *[(x, pa.int32()) for x in ("start", "end", "value")]])))
-    return of(found)
-
-
-def find_secrets(df: DataFrame, text: str = "text", into: str = "secrets", keep_text: bool = True) -> DataFrame:
+    def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tagger = Tagger(shared.value)
+        for texts in batches:
+            rows = [[dict(zip(("kind", "start", "end", "value"), s)) for s in all_spans(x.as_py() or "", tagger)] for x in texts]
+            yield pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), *[(x, pa.int32()) for x in ("start", "end", "value")]])))
+    return of(text)
+
+
+def find_secrets(df: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
     """Add ``into``, the secrets of every whole text: kind, start, end and start of the secret itself.
 
     Positions count code points and ends are exclusive.  Null and empty texts have none.  A column
-    named ``into`` is replaced and all others stay, but for ``text`` if ``keep_text`` is false.
+    named ``into`` is replaced and all others stay.  ``df`` should be a saved table, as it is read
+    twice: to learn, and to tag.
     """
-    rows = as_records(df, into).withColumn("found", scan(F.col(f"record.{text}")))
-    if not keep_text:
-        rows = rows.withColumn("record", F.col("record").dropFields(text))
-    scanned = write_step(rows, "scanned-texts")
-    return scanned.select("record.*", tag_secrets("found", fit_secrets(scanned)).alias(into))
+    field = fit_secrets(df.select(text))
+    return as_records(df, into).select("record.*", secrets_of(F.col(f"record.{text}"), field).alias(into))
 
 
 def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
@@ -291,7 +432,7 @@ def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts per pattern, all spans, and a checksum of the pattern matches."""
-    found = find_secrets(read_table(spark, data_dir, "documents", "doc_id", "text"), keep_text=False)
+    found = find_secrets(read_table(spark, data_dir, "documents", "doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
