@@ -350,7 +350,9 @@ def sample_stretches(texts: DataFrame, most: dict[bool, int], max_chars: int = 1
     parts = write_step(texts.mapInArrow(lowest, "matched boolean, text string, hash long, before string, file string, "
                                                 "secrets array<struct<start: int, end: int>>"), "sampled-stretches")
     each = parts.groupBy("matched", "text").agg(F.min(F.struct("hash", "before", "file", "secrets")).alias("row"))
-    return each.select("text", "row.*").orderBy("hash", "text").limit(sum(most.values()))
+    picked = [each.filter(F.col("matched") == matched).select("text", "row.*").orderBy("hash", "text").limit(n)
+              for matched, n in most.items()]
+    return picked[0].union(picked[1])
 
 
 def fit_secrets(texts: DataFrame, max_secrets: int = 1500, max_others: int = 6000) -> SecretField:
