@@ -14,9 +14,6 @@ from kiln.llm import language, packing, quality, secrets, simhash
 from kiln.tables import read_table
 from kiln.workspace import write_step
 
-#: A document stays if one language has at least this share of it.
-MIN_LANGUAGE_SHARE = 0.5
-
 
 def keep_good_hosts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, and all of hosts that often break quality rules."""
@@ -25,10 +22,14 @@ def keep_good_hosts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a main language; a missing ``lang`` is filled with it."""
+    """Drop documents in which no language is found; a missing ``lang`` is filled with the largest one.
+
+    Mixtures stay, whatever their shares.  Without any label no language is known, and all documents stay.
+    """
     model = language.fit_languages(docs)
-    main = F.get(language.languages_of("text", model), F.lit(0))
-    named = docs.withColumn("main", main).filter(F.col("main.share") >= MIN_LANGUAGE_SHARE)
+    if not model.languages:
+        return docs
+    named = docs.withColumn("main", F.get(language.languages_of("text", model), F.lit(0))).filter("main is not null")
     return named.withColumn("lang", F.coalesce("lang", "main.lang")).select(docs.columns)
 
 
