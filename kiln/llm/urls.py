@@ -5,17 +5,18 @@ from up to five before it.  A context's counts are blended with those of the nex
 more weight the more often the context was seen.  The mean difference of the log-probabilities over
 a URL's characters is compared with a limit that best separates rule-decided URLs kept out of the
 counts.
+
+Contexts are counted exactly, in Spark tables that grow with the URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.records import as_records
@@ -23,8 +24,6 @@ from kiln.tables import read_table
 from kiln.workspace import write_step
 
 ORDER = 5
-#: Contexts of each order are counted in this many hash buckets, which bounds the models.
-BUCKETS = 1 << 18
 ALLOW, BLOCK = "allow", "block"
 #: One rule-decided URL in this many sets the limit instead of being counted.
 CALIBRATE = 5
@@ -64,89 +63,72 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _contexts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Start and length of each text among all characters, and per order the buckets of context and context with character."""
-    lengths = np.array([len(t) for t in texts])
-    chars = np.frombuffer(("\0" * ORDER + ("\0" * ORDER).join(texts)).encode("utf-32-le", "surrogatepass"), np.uint32)
-    starts = np.cumsum(lengths + ORDER) - lengths
-    at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    orders, seen = [], np.zeros(len(at), dtype=np.uint32)
-    mix = lambda x: (x * np.uint32(0x9E3779B1)) >> np.uint32(32 - 18)
+def character_windows(url: str | Column) -> Column:
+    """Every character of a URL with the ``ORDER`` before it; NUL stands for what lies before the start."""
+    @F.arrow_udf("array<string>")
+    def of(urls: pa.Array) -> pa.Array:
+        padded = ("\0" * ORDER + (url.as_py() or "") for url in urls)
+        return pa.array([[x[k:k + ORDER + 1] for k in range(len(x) - ORDER)] for x in padded], pa.list_(pa.string()))
+    return of(url)
+
+
+def window_evidence(counts: DataFrame) -> DataFrame:
+    """Log-probability of each window's last character if accepted less that if rejected, as ``evidence``.
+
+    ``counts`` has every ``gram`` once, with how often ``rejected`` and ``accepted`` URLs hold it.
+    """
+    kinds = ("rejected", "accepted")
+    shorter = None
     for order in range(ORDER + 1):
-        if order:
-            seen = (seen ^ chars[at - order]) * np.uint32(0x01000193) + np.uint32(order)
-        orders.append((mix(seen), mix((seen ^ (chars[at] + np.uint32(7919))) * np.uint32(0x85EBCA77))))
-    return starts, lengths, orders
+        context = Window.partitionBy(F.substring("gram", 1, order))
+        level = (counts.groupBy(F.substring("gram", ORDER + 1 - order, order + 1).alias("gram"))
+                 .agg(*[F.sum(kind).alias(kind) for kind in kinds])
+                 .select("gram", *kinds, *[F.sum(kind).over(context).alias(f"{kind}_seen") for kind in kinds]))
+        if shorter is None:
+            level = level.select("*", *[F.lit(1 / 256).alias(f"{kind}_p") for kind in kinds])
+        else:
+            level = level.withColumn("end", F.substring("gram", 2, order)).join(shorter, "end")
+        blended = [((F.col(kind) + 2.0 * F.col(f"{kind}_p")) / (F.col(f"{kind}_seen") + 2.0)).alias(f"{kind}_p") for kind in kinds]
+        shorter = level.select(F.col("gram").alias("end"), *blended)
+    return shorter.select(F.col("end").alias("gram"), (F.log("accepted_p") - F.log("rejected_p")).alias("evidence"))
+
+
+def url_evidence(urls: DataFrame) -> DataFrame:
+    """``url``, ``accepted`` and the mean ``evidence`` of its characters, for distinct URLs; 0 for an empty one.
+
+    The models count the URLs whose ``accepted`` is not null, but for those that set the limit.
+    """
+    numbered = write_step(urls.withColumn("id", F.monotonically_increasing_id()), "numbered-urls")
+    counted = F.when(~_sets_limit(), F.col("accepted"))
+    windows = numbered.select("id", counted.alias("accepted"), F.explode(character_windows("url")).alias("gram"))
+    counts = write_step(windows.groupBy("gram").agg(F.count_if(~F.col("accepted")).alias("rejected"),
+                                                    F.count_if("accepted").alias("accepted")), "url-windows")
+    each = write_step(window_evidence(counts), "window-evidence")
+    # Sums of whole numbers do not depend on their order.
+    mean = F.sum(F.round(F.col("evidence") * 1e9).cast("long")) / F.count(F.lit(1)) / 1e9
+    found = windows.select("id", "gram").join(each, "gram").groupBy("id").agg(mean.alias("evidence"))
+    return numbered.join(found, "id", "left").select("url", "accepted", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """Context counts of rejected (0) and accepted (1) URLs, and the limit between them."""
-
-    contexts: np.ndarray
-    characters: np.ndarray
-    limit: float = 0.0
-
-    def evidence(self, urls: Sequence[str]) -> np.ndarray:
-        """Mean log-probability per character if accepted less that if rejected; 0 for an empty URL."""
-        _, lengths, orders = _contexts(urls)
-        p = np.full((2, lengths.sum()), 1 / 256)
-        for order, (context, character) in enumerate(orders):
-            seen, here = self.contexts[:, order, context], self.characters[:, order, character]
-            p = (np.minimum(here, seen) + 2.0 * p) / (seen + 2.0)
-        total = np.concatenate([[0.0], np.cumsum(np.log(p[1]) - np.log(p[0]))])
-        ends = np.cumsum(lengths)
-        return (total[ends] - total[ends - lengths]) / np.maximum(lengths, 1)
-
-
-def _count(urls: DataFrame) -> UrlModel:
-    """Counts over ``url`` and ``accepted``; tasks add up per bucket, so a result has a row per bucket at most."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, 2, ORDER + 1, BUCKETS), dtype=np.int64)
-        for frame in frames:
-            for accepted, part in frame.groupby("accepted"):
-                for order, buckets in enumerate(_contexts(part["url"].tolist())[2]):
-                    for kind in (0, 1):
-                        sums[int(accepted), kind, order] += np.bincount(buckets[kind], minlength=BUCKETS)
-        flat = sums.reshape(-1)
-        used = np.flatnonzero(flat)
-        yield pd.DataFrame({"cell": used, "n": flat[used]})
-
-    counts = urls.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    sums = np.zeros(4 * (ORDER + 1) * BUCKETS, dtype=np.float32)
-    sums[counts["cell"].to_numpy(int)] = counts["n"]
-    sums = sums.reshape(2, 2, ORDER + 1, BUCKETS)
-    return UrlModel(sums[:, 0], sums[:, 1])
-
-
-def url_evidence(url: str | Column, model: UrlModel) -> Column:
-    """Column of :meth:`UrlModel.evidence`."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def of(urls: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.evidence(urls.fillna("").tolist()))
-    return of(url)
+def _sets_limit() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(CALIBRATE)) == 0
 
 
-def fit_urls(decided: DataFrame) -> UrlModel:
-    """Model of ``url`` by ``accepted``, with the limit at the least mean error of both kinds.
+def best_limit(judged: DataFrame) -> float:
+    """Limit at the least mean error of both kinds, over the rule-decided URLs that were not counted.
 
     Without URLs of both kinds nothing can be told apart, so the limit accepts everything.
     """
-    part = F.pmod(F.xxhash64("url"), CALIBRATE)
-    model = _count(decided.filter(part > 0))
-    bins = (decided.filter(part == 0).select("accepted", F.round(url_evidence("url", model), 2).alias("evidence"))
-            .groupBy("evidence").agg(F.sum(F.col("accepted").cast("long")).alias("good"), F.count(F.lit(1)).alias("all"))
-            .toPandas().sort_values("evidence"))
+    bins = (judged.filter(_sets_limit() & F.col("accepted").isNotNull()).groupBy(F.round("evidence", 2).alias("evidence"))
+            .agg(F.count_if("accepted").alias("good"), F.count(F.lit(1)).alias("all")).toPandas().sort_values("evidence"))
     good, bad = bins["good"].to_numpy(float), (bins["all"] - bins["good"]).to_numpy(float)
     if not good.sum() or not bad.sum():
-        return UrlModel(model.contexts, model.characters, -np.inf)
+        return -np.inf
     lost = np.concatenate([[0.0], np.cumsum(good)]) / good.sum()
     passed = 1 - np.concatenate([[0.0], np.cumsum(bad)]) / bad.sum()
     best = int(np.argmin(lost + passed))
     edges = np.concatenate([[bins["evidence"].min() - 0.01], bins["evidence"], [bins["evidence"].max() + 0.01]])
-    return UrlModel(model.contexts, model.characters, float((edges[best] + edges[best + 1]) / 2))
+    return float((edges[best] + edges[best + 1]) / 2)
 
 
 def filter_urls(df: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -161,11 +143,11 @@ def filter_urls(df: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataF
     split = as_records(df, "host", "path", "rule", "evidence", "verdict").select(
         "record", address.alias("url"), host.alias("host"), path.alias("path"))
     ruled = split.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    decided = write_step(ruled.filter("rule is not null").select(
-        "url", (F.col("rule.verdict") == ALLOW).alias("accepted")).distinct(), "ruled-urls")
-    model = fit_urls(decided)
-    judged = ruled.withColumn("evidence", url_evidence("url", model))
-    verdict = F.coalesce("rule.verdict", F.when(F.col("evidence") >= model.limit, ALLOW).otherwise(BLOCK))
+    distinct = ruled.filter("url is not null").select("url", (F.col("rule.verdict") == ALLOW).alias("accepted")).distinct()
+    known = write_step(url_evidence(distinct), "url-evidence")
+    limit = best_limit(known)
+    judged = ruled.join(known.select("url", "evidence"), "url", "left").withColumn("evidence", F.coalesce("evidence", F.lit(0.0)))
+    verdict = F.coalesce("rule.verdict", F.when(F.col("evidence") >= limit, ALLOW).otherwise(BLOCK))
     return judged.select("record.*", "host", "path", F.col("rule.site").alias("rule"), "evidence", verdict.alias("verdict"))
 
 

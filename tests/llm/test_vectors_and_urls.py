@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from kiln.llm import embeddings, urls
 
@@ -39,3 +44,28 @@ def test_url_rules_and_model(spark):
     assert by_url["http://other.test/casino-win/9"].verdict == urls.BLOCK
     assert (by_url[None].host, by_url[None].path, by_url["no address"].host) == ("", "", "")
     assert urls.filter_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+
+
+def test_url_evidence_is_exact_with_many_contexts(spark):
+    letters = random.Random(8)
+    rows = [(f"http://{site}.test/" + "".join(letters.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=60)),)
+            for site in ("good", "bad") for _ in range(5000)]
+    rules = [urls.Rule(urls.ALLOW, "good.test/"), urls.Rule(urls.BLOCK, "bad.test/")]
+    out = urls.filter_urls(spark.createDataFrame(rows, "url string"), rules).withColumn(
+        "counted", F.pmod(F.xxhash64("url"), F.lit(urls.CALIBRATE)) > 0).collect()
+    here, seen = Counter(), Counter()
+    for r in out:
+        padded = "\0" * 5 + r.url
+        for k in range(5, len(padded) if r.counted else 0):
+            for order in range(6):
+                here[r.verdict, padded[k - order:k + 1]] += 1
+                seen[r.verdict, padded[k - order:k]] += 1
+    for r in out[::500]:
+        padded, total = "\0" * 5 + r.url, 0.0
+        for k in range(5, len(padded)):
+            for verdict, sign in ((urls.ALLOW, 1), (urls.BLOCK, -1)):
+                p = 1 / 256
+                for order in range(6):
+                    p = (here[verdict, padded[k - order:k + 1]] + 2 * p) / (seen[verdict, padded[k - order:k]] + 2)
+                total += sign * np.log(p)
+        assert r.evidence == pytest.approx(total / len(r.url), abs=1e-7)
