@@ -18,6 +18,8 @@ from kiln.workspace import write_step
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+#: Letters of scripts that put no space between words: Thai, Lao, Myanmar, Khmer, Tibetan, kana and Han.
+UNSPACED = r"[\x{0E00}-\x{0FFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 #: Words in a window whose repetition within a document counts.
 WINDOW = 8
 #: Each rule is true for a document that breaks it.
@@ -26,7 +28,7 @@ RULES = {
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "symbols": "100 * n_symbols > 10 * n_words",
-    "word_length": "word_chars < 3 * n_words or word_chars > 12 * n_words",
+    "word_length": "word_chars < 3 * n_words or word_chars > 12 * n_words and 2 * n_unspaced <= word_chars",
 }
 #: Rules that reject a document whatever its host.
 BASE_RULES = ("few_words", "repeated_words")
@@ -44,16 +46,18 @@ def measure(df: DataFrame, text: str = "text", into: str = "quality") -> DataFra
 
     Measures: n_words, word_chars (code points in words), n_symbols, n_lines (lines with a word),
     n_dup_lines (those equal to an earlier one) and n_repeat_words (words within 8-word windows
-    that the text holds more than once).  A null text counts as empty.  A column named ``into`` is
+    that the text holds more than once) and n_unspaced (letters of scripts without spaces, whose
+    words have no upper bound on length).  A null text counts as empty.  A column named ``into`` is
     replaced; all others stay.
     """
     body = F.coalesce(F.col(f"record.{text}"), F.lit(""))
     split = as_records(df, into).select(
         "record", F.regexp_extract_all(body, F.lit(WORD), F.lit(0)).alias("words"),
         F.filter(F.split(body, "\n"), lambda x: x.rlike(WORD)).alias("lines"),
-        F.regexp_count(body, F.lit(SYMBOL)).alias("n_symbols"))
+        F.regexp_count(body, F.lit(SYMBOL)).alias("n_symbols"),
+        F.regexp_count(body, F.lit(UNSPACED)).alias("n_unspaced"))
     hashed = split.select(
-        "record", "n_symbols", F.size("words").alias("n_words"),
+        "record", "n_symbols", "n_unspaced", F.size("words").alias("n_words"),
         F.char_length(F.array_join("words", "")).alias("word_chars"), F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         F.transform("words", lambda x: F.xxhash64(x)).alias("words"))
@@ -68,7 +72,7 @@ def measure(df: DataFrame, text: str = "text", into: str = "quality") -> DataFra
     covered = F.aggregate(F.transform("at", lambda x, i: F.least(F.lit(WINDOW), F.coalesce(
         F.get("at", i + 1) - x, F.lit(WINDOW)))), F.lit(0), lambda total, x: total + x)
     measured = placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0))).drop("at")
-    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_unspaced"]
     return measured.select("record.*", F.struct(
         *[F.col(x).cast("long").alias(x) for x in names],
         *[F.expr(rule).alias(name) for name, rule in RULES.items()]).alias(into))
