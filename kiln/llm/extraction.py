@@ -21,11 +21,13 @@ from kiln.llm.records import as_records
 from kiln.tables import read_table
 
 #: Tags whose content is never text.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
+SILENT = "annotation-xml|annotation|script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title"
 TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({SILENT})\b(?:"[^"]*"|'[^']*'|[^'">])*>.*?(?:</\1\s*>|\Z)"""
                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z""", re.S | re.I)
 #: Tags that run inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
+                   "math mi mn mo ms mtext mrow mfrac msqrt mroot mstyle merror mpadded mphantom menclose msub msup msubsup munder mover "
+                   "munderover mmultiscripts mprescripts mtable mtr mtd mspace semantics "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,12 +35,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SECTIONS = frozenset("article main section aside nav header footer form div td body blockquote dialog menu".split())
 ARTICLE = frozenset(["article", "main"])
 BOILERPLATE = frozenset("nav footer aside form dialog menu button head".split())
-#: Words in a class, id or role that name what is not the article.
+#: Never boilerplate by their own class, id or role.
+NEVER_NAMED = frozenset("body html article main h1 h2 h3 h4 h5 h6".split())
+#: Whole names in a class, id or role of what is not the article.
 BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(ads?|adverts?|advert\w+|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|comments?|respond|replies|"
-    r"disqus|nav\w*|menus?|breadcrumbs?|sidebar|side-?bar|footer|masthead|site-?header|page-?header|related|share|sharing|"
+    r"(?:^|\s)(ads?|adverts?|advert\w+|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|comments?|respond|replies|"
+    r"(?:cookie|consent)[_-](?:notice|banner|bar)|disqus|nav\w*|menus?|breadcrumbs?|sidebar|side-?bar|footer|masthead|site-?header|page-?header|related|share|sharing|"
     r"social|newsletter|subscribe|subscription|signup|login|popup|modal|widget|toolbar|pagination|pager|complementary|"
-    r"contentinfo|search|copyright|disclaimer|tags)(?:$|[\s_-])", re.I)
+    r"contentinfo|search|copyright|disclaimer|tags)(?:$|\s)", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Frequent function words of English, German, French and Spanish.
@@ -64,6 +68,10 @@ class Section:
     number: int
     boilerplate: bool
     article: int
+    #: Whether its own name calls it boilerplate; not if an article stands in it.
+    named: bool = False
+    #: The named sections it stands in, itself included.
+    within: tuple[Section, ...] = ()
 
 
 @dataclass
@@ -71,6 +79,7 @@ class Block:
     section: int
     boilerplate: bool
     article: int
+    within: tuple[Section, ...] = ()
     text: list[str] = field(default_factory=list)
     linked: int = 0
     good: bool | None = None
@@ -109,16 +118,23 @@ def _blocks(html: str) -> list[Block]:
             links = 0
         elif tag in SECTIONS or tag in BOILERPLATE or "=" in attributes and tag not in VOID:
             above = stack[-1]
-            named = any(BOILERPLATE_NAME.search(x.strip("\"'")) for x in NAMES.findall(attributes))
+            named = tag not in NEVER_NAMED and any(BOILERPLATE_NAME.search(x.strip("\"'")) for x in NAMES.findall(attributes))
             page_header = tag == "header" and not above.article
             sections += 1
             article = sections if tag in ARTICLE and not above.article else above.article
-            boilerplate = (above.boilerplate or tag in BOILERPLATE or page_header
-                           or named and tag not in ("body", "html") or bool(HIDDEN.search(attributes)))
-            stack.append(Section(tag, sections if tag in SECTIONS or boilerplate else above.number, boilerplate, article))
+            boilerplate = above.boilerplate or tag in BOILERPLATE or page_header or bool(HIDDEN.search(attributes))
+            if tag in ARTICLE:
+                for section in above.within:
+                    section.named = False
+            own = tag in SECTIONS or boilerplate or named or bool(above.within)
+            stack.append(Section(tag, sections if own else above.number, boilerplate, article, named, above.within))
+            if named:
+                stack[-1].within += (stack[-1],)
         inside = stack[-1]
-        blocks.append(Block(inside.number, inside.boilerplate, inside.article))
+        blocks.append(Block(inside.number, inside.boilerplate, inside.article, inside.within))
     add(html[at:])
+    for block in blocks:
+        block.boilerplate = block.boilerplate or any(section.named for section in block.within)
     return blocks
 
 
