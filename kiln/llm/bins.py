@@ -13,85 +13,60 @@ had been placed.  Spark numbers the pieces of each length, and each piece looks
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
-from tokenizers import Tokenizer
 
 from kiln.llm.packing import _byte_letters
-from kiln.llm.words import Remembered
 from kiln.tables import read_table
 from kiln.workspace import write_step
 
-#: Characters with Unicode's White_Space property.
-WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A space between two white-space characters: there, a text can't be cut without changing its tokens.
-INNER_SPACE = re.compile(f"[{WHITE}] [{WHITE}]|[{WHITE}] $")
-#: Spaces at which any text can be cut.
-CUT = re.compile(f"(?<![{WHITE}])(?= )|(?= [^{WHITE}])")
-MARKS = ".,;:!?"
+#: How byte-level tokenizers part a text into words, each with the space before it.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class SpacedWords:
-    """Token ids of texts, as little-endian 32-bit bytes, for byte-level tokenizers that keep white space.
+def byte_level_encoding(spec: str) -> tiktoken.Encoding:
+    """A fast encoder with the ids of a byte-level BPE tokenizer, given as the text of its JSON file.
 
-    Such a tokenizer joins a word with the space before it, so a text can be cut before single spaces, and
-    the ids of its words, each with its space, are remembered.
+    Its tokens must be numbered in the order of their merges, as then the number is all that encoding needs.
     """
+    parsed = json.loads(spec)
+    vocabulary, joined = parsed["model"]["vocab"], parsed["model"]["merges"]
+    made = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in joined]
+    if parsed["normalizer"] or parsed["pre_tokenizer"]["type"] != "ByteLevel" or made != sorted(made):
+        raise ValueError("not a byte-level tokenizer with tokens in the order of their merges")
+    special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    byte_of = {chr(letter): byte for byte, letter in ({b: b for b in range(256)} | _byte_letters()).items()}
+    ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
-    def __init__(self, spec: str):
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.merge = self.tokenizer.model.tokenize
-        self.letters = _byte_letters()
-        self.after_space = Remembered(lambda word: self.word(" " + word))
-
-    def word(self, word: str) -> bytes:
-        """Ids of a word with the space before it."""
-        letters = word.rstrip(MARKS)
-        if not letters[1:].isalpha():
-            return self.whole(word)
-        ids = [token.id for token in self.merge(letters.encode().decode("latin-1").translate(self.letters))]
-        if len(letters) < len(word):
-            ids += [token.id for token in self.merge(word[len(letters):])]
-        return array("I", ids).tobytes()
-
-    def whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def text(self, text: str) -> bytes:
-        if any(token in text for token in self.special):
-            return self.whole(text)
-        if INNER_SPACE.search(text):
-            first, *rest = CUT.split(text)
-            return self.whole(first) + b"".join([self.after_space[x[1:]] for x in rest])
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.after_space.__getitem__, rest))
-
-
-_ENCODERS: dict[str, SpacedWords] = {}
-
-
-def spaced_token_ids(text: str | Column, tokenizer_file: str, end_id: int) -> Column:
-    """Token ids of a text (null: none) and then ``end_id``, as little-endian unsigned 32-bit binary."""
+
+_ENCODINGS: dict[str, tiktoken.Encoding] = {}
+
+
+def byte_level_ids(text: str | Column, tokenizer_file: str, end_id: int) -> Column:
+    """Token ids of a text (null: none) and then ``end_id``, as little-endian unsigned 32-bit binary.
+
+    The driver reads the tokenizer's file, so executors need no copy of it.
+    """
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = SparkSession.active().sparkContext.broadcast(file.read())
     end = end_id.to_bytes(4, "little")
 
     @F.arrow_udf("binary")
     def of(texts: pa.Array) -> pa.Array:
-        if tokenizer_file not in _ENCODERS:
-            _ENCODERS[tokenizer_file] = SpacedWords(spec.value)
-        encode = _ENCODERS[tokenizer_file].text
-        return pa.array((encode(x.as_py() or "") + end for x in texts), pa.binary())
+        if tokenizer_file not in _ENCODINGS:
+            _ENCODINGS[tokenizer_file] = byte_level_encoding(spec.value)
+        encode = _ENCODINGS[tokenizer_file].encode_to_numpy
+        return pa.array((encode(x.as_py() or "", allowed_special="all").tobytes() + end for x in texts), pa.binary())
     return of(text)
 
 
@@ -210,7 +185,7 @@ def pack_best_fit(df: DataFrame, tokenizer_file: str, capacity: Capacity, text:
     """
     kept = [c for c in df.columns if c not in (text, "piece", "start", "length", "tokens", "sequence_id", "offset")]
     record = F.struct(F.lit(0).alias("none"), *[df[c].alias(f"c{i}") for i, c in enumerate(kept)])
-    encoded = df.select(record.alias("record"), spaced_token_ids(text, tokenizer_file, end_id).alias("ids"))
+    encoded = df.select(record.alias("record"), byte_level_ids(text, tokenizer_file, end_id).alias("ids"))
     pieces = encoded.select("record", "ids", F.explode(
         cut_pieces((F.octet_length("ids") / 4).cast("int"), capacity.tokens)).alias("cut"))
     saved = write_step(pieces.select(

@@ -32,7 +32,7 @@ from kiln.workspace import write_step
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 BLANK, BREAK = 32, 10
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 #: Hashed phrases that a task gathers before it counts and hands them on.
 GATHERED = 3 << 20
 #: The filter has 2**27 bits, 16 MB.
