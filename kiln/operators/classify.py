@@ -11,6 +11,11 @@ model scores raw text the same way in batch and in streaming jobs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
@@ -18,6 +23,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.operators.skew import salted_join
+from kiln.workspace import write_step
+
 NUM_FEATURES = 10000
 TOKENIZE_SQL = "SELECT *, split(text, ' ', -1) AS tokens FROM __THIS__"
 
@@ -56,6 +64,44 @@ def fit_classifier(training: DataFrame, num_features: int = NUM_FEATURES, reg: f
     return classifier_pipeline(num_features, reg, max_iter).fit(training.select("text", "label"))
 
 
+def with_folds(rows: DataFrame, folds: int, key: str = "msg_id", text: str = "text") -> DataFrame:
+    """Add ``fold``, from the smallest key among the rows with the same text, so that copies share a fold."""
+    first = rows.groupBy(text).agg(F.pmod(F.min(key), F.lit(folds)).cast("int").alias("fold"))
+    return salted_join(rows, first, [text], [key])
+
+
+def cross_validate(labelled: DataFrame, penalties: Sequence[float], folds: int = 5,
+                   num_features: int = NUM_FEATURES, at_once: int = 5) -> DataFrame:
+    """Score every penalty on rows that its models did not see: ``penalty, n, log_loss, accuracy``.
+
+    The features are worked out once.  Each model is trained on all folds but one and scores that one.
+    """
+    tokenize, hashing, regression = classifier_pipeline(num_features).getStages()
+    rows = hashing.transform(tokenize.transform(with_folds(labelled, folds)))
+    features = write_step(rows.select("label", "fold", "features"), "fold-features")
+
+    def held_out_scores(task: tuple[float, int]) -> DataFrame | None:
+        penalty, fold = task
+        training = features.filter(F.col("fold") != fold)
+        if training.isEmpty():
+            return None
+        model = regression.copy({regression.regParam: float(penalty)}).fit(training)
+        return model.transform(features.filter(F.col("fold") == fold)).select(
+            F.lit(float(penalty)).alias("penalty"), "label", vector_to_array("rawPrediction")[1].alias("margin"))
+
+    # Fits are jobs of many short steps, so several run side by side.
+    with ThreadPoolExecutor(at_once) as pool:
+        tasks = [(penalty, fold) for penalty in penalties for fold in range(folds)]
+        scored = [s for s in pool.map(inheritable_thread_target(labelled.sparkSession)(held_out_scores), tasks) if s is not None]
+    if not scored:
+        return labelled.sparkSession.createDataFrame([], "penalty double, n long, log_loss double, accuracy double")
+    margin, label = F.col("margin"), F.col("label")
+    loss = F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - label * margin
+    right = ((margin > 0) == (label == 1.0)).cast("double")
+    return reduce(DataFrame.unionByName, scored).groupBy("penalty").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(loss).alias("log_loss"), F.avg(right).alias("accuracy"))
+
+
 def coefficients(model: PipelineModel) -> DataFrame:
     """The model's non-zero coefficients as ``bucket, coefficient`` rows (at most one per bucket)."""
     spark = SparkSession.getActiveSession()

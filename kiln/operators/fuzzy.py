@@ -35,16 +35,19 @@ MODEL_CLASS = "kiln.FuzzyCMeansModel"
 MODEL_VERSION = 1
 
 
-def _centre_lit(centre: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in centre])
+def _constant(values: Sequence) -> str:
+    """SQL for nested lists of numbers: one constant, so plans stay small however many centres there are."""
+    return f"array({', '.join(map(_constant, values))})" if isinstance(values, Sequence) else f"double('{float(values)!r}')"
+
+
+def _distances_to(features: Column, centres: Column) -> Column:
+    return F.transform(centres, lambda centre: F.aggregate(
+        F.zip_with(features, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x))
 
 
 def squared_distances(features: Column, centres: Sequence[Sequence[float]]) -> Column:
     """Array of squared Euclidean distances from ``features`` to each centre."""
-    return F.array(*[
-        F.aggregate(F.zip_with(features, _centre_lit(c), lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                    lambda acc, x: acc + x)
-        for c in centres])
+    return _distances_to(features, F.expr(_constant(centres)))
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -134,23 +137,22 @@ class FitResult:
     run: int = 0
 
 
-def _centre_entry(run: int):
-    def entry(j: Column) -> Column:
-        return F.struct(F.lit(run).alias("run"), j.alias("cluster"), F.get(F.col(f"_u{run}"), j).alias("u"),
-                        F.get(F.col(f"_d{run}"), j).alias("d"))
-    return entry
+def _entries(features: Column, runs: Column, m: float) -> Column:
+    """``run, cluster, u, d`` for every centre of every run: its place, the point's membership and distance."""
+    def of_run(centres: Column, run: Column) -> Column:
+        return _with(_distances_to(features, centres), lambda d: F.transform(memberships(d, m), lambda u, j: F.struct(
+            run.alias("run"), j.alias("cluster"), u.alias("u"), F.get(d, j).alias("d"))))
+    return F.flatten(F.transform(runs, of_run))
 
 
 def fit(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m: float = 2.0, max_rounds: int = 20,
         eps: float = 1e-4, features: str = "features") -> list[FitResult]:
-    """Train one run per start (a list of k centres) in shared passes over the points."""
+    """Train one run per start (a list of centres, any number of them) in shared passes over the points."""
     if m < 1.0:
         raise ValueError("m must be at least 1")
     if not starts:
         raise ValueError("at least one start is needed")
-    k = len(starts[0])
-    if any(len(s) != k for s in starts):
-        raise ValueError("every start needs the same number of centres")
+    sizes = [len(s) for s in starts]
     dim = len(starts[0][0])
     pts = materialize(points.filter(F.col(features).isNotNull()).select(features))
     f = F.col(features)
@@ -160,25 +162,21 @@ def fit(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m: float
     costs = [math.nan] * len(starts)
     threshold = eps * eps
     while active:
-        distances = pts.select(f, *[squared_distances(f, centres[r]).alias(f"_d{r}") for r in active])
-        member = distances.select(f, *[F.col(f"_d{r}") for r in active],
-                                  *[memberships(F.col(f"_d{r}"), m).alias(f"_u{r}") for r in active])
-        entries = F.flatten(F.array(*[
-            F.transform(F.sequence(F.lit(0), F.lit(k - 1)), _centre_entry(r)) for r in active]))
-        rows_per_centre = member.select(f, F.explode(entries).alias("e")).select(f, "e.*")
+        runs = F.expr(_constant([centres[r] for r in active]))
+        rows_per_centre = pts.select(f, F.inline(_entries(f, runs, m)))
         u = F.col("u")
         w = u if m == 1.0 else F.when(u > threshold, u).otherwise(0.0)
         sums = (rows_per_centre.groupBy("run", "cluster")
                 .agg(F.sum(w).alias("w"), F.sum(u * F.col("d")).alias("cost"),
                      *[F.sum(w * f[i]).alias(f"s{i}") for i in range(dim)])
                 .collect())
-        by_centre = {(row["run"], row["cluster"]): row for row in sums}
+        by_centre = {(active[row["run"]], row["cluster"]): row for row in sums}
         still = []
         for r in active:
             rounds[r] += 1
-            costs[r] = sum((by_centre[(r, j)]["cost"] or 0.0) for j in range(k) if (r, j) in by_centre)
+            costs[r] = sum((by_centre[(r, j)]["cost"] or 0.0) for j in range(sizes[r]) if (r, j) in by_centre)
             moved = False
-            for j in range(k):
+            for j in range(sizes[r]):
                 row = by_centre.get((r, j))
                 weight = (row["w"] or 0.0) if row is not None else 0.0
                 if weight > 0.0:
@@ -192,6 +190,38 @@ def fit(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m: float
     return [FitResult(FuzzyCMeansModel(centres[r], m), rounds[r], costs[r], r) for r in range(len(starts))]
 
 
+@dataclass
+class Separation:
+    """How well a model parts the points: a low score means tight clusters far from each other."""
+
+    spread: float
+    separation: float
+
+    @property
+    def score(self) -> float | None:
+        return self.spread / self.separation if self.separation > 0.0 else None
+
+
+def separations(points: DataFrame, models: Sequence[FuzzyCMeansModel], eps: float = 1e-4,
+                features: str = "features") -> list[Separation]:
+    """Score models by Xie and Beni's index, all in one pass over the points.
+
+    ``spread`` is the mean over points of ``sum u_j^2 * D_j``; ``separation`` is the least squared distance of
+    two centres, 0 if they are no farther apart than ``eps``.
+    """
+    def spread(model: FuzzyCMeansModel) -> Column:
+        return _with(squared_distances(F.col(features), model.centres), lambda d: F.aggregate(
+            F.zip_with(memberships(d, model.m), d, lambda u, x: u * u * x), F.lit(0.0), lambda total, x: total + x))
+    spreads = (points.filter(F.col(features).isNotNull())
+               .agg(*[F.avg(spread(model)).alias(f"s{i}") for i, model in enumerate(models)]).first())
+
+    def least_apart(centres: list[list[float]]) -> float:
+        at = np.array(centres)
+        apart = min(float(((a - b) ** 2).sum()) for i, a in enumerate(at) for b in at[:i])
+        return apart if apart > eps * eps else 0.0
+    return [Separation(spreads[i], least_apart(model.centres)) for i, model in enumerate(models)]
+
+
 def best_run(results: Sequence[FitResult]) -> FitResult:
     """The run with the lowest cost, ties to the lower run number."""
     return min(results, key=lambda res: (res.cost, res.run))
@@ -250,6 +280,9 @@ def init_parallel(points: DataFrame, k: int, steps: int = 5, seed: int = 1, key:
         chance = F.lit(float(oversample)) * F.col("cost") / F.lit(total)
         picked = scored.filter(_unit_hash(F.col(key), F.lit(seed), F.lit(step)) < chance).select(features).collect()
         candidates.extend(list(r[0]) for r in picked)
+    if len(candidates) < k:
+        more = pts.filter(~F.array_contains(F.lit(candidates), F.col(features))).select(features).distinct()
+        candidates.extend(list(r[0]) for r in more.orderBy(F.xxhash64(features, F.lit(seed))).limit(k - len(candidates)).collect())
     d = squared_distances(F.col(features), candidates)
     nearest = (F.array_position(d, F.array_min(d)) - 1).alias("c")
     counts = {r["c"]: r["n"] for r in pts.select(nearest).groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DateType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
@@ -59,6 +59,29 @@ def winners(rows: DataFrame, full_date: dt.date | None) -> DataFrame:
         "id", *[F.col(f"_w.{c}").alias(c) for c in STATE_SCHEMA.fieldNames()[1:]])
 
 
+def version_history(events: DataFrame) -> DataFrame:
+    """Every value that an id had, with the dates from which and until which it held.
+
+    Returns ``id, age, name, phone, email, valid_from, valid_to``: one row per longest run of extract dates
+    with the same value; ``valid_to`` is the first extract date after the run, null if it lasts.  Work
+    follows the changes: an id has no row for a date on which nothing happened to it.
+    """
+    last = F.max(F.struct("set_at", "deleted", F.struct(*PAYLOAD).alias("value"))).alias("last")
+    changes = events_as_state_rows(events).groupBy("id", "set_on").agg(last)
+    # One row per extract date, so this window stays small: a FULL date ends whatever came before it.
+    later = Window.orderBy("set_on").rowsBetween(1, Window.unboundedFollowing)
+    resets = (events.groupBy(F.col("extract_date").cast("date").alias("set_on")).agg(F.max(F.col("mode") == "FULL").alias("full"))
+              .select("set_on", F.min(F.when(F.col("full"), F.col("set_on"))).over(later).alias("reset")))
+    by_date = Window.partitionBy("id").orderBy("set_on")
+    spans = (changes.join(resets, "set_on")
+             .withColumn("until", F.least("reset", F.lead("set_on").over(by_date)))
+             .filter(~F.col("last.deleted")).select("id", "set_on", "until", "last.value"))
+    goes_on = (F.lag("until").over(by_date) == F.col("set_on")) & F.lag("value").over(by_date).eqNullSafe(F.col("value"))
+    runs = spans.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("starts").over(by_date))
+    return (runs.groupBy("id", "run", "value").agg(F.min("set_on").alias("valid_from"), F.max_by("until", "set_on").alias("valid_to"))
+            .select("id", "value.*", "valid_from", "valid_to"))
+
+
 class ExtractMerger:
     """A current table kept in ``root`` (run folders plus a commit log)."""
 

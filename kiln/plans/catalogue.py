@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from kiln import workspace
 from kiln.functions.text import null_to_empty
-from kiln.sources.index import SearchIndex, read_index, write_index
+from kiln.plans import prices
+from kiln.sources.index import SearchIndex, read_index, replace_index, write_index
 from kiln.tables import read_table
 
 JSON_COLUMNS = ["game_id", "game_name", "version", "language", "download_times", "type", "delete_flag", "remark",
@@ -66,6 +67,39 @@ def games_to_index_upsert(spark: SparkSession, data_dir: str, index: SearchIndex
     return read_index(spark, index, INDEX_SCHEMA).select(*INDEX_COLUMNS)
 
 
+def created_at(text: Column) -> Column:
+    """The instant in an ISO date and time; without an offset it means +08:00, and other text gives null."""
+    pattern = r"^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d(?:\.\d+)?)(?:([+-]\d\d):?(\d\d))?\z"
+    part = lambda i: F.regexp_extract(text, pattern, i)
+    offset = F.when(part(3) == "", "+08:00").otherwise(F.concat(part(3), F.lit(":"), part(4)))
+    return F.concat(part(1), F.lit("T"), part(2), offset).try_cast("timestamp")
+
+
+def search_documents(games: DataFrame, entries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One document per live game with its price on the given list (``name, price``) and its ratings.
+
+    Ratings and prices are aggregated before they meet the games.
+    """
+    live = games.filter("delete_flag = 0").dropDuplicates(["game_id"])
+    filled = lambda c: F.nullif(F.col(c), F.lit("")).alias(c)
+    price = entries.groupBy(F.col("name").alias("listed")).agg(F.min("price").alias("price"))
+    rated = (ratings.filter("rating is not null").groupBy(F.col("item_id").alias("game_id"))
+             .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating")))
+    return (live.join(price, F.trim("game_name") == F.col("listed"), "left").join(rated, "game_id", "left")
+            .select("game_id", filled("game_name"), filled("language"), "download_times",
+                    created_at(F.col("create_datetime")).alias("created_at"), "price",
+                    F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"), "mean_rating"))
+
+
+def game_search_documents(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
+    """Synchronise the search index with the live games; the result is the index afterwards."""
+    index = index or catalogue_index(spark, data_dir, "game_search")
+    documents = search_documents(games(spark, data_dir), prices.latest_entries(spark, data_dir),
+                                 read_table(spark, data_dir, "ratings", "item_id", "rating"))
+    replace_index(documents, index, "game_id")
+    return read_index(spark, index, documents.schema)
+
+
 def index_scan_missing_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the catalogue index and a missing index; the missing one adds no rows."""
     present = games_to_index_upsert(spark, data_dir)
@@ -100,6 +134,16 @@ SELECT DISTINCT game_id, game_name, download_times::BIGINT AS download_times, de
 FROM games
 """
 
+GAME_SEARCH_DOCUMENTS_SQL = prices._ENTRIES_SQL + """,
+p AS (SELECT name, min(price) AS price FROM entries WHERE list_date = (SELECT max(list_date) FROM price_lines) GROUP BY name),
+r AS (SELECT item_id, count(*) AS n, avg(rating) AS mean FROM ratings WHERE rating IS NOT NULL GROUP BY item_id)
+SELECT DISTINCT game_id, nullif(game_name, '') AS game_name, nullif(language, '') AS language, download_times::BIGINT AS download_times,
+  CASE WHEN regexp_full_match(create_datetime, '.*[+-][0-9]{4}') THEN strptime(create_datetime, '%Y-%m-%dT%H:%M:%S.%g%z')::TIMESTAMP
+       WHEN create_datetime <> '' THEN create_datetime::TIMESTAMP - INTERVAL 8 HOUR END AS created_at,
+  p.price, coalesce(r.n, 0) AS n_ratings, r.mean AS mean_rating
+FROM games g LEFT JOIN p ON p.name = trim(g.game_name, ' ') LEFT JOIN r ON r.item_id = g.game_id WHERE delete_flag = 0
+"""
+
 INDEX_SCAN_MISSING_EMPTY_SQL = GAMES_TO_INDEX_UPSERT_SQL
 
 INDEX_TO_TEXT_DUMP_SQL = """

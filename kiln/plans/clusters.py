@@ -89,6 +89,21 @@ def fcm_best_of_runs(spark: SparkSession, data_dir: str, k: int = 5, m: float =
     return _centre_rows(spark, best, run=best.run, cost=float(best.cost)).select("run", "cluster", "centre", "cost")
 
 
+def fcm_choose_k(spark: SparkSession, data_dir: str, most: int = 10, m: float = 2.0, max_rounds: int = 20,
+                 eps: float = 1e-4) -> DataFrame:
+    """Fit 2 to ``most`` clusters in shared passes and mark the number of clusters that parts the points best."""
+    pts = workspace.materialize(points(spark, data_dir))
+    sizes = range(2, min(most, pts.count()) + 1)
+    if not sizes:
+        return spark.createDataFrame([], "k int, spread double, separation double, score double, chosen boolean")
+    start = fuzzy.lowest_id_starts(pts, sizes[-1])[0]
+    fits = fuzzy.fit(pts, [start[:k] for k in sizes], m, max_rounds, eps)
+    found = dict(zip(sizes, fuzzy.separations(pts, [fit.model for fit in fits], eps)))
+    best = min((k for k in sizes if found[k].score is not None), key=lambda k: (found[k].score, k), default=None)
+    return spark.createDataFrame([(k, s.spread, s.separation, s.score, k == best) for k, s in found.items()],
+                                 "k int, spread double, separation double, score double, chosen boolean")
+
+
 def fixed_model(spark: SparkSession, data_dir: str, k: int = 3, m: float = 2.0) -> FuzzyCMeansModel:
     """A fixed model for scoring jobs: centres at the k lowest point ids."""
     return FuzzyCMeansModel(fuzzy.lowest_id_starts(points(spark, data_dir), k)[0], m)

@@ -49,6 +49,21 @@ def game_recommendations_all(spark: SparkSession, data_dir: str, metric: str = "
     return written.orderBy("user_id", "score", "item_id")
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2026-01-01 00:00:00+00:00") -> DataFrame:
+    """Each similarity measure's hits among the games that users first rated from ``cutoff`` on.
+
+    Only ratings before the cutoff reach the recommender.  The totals per measure are written as
+    ``recommendation_backtest_totals``.
+    """
+    ratings = (read_table(spark, data_dir, "ratings", "user_id", "item_id", "rating", "ts")
+               .dropna(subset=["user_id", "item_id", "rating", "ts"]))
+    is_known = F.col("ts") < F.unix_timestamp(F.lit(cutoff).cast("timestamp"))
+    result = workspace.publish(rec.backtest(ratings.filter(is_known), ratings.filter(~is_known)), "recommendation_backtest")
+    workspace.publish(result.groupBy("measure").agg(F.sum("hits").alias("hits"), F.sum("n_hidden").alias("n_hidden")),
+                      "recommendation_backtest_totals")
+    return result
+
+
 def game_similarity(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     return rec.item_similarity(_prefs(spark, data_dir), metric)
 
@@ -94,7 +109,7 @@ def games_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def games_never_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct catalogue ids that no rating row mentions."""
     ids = read_table(spark, data_dir, "games", "game_id").filter(F.col("game_id").isNotNull()).distinct()
-    mentioned = read_table(spark, data_dir, "ratings", "item_id").filter(F.col("item_id").isNotNull())
+    mentioned = read_table(spark, data_dir, "ratings", "item_id").filter(F.col("item_id").isNotNull()).distinct()
     return ids.join(mentioned, ids.game_id == mentioned.item_id, "left_anti")
 
 

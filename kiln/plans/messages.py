@@ -74,6 +74,22 @@ def spam_filter_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.publish(scored, "spam_predictions")
 
 
+def spam_filter_tuning(spark: SparkSession, data_dir: str, penalties: tuple[float, ...] = (0.001, 0.01, 0.1)) -> DataFrame:
+    """Compare penalties by cross-validation, then train on all labelled messages with the best and save that model.
+
+    The best has the lowest ``log_loss``; of equals, the greatest penalty.
+    """
+    labelled = labelled_messages(spark, data_dir)
+    results = classify.cross_validate(labelled, penalties).collect()
+    best = min(results, key=lambda r: (r["log_loss"], -r["penalty"]), default=None)
+    if best is not None:
+        path = workspace.new_run_dir(spark, "models", "spam-tuned")
+        classify.fit_classifier(labelled, reg=best["penalty"]).write().save(path)
+        workspace.record_newest(spark, "models/spam-tuned", path, data_dir.rstrip("/"))
+    return spark.createDataFrame([(*row, row is best) for row in results],
+                                 "penalty double, n long, log_loss double, accuracy double, chosen boolean")
+
+
 LABELLED_MESSAGES_SQL = """
 SELECT msg_id, text, 1.0::DOUBLE AS label FROM messages WHERE label = 1.0 AND text IS NOT NULL
 UNION ALL

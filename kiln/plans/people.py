@@ -198,6 +198,43 @@ def student_pipe_parse(spark: SparkSession, data_dir: str) -> DataFrame:
                      *[field(F.col("fields"), i).alias(n) for i, n in [(1, "name"), (2, "phone"), (3, "email")]])
 
 
+def _student_rows(lines: DataFrame) -> DataFrame:
+    """Good student lines with ``id, name, phone, email`` as parsed, beside the lines' columns."""
+    fields = split_fields("value", "|")
+    good = (F.size(fields) >= 4) & is_int32_text(F.trim(field(fields, 0)))
+    return lines.filter(good).select("*", parse_int32(F.trim(field(fields, 0))).alias("id"),
+                                     *[field(fields, i).alias(n) for i, n in [(1, "name"), (2, "phone"), (3, "email")]])
+
+
+def merge_people(lines: DataFrame) -> DataFrame:
+    """One record per id from people and student landing lines (``line_id, path, value``).
+
+    Each field takes its latest non-blank value: the newest folder date first (lines without one are the
+    oldest), then the highest line id.  ``n_lines`` counts the id's good lines; ``first_seen`` and
+    ``last_seen`` are their dates.  All fields come out of one aggregation.
+    """
+    folder = F.regexp_extract("path", "/dt=([^/]*)/", 1)
+    dated = lines.select("line_id", "path", "value", F.when(folder.rlike(r"^\d{4}-\d\d-\d\d\z"), folder.try_cast("date")).alias("dt"))
+    parsed = delimited.people_fields("value")
+    people = (dated.filter(F.col("path").startswith(PEOPLE_PREFIX) & parsed["good"])
+              .select("line_id", "dt", *[parsed[c].alias(c) for c in ("id", "name", "age")]))
+    students = (_student_rows(dated.filter(F.col("path").startswith(STUDENT_PREFIX)))
+                .select("line_id", "dt", "id", "name", "phone", "email"))
+
+    def latest(name: str):
+        value = F.col("age") if name == "age" else F.trim(name)
+        given = value.isNotNull() if name == "age" else value != ""
+        return F.max(F.when(given, F.struct("dt", "line_id", value.alias("value"))))["value"].alias(name)
+    return (people.unionByName(students, allowMissingColumns=True).groupBy("id")
+            .agg(*map(latest, ["name", "age", "phone", "email"]), F.count(F.lit(1)).alias("n_lines"),
+                 F.min("dt").alias("first_seen"), F.max("dt").alias("last_seen")))
+
+
+def people_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per person of the landing files, written as a table."""
+    return workspace.publish(merge_people(landing_lines(spark, data_dir)), "people_master")
+
+
 def _data_tag(data_dir: str) -> str:
     """A stable folder name for one input folder, so runs on different inputs never mix."""
     import hashlib
@@ -322,3 +359,25 @@ FROM f
 WHERE len(fields) >= 4 AND regexp_full_match(trim(fields[1], ' '), '-?[0-9]+')
   AND TRY_CAST(trim(fields[1], ' ') AS INTEGER) IS NOT NULL
 """
+
+
+PEOPLE_MASTER_BUILD_SQL = r"""
+WITH l AS (SELECT line_id, path, value, CASE WHEN regexp_full_match(regexp_extract(path, '/dt=([^/]*)/', 1), '\d{4}-\d\d-\d\d')
+             THEN TRY_CAST(regexp_extract(path, '/dt=([^/]*)/', 1) AS DATE) END AS dt FROM person_lines),
+p AS (SELECT line_id, dt, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM l WHERE starts_with(path, '/landing/people/')),
+s AS (SELECT line_id, dt, string_split(regexp_replace(value, '\|+$', ''), '|') AS f FROM l WHERE starts_with(path, '/landing/student/')),
+r AS (
+  SELECT line_id, dt, TRY_CAST(trim(f[1], ' ') AS INTEGER) AS id, trim(f[2], ' ') AS name, TRY_CAST(trim(f[3], ' ') AS INTEGER) AS age,
+         NULL AS phone, NULL AS email
+  FROM p WHERE len(f) >= 3 AND regexp_full_match(trim(f[1], ' '), '-?[0-9]+') AND regexp_full_match(trim(f[3], ' '), '-?[0-9]+')
+    AND TRY_CAST(trim(f[3], ' ') AS INTEGER) IS NOT NULL
+  UNION ALL
+  SELECT line_id, dt, TRY_CAST(trim(f[1], ' ') AS INTEGER), trim(f[2], ' '), NULL, trim(f[3], ' '), trim(f[4], ' ')
+  FROM s WHERE len(f) >= 4 AND regexp_full_match(trim(f[1], ' '), '-?[0-9]+'))
+SELECT id, arg_max(name, (coalesce(dt, DATE '0001-01-01'), line_id)) FILTER (WHERE name <> '') AS name,
+       arg_max(age, (coalesce(dt, DATE '0001-01-01'), line_id)) AS age,
+       arg_max(phone, (coalesce(dt, DATE '0001-01-01'), line_id)) FILTER (WHERE phone <> '') AS phone,
+       arg_max(email, (coalesce(dt, DATE '0001-01-01'), line_id)) FILTER (WHERE email <> '') AS email,
+       count(*) AS n_lines, min(dt) AS first_seen, max(dt) AS last_seen
+FROM r WHERE id IS NOT NULL GROUP BY id
+"""

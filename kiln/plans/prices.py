@@ -14,6 +14,7 @@ from kiln import workspace
 from kiln.functions.text import (char_length_bucket, digit_runs, nonempty_tokens, nonempty_tokens_joined,
                                  split_fields, substring_before)
 from kiln.operators import diff
+from kiln.operators.spelling import close_texts
 from kiln.operators.relational import argmin_by_key, cogroup_lists
 from kiln.operators.skew import salted_join
 from kiln.tables import read_table
@@ -97,6 +98,29 @@ def price_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote(request_terms(spark, data_dir), latest_entries(spark, data_dir))
 
 
+def suggest(terms: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries with the closest names for each term: ``term, name, price, distance``.
+
+    Case and spaces don't count.  A name may differ from the term in a third of the term's characters; among
+    those, the ones at the smallest distance are kept, all ties included.
+    """
+    bare = lambda c: F.replace(F.lower(c), F.lit(" "), F.lit("")).alias("text")
+    wanted, listed = terms.select("term", bare("term")), entries.select("name", "price", bare("name"))
+    close = close_texts(wanted.select("text").distinct(), listed.select("text").distinct(), 3)
+    nearest = workspace.materialize(close.groupBy("text").agg(F.min("distance").alias("distance"))
+                                    .join(close, ["text", "distance"]))
+    return (wanted.join(nearest, "text").join(listed.withColumnRenamed("text", "other"), "other")
+            .select("term", "name", "price", "distance"))
+
+
+def price_quote_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and prices that requested but unlisted terms may have meant, from the newest price list."""
+    entries = workspace.materialize(latest_entries(spark, data_dir).select("name", "price").distinct())
+    terms = workspace.materialize(request_terms(spark, data_dir).select("term").distinct())
+    matched = match_terms(terms, entries).select("term").distinct()
+    return suggest(terms.join(matched, "term", "left_anti"), entries)
+
+
 def unpriced_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term occurrences that no entry name of any list date equals."""
     names = parse_entries(price_lines(spark, data_dir)).select("name").dropDuplicates()
@@ -111,13 +135,15 @@ def request_terms_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("request_id", F.col("position").cast("int"), "token")
 
 
-def requested_game_pairs(spark: SparkSession, data_dir: str, hot_request_terms: int = 20000) -> DataFrame:
-    """How many requests name both terms, for every unordered pair ``term_a < term_b``."""
-    distinct_terms = request_terms(spark, data_dir).select("request_id", "term").dropDuplicates()
-    a = distinct_terms.select("request_id", F.col("term").alias("term_a"))
-    b = distinct_terms.select("request_id", F.col("term").alias("term_b"))
-    pairs = (salted_join(a, b, ["request_id"], spread_by=["term_a"], min_rows=hot_request_terms)
-             .filter(F.col("term_a") < F.col("term_b")))
+def requested_game_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests name both terms, for every unordered pair ``term_a < term_b``.
+
+    The pairs are built inside each request, one first term at a time, so only their counts are shuffled.
+    """
+    requests = read_table(spark, data_dir, "quote_requests", "terms")
+    terms = requests.select(F.array_sort(F.array_distinct(nonempty_tokens("terms", " "))).alias("terms"))
+    firsts = terms.select("terms", F.posexplode("terms").alias("at", "term_a"))
+    pairs = firsts.select("term_a", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("term_b"))
     return pairs.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("requests"))
 
 

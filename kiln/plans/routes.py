@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kiln import workspace
 from kiln.operators import graph
+from kiln.operators.components import connected_components
+from kiln.operators.skew import salted_join
 from kiln.tables import read_table
 
 
@@ -31,6 +34,31 @@ def shortest_path_report(spark: SparkSession, data_dir: str, source: str = "N0",
     return report
 
 
+def islands(edges: DataFrame) -> DataFrame:
+    """The island of every vertex: ``node, island`` (its smallest vertex) and ``n_vertices`` of the island.
+
+    Edges join their ends whatever their direction and weight; null and -1 weights mark missing edges.
+    """
+    joined = connected_components(edges.filter("weight != -1"))
+    members = workspace.write_step(
+        graph.vertices(edges).join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("island")), "islands")
+    sizes = members.groupBy("island").agg(F.count(F.lit(1)).alias("n_vertices"))
+    return salted_join(members, sizes, ["island"], ["node"]).select("node", "island", "n_vertices")
+
+
+def graph_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vertices grouped into islands that no edge connects; no route leads from one to another."""
+    return islands(_edges(spark, data_dir))
+
+
+GRAPH_ISLANDS_SQL = """
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM edges WHERE weight <> -1 UNION SELECT dst, src FROM edges WHERE weight <> -1),
+v AS (SELECT src AS node FROM edges WHERE src IS NOT NULL UNION SELECT dst FROM edges WHERE dst IS NOT NULL),
+reach AS (SELECT node, node AS other FROM v UNION SELECT r.node, e.b FROM reach r JOIN e ON e.a = r.other WHERE e.b IS NOT NULL),
+i AS (SELECT node, min(other) AS island FROM reach GROUP BY node)
+SELECT node, island, count(*) OVER (PARTITION BY island) AS n_vertices FROM i
+"""
+
 GRAPH_ADJACENCY_SQL = """
 WITH e AS (SELECT src, dst, weight FROM edges WHERE weight IS NOT NULL AND weight <> -1),
 v AS (SELECT src AS node FROM edges WHERE src IS NOT NULL UNION SELECT dst FROM edges WHERE dst IS NOT NULL),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln import workspace
 from kiln.operators import diff
-from kiln.operators.merge import ExtractMerger
+from kiln.operators.merge import ExtractMerger, version_history
 from kiln.tables import read_table
 
 ROW = ["id", "age", "name", "phone", "email"]
@@ -96,6 +96,11 @@ def student_increment_merge(spark: SparkSession, data_dir: str, state_dir: str |
     return merger.current()
 
 
+def student_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values every student had from which extract date until which, written as a table."""
+    return workspace.publish(version_history(extracts(spark, data_dir)), "student_history")
+
+
 def workspace_tag(data_dir: str) -> str:
     import hashlib
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -158,3 +163,17 @@ ranked AS (
   FROM ev)
 SELECT id, age, name, phone, email, extract_date AS set_on FROM ranked WHERE rk = 1 AND mode <> 'DEL'
 """
+
+STUDENT_VERSION_HISTORY_SQL = """
+WITH days AS (SELECT extract_date AS d, bool_or(mode = 'FULL') AS is_full FROM student_extracts GROUP BY 1),
+calendar AS (SELECT d, row_number() OVER (ORDER BY d) AS nr, max(CASE WHEN is_full THEN d END) OVER (ORDER BY d) AS reset FROM days),
+state AS (
+  SELECT c.nr, c.d, e.*, row_number() OVER (
+    PARTITION BY c.d, e.id ORDER BY extract_date DESC, extracted_at DESC NULLS LAST, (mode = 'DEL') DESC, age DESC NULLS LAST,
+                                    name DESC NULLS LAST, phone DESC NULLS LAST, email DESC NULLS LAST) AS rk
+  FROM calendar c JOIN student_extracts e ON e.extract_date <= c.d AND (c.reset IS NULL OR e.extract_date >= c.reset)),
+present AS (SELECT *, nr - row_number() OVER (PARTITION BY id, age, name, phone, email ORDER BY nr) AS run
+            FROM state WHERE rk = 1 AND mode <> 'DEL' AND id IS NOT NULL)
+SELECT id, age, name, phone, email, min(d) AS valid_from, (SELECT d FROM calendar WHERE nr = max(p.nr) + 1) AS valid_to
+FROM present p GROUP BY id, age, name, phone, email, run
+"""

@@ -1,53 +1,49 @@
 """Search-index sink and source.
 
-Two backends share one interface:
-
-* ``elasticsearch`` writes and reads through the Elasticsearch Spark connector (its jar must
-  be on the classpath).  Documents get the id column as ``es.mapping.id``, so a rerun
-  replaces documents instead of adding copies; a missing index reads as empty.
-* ``files`` keeps an index as an append-only log of bulk batches in a shared folder: each
-  write adds one folder of JSON documents tagged with their id and the batch name, and a
-  read applies the batches in order, the newest version of an id replacing older ones,
-  exactly as a search engine applies bulk ``index`` requests.  Documents without an id
-  are all kept.  Nothing is ever rewritten or deleted.
+* ``elasticsearch`` writes and reads through the Elasticsearch Spark connector (its jar must be on the
+  classpath).  Documents get the id column as ``es.mapping.id``, so a rerun replaces documents instead of
+  adding copies; a missing index reads as empty.
+* ``table`` keeps the documents as a Parquet table in the shared folder, for clusters without a search
+  server.  Every write makes the table anew, so reading is one scan however often it was written.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kiln.workspace import run_id
+from kiln.workspace import newest, record_newest, run_id
 
 ES_FORMAT = "org.elasticsearch.spark.sql"
-ID = "_doc_id"
-BATCH = "kiln_batch"
-SEQ = "_seq"
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Where an index lives: ``location`` is a folder (files) or an index name (elasticsearch)."""
+    """Where an index lives: ``location`` is a folder (table) or an index name (elasticsearch)."""
 
     location: str
-    backend: str = "files"
+    backend: str = "table"
     options: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
-        if self.backend not in ("files", "elasticsearch"):
+        if self.backend not in ("table", "elasticsearch"):
             raise ValueError(f"unknown index backend {self.backend!r}")
 
+    @property
+    def name(self) -> str:
+        return f"indexes/{hashlib.sha1(self.location.rstrip('/').encode()).hexdigest()}"
 
-def es_write_options(index: SearchIndex, id_column: str | None) -> dict[str, str]:
+
+def es_write_options(index: SearchIndex, id_column: str | None, operation: str = "index") -> dict[str, str]:
     """Connector options for a write: node list and credentials from ``index.options``, the id mapping."""
     opts = {"es.index.auto.create": "true", **index.options}
     if id_column:
         opts["es.mapping.id"] = id_column
-        opts.setdefault("es.write.operation", "index")
+        opts.setdefault("es.write.operation", operation)
     return opts
 
 
@@ -55,44 +51,47 @@ def es_read_options(index: SearchIndex) -> dict[str, str]:
     return {"es.index.read.missing.as.empty": "true", **index.options}
 
 
+def _send(df: DataFrame, index: SearchIndex, id_column: str | None, operation: str = "index") -> None:
+    df.write.format(ES_FORMAT).options(**es_write_options(index, id_column, operation)).mode("append").save(index.location)
+
+
+def _save(df: DataFrame, index: SearchIndex) -> None:
+    path = f"{index.location.rstrip('/')}/run={run_id()}"
+    df.write.parquet(path)
+    record_newest(df.sparkSession, index.name, path)
+
+
 def write_index(df: DataFrame, index: SearchIndex, id_column: str | None = None) -> None:
-    """Write one document per row; with ``id_column`` a rerun replaces documents by id."""
+    """Write one document per row; with ``id_column`` (one row per id) they replace those with their ids."""
     if index.backend == "elasticsearch":
-        df.write.format(ES_FORMAT).options(**es_write_options(index, id_column)).mode("append").save(index.location)
+        _send(df, index, id_column)
+        return
+    path = newest(df.sparkSession, index.name)
+    if path is None:
+        _save(df, index)
+        return
+    before = df.sparkSession.read.parquet(path)
+    kept = before.join(df.select(id_column), id_column, "left_anti") if id_column else before
+    _save(kept.unionByName(df, allowMissingColumns=True), index)
+
+
+def replace_index(df: DataFrame, index: SearchIndex, id_column: str) -> None:
+    """Make the index hold one document per row of ``df`` and no others; writing twice changes nothing."""
+    if index.backend == "table":
+        _save(df, index)
         return
-    doc_id = F.col(id_column).cast("string") if id_column else F.lit(None).cast("string")
-    batch = run_id()
-    (df.select("*", doc_id.alias(ID), F.monotonically_increasing_id().alias(SEQ))
-     .write.json(f"{index.location.rstrip('/')}/{BATCH}={batch}"))
+    stale = read_index(df.sparkSession, index).select(id_column).join(df, id_column, "left_anti")
+    _send(stale, index, id_column, "delete")
+    _send(df, index, id_column)
 
 
 def read_index(spark: SparkSession, index: SearchIndex, schema: StructType | None = None) -> DataFrame:
     """The index's current documents as a table; a missing index gives no rows.
 
-    With ``schema`` the documents are read with it (and an empty table has it); without,
-    the schema is inferred from the documents.
+    With ``schema`` the documents are read with it (and an empty table has it).
     """
+    reader = spark.read if schema is None else spark.read.schema(schema)
     if index.backend == "elasticsearch":
-        reader = spark.read.format(ES_FORMAT).options(**es_read_options(index))
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(index.location)
-    try:
-        reader = spark.read
-        if schema is not None:
-            from pyspark.sql.types import LongType, StringType, StructField
-            reader = reader.schema(StructType([*schema.fields, StructField(ID, StringType()),
-                                               StructField(SEQ, LongType()), StructField(BATCH, StringType())]))
-        docs = reader.json(index.location.rstrip("/"))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        if schema is None:
-            return spark.createDataFrame([], StructType([]))
-        return spark.createDataFrame([], schema)
-    newest = Window.partitionBy(ID).orderBy(F.desc(BATCH), F.desc(SEQ))
-    with_id = (docs.filter(F.col(ID).isNotNull())
-               .withColumn("_newest", F.row_number().over(newest))
-               .filter(F.col("_newest") == 1).drop("_newest"))
-    current = with_id.unionByName(docs.filter(F.col(ID).isNull()))
-    return current.drop(ID, SEQ, BATCH)
+        return reader.format(ES_FORMAT).options(**es_read_options(index)).load(index.location)
+    path = newest(spark, index.name)
+    return spark.createDataFrame([], schema or StructType([])) if path is None else reader.parquet(path)
