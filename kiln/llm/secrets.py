@@ -437,6 +437,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_secrets(read_table(spark, data_dir, "documents", "doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
-    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+    kinds = [count(kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *[c for kind, c in zip(KINDS, kinds) if kind != "field"],
                         F.sha2(listed(F.filter("secrets", lambda x: x["kind"] != "field")), 256).alias("base_sha256"),
-                        listed("secrets").alias("spans"))
+                        listed("secrets").alias("spans"), count("field").alias("n_field"))
