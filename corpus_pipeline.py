@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import language, packing, quality, secrets, simhash
+from kiln.llm.records import as_records
 from kiln.tables import read_table
 from kiln.workspace import write_step
 
 
 def keep_good_hosts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, and all of hosts that often break quality rules."""
-    measured = write_step(quality.measure(docs), "measured-documents")
-    return quality.judge_by_host(measured).filter("kept").select(docs.columns)
+    measured = write_step(quality.measure(as_records(docs), "record.text"), "measured-documents")
+    return quality.judge_by_host(measured, "record.source").filter("kept").select("record.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,8 +30,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = language.fit_languages(docs)
     if not model.languages:
         return docs
-    named = docs.withColumn("main", F.get(language.languages_of("text", model), F.lit(0))).filter("main is not null")
-    return named.withColumn("lang", F.coalesce("lang", "main.lang")).select(docs.columns)
+    main = F.get(language.languages_of("record.text", model), F.lit(0))
+    named = as_records(docs).select("record", main.alias("main")).filter("main is not null")
+    lang = F.coalesce("record.lang", "main.lang").alias("lang")
+    return named.select(*[lang if c == "lang" else F.col("record").getField(c).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,10 +43,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace the secrets in every text by a mask; ``n_chars`` follows."""
-    found = secrets.find_secrets(docs)
-    masked = found.withColumn("text", secrets.redact(F.col("text"), F.col("secrets")))
-    length = F.when(F.size("secrets") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length.cast("long")).select(docs.columns)
+    found = secrets.find_secrets(as_records(docs), "record.text")
+    has_any = F.size("secrets") > 0
+    text = secrets.redact(F.col("record.text"), F.col("secrets"))
+    masked = found.select("record", has_any.alias("has_any"), text.alias("text"))
+    length = F.when(F.col("has_any"), F.char_length("text")).otherwise(F.col("record.n_chars")).cast("long")
+    changed = {"text": F.col("text"), "n_chars": length.alias("n_chars")}
+    return masked.select(*[changed.get(c, F.col("record").getField(c).alias(c)) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
