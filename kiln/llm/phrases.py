@@ -175,7 +175,7 @@ def _frequent_filter(texts: DataFrame, least: int, most_words: int) -> np.ndarra
 def _candidates(passing, most_words: int):
     """Each phrase that may be frequent, once a task, and (without a phrase) the number of words of each group."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen, totals = passing.value, np.empty(0, dtype=np.uint64), {}
+        bits, seen, totals = passing.value, np.array([2 ** 64 - 1], dtype=np.uint64), {}
         for chunk in _chunks(batches):
             for name, n in zip(chunk.groups, np.bincount(chunk.group, minlength=len(chunk.groups)).tolist()):
                 totals[name] = totals.get(name, 0) + n
@@ -188,9 +188,10 @@ def _candidates(passing, most_words: int):
                 may = np.zeros(len(may), dtype=bool)
                 may[first[hot]] = True
                 new, where = np.unique(hashes[hot], return_index=True)
-                where = where[~np.isin(new, seen, assume_unique=True)]
-                found.append((size, first[hot][where], hashes[hot][where]))
-            seen = np.union1d(seen, np.concatenate([hashes for _, _, hashes in found]))
+                unseen = new != seen[np.searchsorted(seen[:-1], new)]
+                found.append((size, first[hot][where[unseen]], new[unseen]))
+            # Both parts are sorted runs, which a stable sort merges in one pass.
+            seen = np.sort(np.concatenate([seen, np.sort(np.concatenate([hashes for _, _, hashes in found]))]), kind="stable")
             text = chunk.text.tobytes()
             for size, first, _ in found:
                 spans = zip(chunk.start[first].tolist(), chunk.end[first + size - 1].tolist())
@@ -381,5 +382,8 @@ def collocations(df: DataFrame, text: str = "text", group: str = "lang", least:
 def document_phrases(spark: SparkSession, data_dir: str, most: int = 2000) -> DataFrame:
     """The ``most`` best collocations of each language in ``documents``, ranked by score, count and phrase."""
     found = collocations(read_table(spark, data_dir, "documents", "lang", "text"))
-    ranked = top_n_per_group(found, ["group"], [F.desc("score"), F.desc("a"), F.asc("phrase")], most)
+    best_first = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of each slice of a language come first, so no task ranks all phrases of one.
+    sliced = found.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    ranked = top_n_per_group(top_n_per_group(sliced, ["group", "slice"], best_first, most), ["group"], best_first, most)
     return ranked.select(F.col("group").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
