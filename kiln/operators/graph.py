@@ -7,13 +7,13 @@ preferred (it has more hops), so the loop ends after at most one round per verte
 pass builds the routes hop by hop over the edges that lie on best routes; among these the
 smallest vertex sequence wins.  Every route is built once.
 
-Each round is a saved table, so the plan never grows and a lost executor only recomputes one
-round.  Hub sources have their edges spread over several salts.
+Each round saves the vertices that it improved and nothing else, so the plan never grows and a lost
+executor only recomputes one round.  Hub sources have their edges spread over several salts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators.skew import SALT, SALTS, hot_keys
@@ -76,17 +76,20 @@ def _out_edges(reached: DataFrame, edges: DataFrame, hot: DataFrame) -> DataFram
 
 def _distances(source: DataFrame, edges: DataFrame, hot: DataFrame, max_rounds: int) -> DataFrame:
     """Least distance, and fewest hops at that distance, of every vertex that ``source`` reaches."""
-    best = write_step(source.select("node", F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops"),
-                                    F.lit(0).alias("round")), "distances")
+    folder = new_run_dir(source.sparkSession, "steps", "distances")
+    reader = source.sparkSession.read.schema("node string, distance long, hops int")
+    least = F.min(F.struct("distance", "hops")).alias("route")
+    source.select("node", F.lit(0).cast("long").alias("distance"), F.lit(0).alias("hops")).write.parquet(f"{folder}/round=0")
     for number in range(1, max_rounds + 1):
-        offers = _out_edges(best.filter(F.col("round") == number - 1), edges, hot).select(
-            F.col("dst").alias("node"), F.col("distance") + F.col("weight"), F.col("hops") + 1, F.lit(number))
-        route = F.min(F.struct("distance", "hops", "round")).alias("route")
-        improved = Observation()
-        merged = best.union(offers).groupBy("node").agg(route).select("node", "route.*")
-        best = write_step(merged.observe(improved, F.count_if(F.col("round") == number).alias("rows")), "distances")
-        if improved.get["rows"] == 0:
-            return best.drop("round")
+        offers = (_out_edges(reader.parquet(f"{folder}/round={number - 1}"), edges, hot)
+                  .select(F.col("dst").alias("node"), (F.col("distance") + F.col("weight")).alias("distance"),
+                          (F.col("hops") + 1).alias("hops"))
+                  .groupBy("node").agg(least).select("node", "route.*"))
+        known = reader.parquet(folder).select("node", F.struct("distance", "hops").alias("known"))
+        as_good = (offers["node"] == known["node"]) & (known["known"] <= F.struct(offers["distance"], offers["hops"]))
+        offers.join(known, as_good, "left_anti").write.parquet(f"{folder}/round={number}")
+        if reader.parquet(f"{folder}/round={number}").isEmpty():
+            return write_step(reader.parquet(folder).groupBy("node").agg(least).select("node", "route.*"), "best-distances")
     raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
 
 
