@@ -18,9 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.tables import read_table
-
-#: Trigrams are counted in this many hash buckets, which bounds a language's model.
-BUCKETS = 1 << 16
+from kiln.workspace import write_step
+
+#: Trigrams are counted in hash buckets, at least these and four for each distinct trigram.
+LEAST_BITS = 16
+#: Probabilities that a model holds at most, at 4 bytes each, as it is broadcast.  Trigrams share buckets beyond.
+MOST_CELLS = 1 << 25
+#: Letters whose trigrams a task counts at once.
+COUNTED = 1 << 22
 #: Characters of a text handled at once; a word across the border counts as two.
 CHUNK = 1 << 20
 #: Each letter lies in three trigrams, so a trigram's log-likelihood counts for a third.
@@ -39,7 +44,7 @@ def _folded() -> np.ndarray:
 
 
 def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of the trigram around each letter, and where among them each word starts."""
+    """Hash of the trigram around each letter, 32 bits, and where among them each word starts."""
     codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     chars = _folded()[codes]
     letter = chars != 32
@@ -50,7 +55,7 @@ def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     mixed[1:-1] += chars[:-2] * np.uint32(0x85EBCA77)
     mixed[1:-1] ^= chars[2:] * np.uint32(0xC2B2AE3D)
     mixed *= np.uint32(0x27D4EB2F)
-    return mixed[at] >> 16, np.flatnonzero(~letter[at - 1])
+    return mixed[at], np.flatnonzero(~letter[at - 1])
 
 
 def _chunks(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,9 +73,14 @@ class LanguageModel:
     log_p: np.ndarray
     penalty: float = 3.0
 
+    @property
+    def shift(self) -> int:
+        """Bits of a trigram's hash that its bucket leaves out."""
+        return 33 - len(self.log_p).bit_length()
+
     def mixture(self, text: str | None) -> list[tuple[str, float]]:
         """Languages of a text and their shares, largest first; none without a letter."""
-        parts = [np.add.reduceat(self.log_p[grams], words, axis=0) for grams, words in _chunks(text)]
+        parts = [np.add.reduceat(self.log_p[grams >> self.shift], words, axis=0) for grams, words in _chunks(text)]
         if not parts or not self.languages:
             return []
         words = np.concatenate(parts) / OVERLAP
@@ -108,27 +118,38 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
     """Count the trigrams of all labelled texts; rows without text or label teach nothing.
 
-    Tasks add up their counts per bucket first, so the largest result is one row per language and
-    bucket.
+    Spark adds up the counts of each trigram.  The number of buckets follows that of distinct trigrams.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, np.ndarray] = {}
+        seen: dict[str, list[np.ndarray]] = {}
+        held = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, parts in seen.items():
+                grams, n = np.unique(np.concatenate(parts), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(n.astype(np.int64))],
+                    ["lang", "gram", "n"])
+
         for batch in batches:
             for body, lang in zip(*batch.columns):
                 for grams, _ in _chunks(body.as_py()):
-                    seen.setdefault(lang.as_py(), np.zeros(BUCKETS, dtype=np.int64))[:] += np.bincount(
-                        grams, minlength=BUCKETS)
-        for lang, counts in seen.items():
-            used = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int32()), pa.array(counts[used])],
-                ["lang", "bucket", "n"])
+                    seen.setdefault(lang.as_py(), []).append(grams)
+                    held += len(grams)
+                    if held > COUNTED:
+                        yield from counted()
+                        seen, held = {}, 0
+        yield from counted()
 
     rows = labelled.select(text, label).filter(F.col(text).isNotNull() & F.col(label).isNotNull())
-    counts = (rows.mapInArrow(count, "lang string, bucket int, n long")
-              .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    grams = write_step(rows.mapInArrow(count, "lang string, gram long, n long")
+                       .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-trigrams")
+    distinct, n_languages = grams.agg(F.count_distinct("gram"), F.count_distinct("lang")).first()
+    bits = max(LEAST_BITS, min((4 * distinct).bit_length(), (MOST_CELLS // max(n_languages, 1)).bit_length() - 1))
+    bucket = F.shiftright("gram", 32 - bits).alias("bucket")
+    counts = grams.groupBy("lang", bucket).agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
-    table = np.full((BUCKETS, len(languages)), 0.5)
+    table = np.full((1 << bits, len(languages)), 0.5)
     table[counts["bucket"], np.searchsorted(languages, counts["lang"].to_numpy(str))] += counts["n"] if len(counts) else 0
     return LanguageModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 

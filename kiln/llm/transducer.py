@@ -86,13 +86,6 @@ class PieceTransducer:
         best = max(scores, default=NEVER)
         return None if best == NEVER else scores.index(best)
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces that remain when the best-scored neighbours are merged again and again."""
-        parts = list(text)
-        while (at := self._next_merge(parts)) is not None:
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def _edges(self, piece: str) -> tuple[Edge, Edge, bool]:
         """How a piece's first and last symbols grow while it is merged, and if it ends up whole."""
         parts, first, last = list(piece), [], []
@@ -142,8 +135,6 @@ class PieceTransducer:
         """Labels of the shortest path: pieces, and single characters to be spelled in bytes."""
         if not self.merges:
             return self._lightest_path(text)
-        if not text.strip(SPACE):
-            return self.merged(text)  # runs of spaces share one score, so the order of merges is by place
         return self._finite_path(text)
 
     def _finite_path(self, text: str) -> list[str]:
