@@ -32,7 +32,8 @@ class CapFilters:
     """Filters for unit vectors.
 
     Each of ``tables`` rotations has ``codewords ** 2`` directions, of which a vector passes about
-    ``passed``.  With the defaults over 99.9 % of pairs at cosine 0.93 in 64 dimensions share a filter.
+    ``passed``, and at least the best.  With the defaults over 99.9 % of pairs at cosine 0.93 in 64 dimensions share a filter.
+    More codewords make filters that fewer vectors share.
     """
 
     tables: int = 16
@@ -40,6 +41,11 @@ class CapFilters:
     passed: float = 2.5
     seed: int = 11
 
+    @classmethod
+    def for_rows(cls, rows: int) -> CapFilters:
+        """Filters that each hold about as many vectors, however many there are in all."""
+        return cls(codewords=max(32, round(rows**0.5 / 4)), passed=3)
+
     @cache
     def _codes(self, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Codewords of the two halves of every table, turned back into the vectors' own space."""
@@ -48,27 +54,32 @@ class CapFilters:
         for _ in range(self.tables):
             turn = np.linalg.qr(random.standard_normal((size, size)))[0]
             codes = [random.standard_normal((part.shape[1], self.codewords)) for part in (turn[:, :half], turn[:, half:])]
-            codes = [c * np.sqrt(len(c)) / np.maximum(np.linalg.norm(c, axis=0), 1e-12) for c in codes]
+            codes = [c * np.sqrt(len(c)) / np.linalg.norm(c, axis=0) if len(c) > 1 else np.array([[-1.0, 1.0]])[:len(c)]
+                     for c in codes]
             tables.append((turn[:, :half] @ codes[0], turn[:, half:] @ codes[1]))
         return tables
 
     @cache
-    def _least(self, size: int) -> float:
-        """The score that random unit vectors reach with ``passed`` directions of a table on average."""
+    def _least(self, size: int) -> list[float]:
+        """For each table, the score that random unit vectors reach with ``passed`` directions on average."""
         x = np.random.default_rng([self.seed, size, 1]).standard_normal((256, size))
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        first, second = self._codes(size)[0]
-        scores = (x @ first)[:, :, None] + (x @ second)[:, None, :]
-        return float(np.quantile(scores, 1 - self.passed / self.codewords**2))
+        rank = int(self.passed * len(x))
+        least = []
+        for codes in self._codes(size):
+            first, second = (np.sort(x @ c, axis=1)[:, -64:] for c in codes)  # the best pairs are of good codewords
+            scores = np.sort((first[:, :, None] + second[:, None, :]).ravel())
+            least.append(float(scores[-min(rank, len(scores))]))
+        return least
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, filter) of every filter that a row of unit ``vectors`` passes."""
-        least = self._least(vectors.shape[1])
         rows, filters = [], []
-        for table, (first, second) in enumerate(self._codes(vectors.shape[1])):
+        for table, ((first, second), least) in enumerate(zip(self._codes(vectors.shape[1]), self._least(vectors.shape[1]))):
             a, b = vectors @ first, vectors @ second
-            row, i = np.nonzero(a >= least - b.max(axis=1, keepdims=True))
-            at, j = np.nonzero(b[row] >= least - a[row, i][:, None])
+            limit = np.minimum(least, a.max(axis=1) + b.max(axis=1) - 1e-9)[:, None]
+            row, i = np.nonzero(a >= limit - b.max(axis=1, keepdims=True))
+            at, j = np.nonzero(b[row] >= limit[row] - a[row, i][:, None])
             rows.append(row[at])
             filters.append((table * self.codewords + i[at]) * self.codewords + j)
         return np.concatenate(rows), np.concatenate(filters)
@@ -187,11 +198,11 @@ def link_vectors(nodes: DataFrame, min_cosine: float, filters: CapFilters) -> Da
 
 
 def group_vectors(df: DataFrame, key: str, vector: str, kind: str, min_cosine: float = 0.93,
-                  filters: CapFilters = CapFilters()) -> DataFrame:
+                  filters: CapFilters | None = None) -> DataFrame:
     """Near duplicates among vectors of one kind.
 
     Returns ``key``, ``n_links`` (other vectors at ``min_cosine`` or above) and ``component_id`` (the
-    smallest key reachable by links).  Rows that repeat key, vector and kind are one vector and give
+    smallest key reachable by links).  Without ``filters`` their number follows that of the vectors.  Rows that repeat key, vector and kind are one vector and give
     one row.  Equal vectors are compared once for all of them.  Null and zero vectors, those with a
     null, infinite or undefined component and those without a kind link with nothing.
     """
@@ -202,6 +213,7 @@ def group_vectors(df: DataFrame, key: str, vector: str, kind: str, min_cosine: f
     nodes = write_step(rows.filter("usable").groupBy("kind", "vector")
                        .agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("first"))
                        .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    filters = filters or CapFilters.for_rows(nodes.count())
     links = write_step(link_vectors(nodes.select("node", "kind", "vector", "copies"), min_cosine, filters), "vector-links")
     groups = connected_components(links, "node", "reached")
     joined = (nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.records import as_records
+from kiln.operators.skew import SALTS, salted_join
 from kiln.tables import read_table
 from kiln.workspace import write_step
 
@@ -27,6 +28,8 @@ ORDER = 5
 ALLOW, BLOCK = "allow", "block"
 #: One rule-decided URL in this many sets the limit instead of being counted.
 CALIBRATE = 5
+#: A window in more URLs than this is joined in shares of about as many rows.
+HOT_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -102,11 +105,14 @@ def url_evidence(urls: DataFrame) -> DataFrame:
     counted = F.when(~_sets_limit(), F.col("accepted"))
     windows = numbered.select("id", counted.alias("accepted"), F.explode(character_windows("url")).alias("gram"))
     counts = write_step(windows.groupBy("gram").agg(F.count_if(~F.col("accepted")).alias("rejected"),
-                                                    F.count_if("accepted").alias("accepted")), "url-windows")
+                                                    F.count_if("accepted").alias("accepted"),
+                                                    F.count(F.lit(1)).alias("rows")), "url-windows")
     each = write_step(window_evidence(counts), "window-evidence")
     # Sums of whole numbers do not depend on their order.
     mean = F.sum(F.round(F.col("evidence") * 1e9).cast("long")) / F.count(F.lit(1)) / 1e9
-    found = windows.select("id", "gram").join(each, "gram").groupBy("id").agg(mean.alias("evidence"))
+    # Every URL holds the windows of its scheme, so these have a row per URL.
+    hot = counts.filter(F.col("rows") > HOT_ROWS).select("gram", F.ceil(F.col("rows") / HOT_ROWS).cast("int").alias(SALTS))
+    found = salted_join(windows.select("id", "gram"), each, ["gram"], ["id"], hot=hot).groupBy("id").agg(mean.alias("evidence"))
     return numbered.join(found, "id", "left").select("url", "accepted", F.coalesce("evidence", F.lit(0.0)).alias("evidence"))
 
 

@@ -32,6 +32,26 @@ def test_vector_groups_match_all_pairs(spark):
     assert found == want | {k: (0, k) for k in range(900, 905)} | {905: (1, 905), 906: (1, 905)}
 
 
+@pytest.mark.parametrize("size,rows", [(64, 1_000), (64, 1_000_000), (256, 100_000), (2, 1_000)])
+def test_near_vectors_share_a_filter_however_many_there_are(size, rows):
+    filters, random = embeddings.CapFilters.for_rows(rows), np.random.default_rng(4)
+    x, away = random.standard_normal((2, 1000, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    near = 0.93 * x + np.sqrt(1 - 0.93**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    passed = [set(zip(*(found.tolist() for found in filters.decode(v)))) for v in (x, near)]
+    shared = {row for row, _ in passed[0] & passed[1]}
+    assert len(shared) >= 990
+    assert len(passed[0]) < 80 * len(x)
+
+
+def test_url_evidence_does_not_depend_on_hot_windows(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"https://site{k}.example/{k % 7}", k % 2 == 0) for k in range(60)], "url string, accepted boolean")
+    whole = set(map(tuple, urls.url_evidence(rows).collect()))
+    monkeypatch.setattr(urls, "HOT_ROWS", 9)
+    assert set(map(tuple, urls.url_evidence(rows).collect())) == whole
+
+
 def test_url_rules_and_model(spark):
     rules = [urls.Rule(urls.ALLOW, "good.test/"), urls.Rule(urls.BLOCK, "bad.test/"), urls.Rule(urls.BLOCK, "good.test/ads/")]
     rows = [(f"https://www.good.test/story/{k}",) for k in range(80)] + [(f"http://bad.test/casino-win/{k}",) for k in range(80)]
