@@ -10,7 +10,7 @@ the threshold.  Vectors that share a filter are compared exactly, in double prec
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -25,6 +25,8 @@ from kiln.workspace import write_step
 
 #: Vectors of one filter compared at once; fuller filters are cut into blocks of this size.
 BLOCK_ROWS = 1024
+#: Vectors that a filter is meant to hold at most; comparing fewer at once costs more than it saves.
+HELD = 512
 
 
 @dataclass(frozen=True)
@@ -41,10 +43,15 @@ class CapFilters:
     passed: float = 2.5
     seed: int = 11
 
-    @classmethod
-    def for_rows(cls, rows: int) -> CapFilters:
-        """Filters that each hold about as many vectors, however many there are in all."""
-        return cls(codewords=max(32, round(rows**0.5 / 4)), passed=3)
+    def grown(self, rows: int) -> CapFilters:
+        """Codewords doubled until each filter holds at most about ``HELD`` of so many vectors.
+
+        Finer filters miss more pairs, which passing a few more of them makes up for.
+        """
+        doubled = 0
+        while rows * self.passed > HELD * (self.codewords << doubled)**2:
+            doubled += 1
+        return replace(self, codewords=self.codewords << doubled, passed=self.passed + doubled / 4)
 
     @cache
     def _codes(self, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -90,22 +97,22 @@ def _rows_of(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def passed_filters(vector: str | Column, filters: CapFilters) -> Column:
-    """Ascending filters that a vector passes; vectors may differ in length."""
+def passed_filters(vector: str | Column, rows: str | Column, filters: CapFilters) -> Column:
+    """Ascending filters that a vector passes, grown for ``rows`` vectors; vectors may differ in length."""
     @F.arrow_udf("array<int>")
-    def of(vectors: pa.Array) -> pa.Array:
-        sizes = np.diff(vectors.offsets.to_numpy())
+    def of(vectors: pa.Array, rows: pa.Array) -> pa.Array:
+        sizes, rows = np.diff(vectors.offsets.to_numpy()), rows.to_numpy()
         found: list[np.ndarray] = [np.zeros(0, dtype=np.int32)] * len(vectors)
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
+        for size, among in np.unique(np.column_stack([sizes, rows]), axis=0).tolist():
+            at = np.flatnonzero((sizes == size) & (rows == among))
             x = _rows_of(vectors.take(pa.array(at))).astype(float)
             x /= np.abs(x).max(axis=1, keepdims=True)
-            row, passed = filters.decode(x / np.linalg.norm(x, axis=1, keepdims=True))
+            row, passed = filters.grown(among).decode(x / np.linalg.norm(x, axis=1, keepdims=True))
             order = np.lexsort((passed, row))
             for k, part in zip(at, np.split(passed[order], np.searchsorted(row[order], np.arange(1, len(at))))):
                 found[k] = part
         return pa.array(found, pa.list_(pa.int32()))
-    return of(vector)
+    return of(vector, rows)
 
 
 def _close_pairs(group: dict[str, np.ndarray], min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +142,9 @@ def link_vectors(nodes: DataFrame, min_cosine: float, filters: CapFilters) -> Da
     pair is counted in the first filter that it shares, so nothing is counted twice and no pair of a
     large group becomes a row.
     """
-    coded = write_step(nodes.withColumn("filters", passed_filters("vector", filters)), "cap-filters")
+    among = nodes.groupBy("kind").agg(F.count(F.lit(1)).alias("among"))
+    coded = write_step(nodes.join(among, "kind").withColumn("filters", passed_filters("vector", "among", filters)).drop("among"),
+                       "cap-filters")
     place = [F.col("kind"), F.size("vector").alias("size"), F.explode("filters").alias("filter")]
     full = write_step(coded.select(*place).groupBy("kind", "size", "filter").agg(F.count(F.lit(1)).alias("rows"))
                       .filter(F.col("rows") > BLOCK_ROWS)
@@ -198,13 +207,14 @@ def link_vectors(nodes: DataFrame, min_cosine: float, filters: CapFilters) -> Da
 
 
 def group_vectors(df: DataFrame, key: str, vector: str, kind: str, min_cosine: float = 0.93,
-                  filters: CapFilters | None = None) -> DataFrame:
+                  filters: CapFilters = CapFilters()) -> DataFrame:
     """Near duplicates among vectors of one kind.
 
     Returns ``key``, ``n_links`` (other vectors at ``min_cosine`` or above) and ``component_id`` (the
-    smallest key reachable by links).  Without ``filters`` their number follows that of the vectors.  Rows that repeat key, vector and kind are one vector and give
-    one row.  Equal vectors are compared once for all of them.  Null and zero vectors, those with a
-    null, infinite or undefined component and those without a kind link with nothing.
+    smallest key reachable by links).  The number of filters follows that of a kind's vectors.  Rows that
+    repeat key, vector and kind are one vector and give one row.  Equal vectors are compared once for all of
+    them.  Null and zero vectors, those with a null, infinite or undefined component and those without a
+    kind link with nothing.
     """
     usable = (F.col("kind").isNotNull() & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False))
               & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
@@ -213,7 +223,6 @@ def group_vectors(df: DataFrame, key: str, vector: str, kind: str, min_cosine: f
     nodes = write_step(rows.filter("usable").groupBy("kind", "vector")
                        .agg(F.count(F.lit(1)).alias("copies"), F.min("key").alias("first"))
                        .withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
-    filters = filters or CapFilters.for_rows(nodes.count())
     links = write_step(link_vectors(nodes.select("node", "kind", "vector", "copies"), min_cosine, filters), "vector-links")
     groups = connected_components(links, "node", "reached")
     joined = (nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

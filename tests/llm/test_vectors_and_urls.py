@@ -32,9 +32,9 @@ def test_vector_groups_match_all_pairs(spark):
     assert found == want | {k: (0, k) for k in range(900, 905)} | {905: (1, 905), 906: (1, 905)}
 
 
-@pytest.mark.parametrize("size,rows", [(64, 1_000), (64, 1_000_000), (256, 100_000), (2, 1_000)])
+@pytest.mark.parametrize("size,rows", [(64, 1_000), (64, 100_000_000), (256, 1_000_000), (2, 1_000)])
 def test_near_vectors_share_a_filter_however_many_there_are(size, rows):
-    filters, random = embeddings.CapFilters.for_rows(rows), np.random.default_rng(4)
+    filters, random = embeddings.CapFilters().grown(rows), np.random.default_rng(4)
     x, away = random.standard_normal((2, 1000, size))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     away -= (away * x).sum(axis=1, keepdims=True) * x
