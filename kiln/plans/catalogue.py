@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -9,7 +11,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from kiln import workspace
 from kiln.functions.text import null_to_empty
 from kiln.plans import prices
-from kiln.sources.index import SearchIndex, read_index, replace_index, write_index
+from kiln.sources.index import SearchIndex
 from kiln.tables import read_table
 
 JSON_COLUMNS = ["game_id", "game_name", "version", "language", "download_times", "type", "delete_flag", "remark",
@@ -49,22 +51,18 @@ def games_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_json_lines(spark, target).select(*JSON_COLUMNS)
 
 
-def catalogue_index(spark: SparkSession, data_dir: str, name: str) -> SearchIndex:
-    import hashlib
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return SearchIndex(workspace.stable_dir(spark, "indexes", name, tag))
-
+def games_to_index_upsert(spark: SparkSession, data_dir: str, index: SearchIndex) -> DataFrame:
+    """Write the catalogue to an index keyed by game id (a rerun replaces documents).
 
-def upsert_games(df: DataFrame, index: SearchIndex) -> None:
-    """One document per game id; repeated export rows are identical and collapse to one."""
-    write_index(df.dropDuplicates(["game_id"]), index, id_column="game_id")
+    Repeated export rows are identical and collapse to one document.
+    """
+    index.write(games(spark, data_dir).dropDuplicates(["game_id"]), "game_id")
+    return scan_indexes(spark, [index])
 
 
-def games_to_index_upsert(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
-    """Write the catalogue to an index keyed by game id (a rerun replaces documents)."""
-    index = index or catalogue_index(spark, data_dir, "games")
-    upsert_games(games(spark, data_dir), index)
-    return read_index(spark, index, INDEX_SCHEMA).select(*INDEX_COLUMNS)
+def scan_indexes(spark: SparkSession, indexes: list[SearchIndex]) -> DataFrame:
+    """The games of all given indexes; a missing index adds no rows."""
+    return reduce(DataFrame.unionByName, [index.read(spark, INDEX_SCHEMA).select(*INDEX_COLUMNS) for index in indexes])
 
 
 def created_at(text: Column) -> Column:
@@ -91,20 +89,12 @@ def search_documents(games: DataFrame, entries: DataFrame, ratings: DataFrame) -
                     F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"), "mean_rating"))
 
 
-def game_search_documents(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
+def game_search_documents(spark: SparkSession, data_dir: str, index: SearchIndex) -> DataFrame:
     """Synchronise the search index with the live games; the result is the index afterwards."""
-    index = index or catalogue_index(spark, data_dir, "game_search")
     documents = search_documents(games(spark, data_dir), prices.latest_entries(spark, data_dir),
                                  read_table(spark, data_dir, "ratings", "item_id", "rating"))
-    replace_index(documents, index, "game_id")
-    return read_index(spark, index, documents.schema)
-
-
-def index_scan_missing_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the catalogue index and a missing index; the missing one adds no rows."""
-    present = games_to_index_upsert(spark, data_dir)
-    missing = catalogue_index(spark, data_dir, "no_such_index")
-    return present.unionByName(read_index(spark, missing, INDEX_SCHEMA).select(*INDEX_COLUMNS))
+    index.replace(documents, "game_id")
+    return index.read(spark, documents.schema)
 
 
 def dump_lines(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -112,13 +102,11 @@ def dump_lines(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(F.concat_ws(",", *[null_to_empty(c) for c in columns]).alias("line"))
 
 
-def index_to_text_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def index_to_text_dump(spark: SparkSession, data_dir: str, index: SearchIndex, out_dir: str | None = None) -> DataFrame:
     """Index every catalogue row (no ids), then dump the index as text lines."""
-    index = catalogue_index(spark, data_dir, f"games_rows_{workspace.run_id()}")
-    write_index(games(spark, data_dir).select(*DUMP_COLUMNS), index)
-    docs = read_index(spark, index, StructType([StructField(c, games(spark, data_dir).schema[c].dataType)
-                                                 for c in DUMP_COLUMNS]))
-    lines = dump_lines(docs, DUMP_COLUMNS)
+    rows = games(spark, data_dir).select(*DUMP_COLUMNS)
+    index.write(rows)
+    lines = dump_lines(index.read(spark, rows.schema), DUMP_COLUMNS)
     target = out_dir or workspace.new_run_dir(spark, "text", "games_dump")
     lines.write.text(target)
     return spark.read.text(target).select(F.col("value").alias("line"))

@@ -16,7 +16,7 @@ from kiln import workspace
 from kiln.functions.text import field, is_int32_text, parse_int32, split_fields
 from kiln.operators.relational import with_global_position
 from kiln.sources import delimited
-from kiln.sources.index import SearchIndex, read_index, write_index
+from kiln.sources.index import SearchIndex
 from kiln.sources.jdbc import JdbcTable, overwrite_table
 from kiln.tables import read_table
 
@@ -165,20 +165,15 @@ def people_index_documents(lines: DataFrame) -> DataFrame:
             .select("line_id", *[F.trim(field(fields, i)).alias(n) for i, n in enumerate(["id", "name", "age"])]))
 
 
-def people_lines_to_index(spark: SparkSession, data_dir: str, index: SearchIndex | None = None) -> DataFrame:
+def people_lines_to_index(spark: SparkSession, data_dir: str, index: SearchIndex) -> DataFrame:
     """Load people lines into a search index keyed by line id, then read the index back."""
-    index = index or SearchIndex(workspace.stable_dir(spark, "indexes", "people", _data_tag(data_dir)))
-    write_index(people_index_documents(people_lines(spark, data_dir)), index, id_column="line_id")
-    return read_index(spark, index, PEOPLE_DOC_SCHEMA)
+    index.write(people_index_documents(people_lines(spark, data_dir)), "line_id")
+    return index.read(spark, PEOPLE_DOC_SCHEMA)
 
 
-def index_to_table(spark: SparkSession, data_dir: str, index: SearchIndex | None = None,
-                   target: JdbcTable | None = None) -> DataFrame:
+def index_to_table(spark: SparkSession, index: SearchIndex, target: JdbcTable | None = None) -> DataFrame:
     """Copy a people index through a SQL view into a table; a missing index gives an empty table."""
-    if index is None:
-        people_lines_to_index(spark, data_dir)
-        index = SearchIndex(workspace.stable_dir(spark, "indexes", "people", _data_tag(data_dir)))
-    read_index(spark, index, PEOPLE_DOC_SCHEMA).createOrReplaceTempView("people_documents")
+    index.read(spark, PEOPLE_DOC_SCHEMA).createOrReplaceTempView("people_documents")
     rows = spark.sql("SELECT line_id, id, name, age FROM people_documents")
     if target is not None:
         overwrite_table(rows, target)
@@ -235,12 +230,6 @@ def people_master_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.publish(merge_people(landing_lines(spark, data_dir)), "people_master")
 
 
-def _data_tag(data_dir: str) -> str:
-    """A stable folder name for one input folder, so runs on different inputs never mix."""
-    import hashlib
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 # DuckDB SQL stating each result for the jobs above, over views named after the tables.
 
 PEOPLE_WORD_COUNT_SQL = r"""
@@ -251,8 +240,8 @@ GROUP BY word
 """
 
 
-def people_table_to_index(spark: SparkSession, data_dir: str, source: JdbcTable | None = None,
-                          index: SearchIndex | None = None, ranges: int = 8) -> DataFrame:
+def people_table_to_index(spark: SparkSession, data_dir: str, index: SearchIndex, source: JdbcTable | None = None,
+                          ranges: int = 8) -> DataFrame:
     """Copy the whole people table into a search index, one document per row.
 
     With a JDBC ``source`` the table is read in ``ranges`` disjoint id ranges in parallel;
@@ -264,11 +253,10 @@ def people_table_to_index(spark: SparkSession, data_dir: str, source: JdbcTable
         rows = read_ranges(spark, source, "id", ranges)
     else:
         rows = people_lines_to_table(spark, data_dir)
-    index = index or SearchIndex(workspace.new_run_dir(spark, "indexes", "people_rows"))
-    write_index(rows.select("id", "name", "age"), index)
+    index.write(rows.select("id", "name", "age"))
     schema = StructType([StructField("id", IntegerType()), StructField("name", StringType()),
                          StructField("age", IntegerType())])
-    return read_index(spark, index, schema)
+    return index.read(spark, schema)
 
 
 # DuckDB SQL stating each result over views named after the tables.  Fields split like the jobs:

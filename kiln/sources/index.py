@@ -1,97 +1,47 @@
-"""Search-index sink and source.
-
-* ``elasticsearch`` writes and reads through the Elasticsearch Spark connector (its jar must be on the
-  classpath).  Documents get the id column as ``es.mapping.id``, so a rerun replaces documents instead of
-  adding copies; a missing index reads as empty.
-* ``table`` keeps the documents as a Parquet table in the shared folder, for clusters without a search
-  server.  Every write makes the table anew, so reading is one scan however often it was written.
-"""
+"""Search indexes, through the Elasticsearch Spark connector (its jar must be on the classpath)."""
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kiln.workspace import newest, record_newest, run_id
-
 ES_FORMAT = "org.elasticsearch.spark.sql"
 
 
+def stale_documents(indexed: DataFrame, documents: DataFrame, id_column: str) -> DataFrame:
+    """Ids of indexed documents that ``documents`` no longer holds."""
+    return indexed.select(id_column).join(documents, id_column, "left_anti")
+
+
 @dataclass(frozen=True)
 class SearchIndex:
-    """Where an index lives: ``location`` is a folder (table) or an index name (elasticsearch)."""
+    """An index by name; ``options`` are the connector's, such as node list and credentials."""
 
-    location: str
-    backend: str = "table"
+    name: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def __post_init__(self):
-        if self.backend not in ("table", "elasticsearch"):
-            raise ValueError(f"unknown index backend {self.backend!r}")
-
-    @property
-    def name(self) -> str:
-        return f"indexes/{hashlib.sha1(self.location.rstrip('/').encode()).hexdigest()}"
-
-
-def es_write_options(index: SearchIndex, id_column: str | None, operation: str = "index") -> dict[str, str]:
-    """Connector options for a write: node list and credentials from ``index.options``, the id mapping."""
-    opts = {"es.index.auto.create": "true", **index.options}
-    if id_column:
-        opts["es.mapping.id"] = id_column
-        opts.setdefault("es.write.operation", operation)
-    return opts
-
-
-def es_read_options(index: SearchIndex) -> dict[str, str]:
-    return {"es.index.read.missing.as.empty": "true", **index.options}
-
-
-def _send(df: DataFrame, index: SearchIndex, id_column: str | None, operation: str = "index") -> None:
-    df.write.format(ES_FORMAT).options(**es_write_options(index, id_column, operation)).mode("append").save(index.location)
-
-
-def _save(df: DataFrame, index: SearchIndex) -> None:
-    path = f"{index.location.rstrip('/')}/run={run_id()}"
-    df.write.parquet(path)
-    record_newest(df.sparkSession, index.name, path)
-
-
-def write_index(df: DataFrame, index: SearchIndex, id_column: str | None = None) -> None:
-    """Write one document per row; with ``id_column`` (one row per id) they replace those with their ids."""
-    if index.backend == "elasticsearch":
-        _send(df, index, id_column)
-        return
-    path = newest(df.sparkSession, index.name)
-    if path is None:
-        _save(df, index)
-        return
-    before = df.sparkSession.read.parquet(path)
-    kept = before.join(df.select(id_column), id_column, "left_anti") if id_column else before
-    _save(kept.unionByName(df, allowMissingColumns=True), index)
-
-
-def replace_index(df: DataFrame, index: SearchIndex, id_column: str) -> None:
-    """Make the index hold one document per row of ``df`` and no others; writing twice changes nothing."""
-    if index.backend == "table":
-        _save(df, index)
-        return
-    stale = read_index(df.sparkSession, index).select(id_column).join(df, id_column, "left_anti")
-    _send(stale, index, id_column, "delete")
-    _send(df, index, id_column)
-
-
-def read_index(spark: SparkSession, index: SearchIndex, schema: StructType | None = None) -> DataFrame:
-    """The index's current documents as a table; a missing index gives no rows.
-
-    With ``schema`` the documents are read with it (and an empty table has it).
-    """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    if index.backend == "elasticsearch":
-        return reader.format(ES_FORMAT).options(**es_read_options(index)).load(index.location)
-    path = newest(spark, index.name)
-    return spark.createDataFrame([], schema or StructType([])) if path is None else reader.parquet(path)
+    def write_options(self, id_column: str | None, operation: str = "index") -> dict[str, str]:
+        opts = {"es.index.auto.create": "true", **self.options}
+        if id_column:
+            opts["es.mapping.id"] = id_column
+            opts.setdefault("es.write.operation", operation)
+        return opts
+
+    def read_options(self) -> dict[str, str]:
+        return {"es.index.read.missing.as.empty": "true", **self.options}
+
+    def write(self, df: DataFrame, id_column: str | None = None, operation: str = "index") -> None:
+        """Write one document per row; with ``id_column`` (one row per id) they replace those with their ids."""
+        df.write.format(ES_FORMAT).options(**self.write_options(id_column, operation)).mode("append").save(self.name)
+
+    def replace(self, df: DataFrame, id_column: str) -> None:
+        """Make the index hold one document per row of ``df`` and no others; writing twice changes nothing."""
+        self.write(stale_documents(self.read(df.sparkSession), df, id_column), id_column, "delete")
+        self.write(df, id_column)
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """The current documents, with ``schema`` if given; a missing index gives no rows."""
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        return reader.format(ES_FORMAT).options(**self.read_options()).load(self.name)

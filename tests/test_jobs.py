@@ -31,7 +31,7 @@ def _norm(rows):
 @pytest.mark.parametrize("job, sql", [
     (people.people_typed_parse_or_null, people.PEOPLE_TYPED_PARSE_SQL),
     (people.word_count_by_frequency, people.WORD_COUNT_BY_FREQUENCY_SQL),
-    (people.people_lines_to_index, people.PEOPLE_LINES_TO_INDEX_SQL),
+    (lambda spark, folder: people.people_index_documents(people.people_lines(spark, folder)), people.PEOPLE_LINES_TO_INDEX_SQL),
     (people.student_pipe_parse, people.STUDENT_PIPE_PARSE_SQL),
     (prices.price_quote, prices.PRICE_QUOTE_SQL),
     (prices.cheapest_price_per_game, prices.CHEAPEST_PRICE_PER_GAME_SQL),

@@ -6,7 +6,7 @@ from kiln.operators.merge import version_history
 from kiln.plans.catalogue import search_documents
 from kiln.plans.people import merge_people
 from kiln.plans.routes import islands
-from kiln.sources.index import SearchIndex, read_index, replace_index
+from kiln.sources.index import stale_documents
 
 DAY = [dt.date(2025, 3, d) for d in range(1, 8)]
 EXTRACT = "extract_date date, mode string, id long, age int, name string, phone string, email string, extracted_at timestamp"
@@ -46,18 +46,16 @@ def test_islands_with_markers_loops_and_lone_vertices(spark):
                    "i": ("i", 2), "j": ("i", 2)}
 
 
-def test_search_documents_and_games_that_leave_the_index(spark, scratch_dir):
+def test_search_documents_and_games_that_leave_the_index(spark):
     game = "game_id string, game_name string, language string, download_times long, create_datetime string, delete_flag int"
     entries = spark.createDataFrame([("Moon", 9), ("Moon", 7), ("moon", 1)], "name string, price int")
     ratings = spark.createDataFrame([("g1", 4.0), ("g1", 4.0), ("g1", 1.0), ("g1", None), ("gone", 5.0)], "item_id string, rating double")
     games = [("g1", " Moon ", "", 3, "2025-08-03T11:17:19.500+0800", 0), ("g1", " Moon ", "", 3, "2025-08-03T11:17:19.500+0800", 0),
              ("g2", "Sun", "en", 1, "2025-08-03 11:17:19", 0), ("g3", "", None, 0, "soon", 0), ("g4", "Moon", "en", 0, "", 1)]
     documents = lambda rows: search_documents(spark.createDataFrame(rows, game), entries, ratings)
-    index = SearchIndex(f"{scratch_dir}/games")
-    replace_index(documents(games), index, "game_id")
-    got = {r.game_id: tuple(r)[1:] for r in read_index(spark, index).collect()}
+    got = {r.game_id: tuple(r)[1:] for r in documents(games).collect()}
     at = dt.datetime(2025, 8, 3, 3, 17, 19, tzinfo=dt.timezone.utc).timestamp()
     assert {k: v[:3] + (v[3] and v[3].timestamp(),) + v[4:] for k, v in got.items()} == {
         "g1": (" Moon ", None, 3, at + 0.5, 7, 3, 3.0), "g2": ("Sun", "en", 1, at, None, 0, None), "g3": (None, None, 0, None, None, 0, None)}
-    replace_index(documents(games[2:3]), index, "game_id")
-    assert [r.game_id for r in read_index(spark, index).collect()] == ["g2"]
+    left = stale_documents(documents(games), documents(games[2:3]), "game_id")
+    assert sorted(r.game_id for r in left.collect()) == ["g1", "g3"]

@@ -1,6 +1,4 @@
-import pytest
-
-from kiln.sources.index import SearchIndex, es_write_options, read_index, write_index
+from kiln.sources.index import SearchIndex
 from kiln.sources.jdbc import range_predicates
 
 
@@ -16,28 +14,13 @@ def test_range_predicates_cover_every_key_once():
     assert range_predicates("id", 7, 7, 4) == ["id IS NOT NULL", "id IS NULL"]
 
 
-def test_file_index_upsert_replaces_documents(spark, scratch_dir):
-    index = SearchIndex(f"{scratch_dir}/idx")
-    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc bigint, v string")
-    write_index(docs, index, id_column="doc")
-    write_index(spark.createDataFrame([(2, "b2"), (3, None)], "doc bigint, v string"), index, id_column="doc")
-    got = sorted((r.doc, r.v) for r in read_index(spark, index, docs.schema).collect())
-    assert got == [(1, "a"), (2, "b2"), (3, None)]
-
-
-def test_file_index_without_ids_keeps_repeats_and_missing_is_empty(spark, scratch_dir):
-    index = SearchIndex(f"{scratch_dir}/rows")
-    rows = spark.createDataFrame([(1,), (1,)], "x int")
-    write_index(rows, index)
-    assert read_index(spark, index, rows.schema).count() == 2
-    assert read_index(spark, SearchIndex(f"{scratch_dir}/missing"), rows.schema).count() == 0
-
-
 def test_connector_options():
-    opts = es_write_options(SearchIndex("games", "elasticsearch", {"es.nodes": "n1:9200"}), "game_id")
-    assert opts["es.mapping.id"] == "game_id" and opts["es.nodes"] == "n1:9200"
-    with pytest.raises(ValueError):
-        SearchIndex("x", "solr")
+    index = SearchIndex("games", {"es.nodes": "n1:9200"})
+    opts = index.write_options("game_id")
+    assert opts["es.mapping.id"] == "game_id" and opts["es.nodes"] == "n1:9200" and opts["es.write.operation"] == "index"
+    assert index.write_options("game_id", "delete")["es.write.operation"] == "delete"
+    assert "es.mapping.id" not in index.write_options(None)
+    assert index.read_options() == {"es.index.read.missing.as.empty": "true", "es.nodes": "n1:9200"}
 
 
 def test_landing_date_reader_touches_one_date(spark, scratch_dir):
