@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,6 +50,15 @@ def byte_level_encoding(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+def joined_binary(values: Iterable[bytes]) -> pa.Array:
+    """An Arrow array of ``values`` that never holds them twice; together they must stay below 2 GB."""
+    data, ends = bytearray(), array("i", [0])
+    for value in values:
+        data += value
+        ends.append(len(data))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 _ENCODINGS: dict[str, tiktoken.Encoding] = {}
 
 
@@ -66,7 +76,9 @@ def byte_level_ids(text: str | Column, tokenizer_file: str, end_id: int) -> Colu
         if tokenizer_file not in _ENCODINGS:
             _ENCODINGS[tokenizer_file] = byte_level_encoding(spec.value)
         encode = _ENCODINGS[tokenizer_file].encode_to_numpy
-        return pa.array((encode(x.as_py() or "", allowed_special="all").tobytes() + end for x in texts), pa.binary())
+        ids = joined_binary(encode(x.as_py() or "", allowed_special="all").tobytes() + end for x in texts)
+        pa.default_memory_pool().release_unused()  # a worker would hold on to the batches it has done
+        return ids
     return of(text)
 
 
