@@ -198,3 +198,9 @@ def test_collocations_equal_counting_everything(spark, save, monkeypatch):
 def test_no_collocations_in_empty_tables(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert phrases.collocations(spark.createDataFrame([("a b", None)], "text string, lang string")).count() == 0
+
+
+def test_joined_binary_keeps_every_value():
+    values = [b"", b"ab", b"\0", b"", b"c" * 70_000]
+    assert bins.joined_binary(iter(values)).to_pylist() == values
+    assert bins.joined_binary(iter([])).to_pylist() == []
