@@ -1,17 +1,13 @@
 """Phrases whose words stand together more often than their parts suggest (collocations), per language.
 
-Three passes over the texts, each vectorised over all positions of a chunk of texts:
+Two passes over the texts, however many phrases there are, each vectorised over all positions of a chunk of texts:
 
 1. Every phrase is hashed, and equal hashes are counted.  Counting by hash can only count too much, so a
    phrase whose hash stays below the least count is not frequent.  What remains is a bit per hash: a filter
    of fixed size, however large the corpus.
-2. Phrases that pass the filter, and whose shorter parts all do (the Apriori rule), are candidates.  None
-   that is frequent is lost.
-3. Candidates are counted exactly.  They are dealt to shards of bounded size, and each shard becomes a
-   double-array trie that is broadcast.  All positions at which a word begins walk down the trie together,
-   one character a step; the accepting states that they pass are counted, and Spark adds up the counts.
-
-More candidates make more shards, and every shard reads the texts once more.
+2. Phrases that pass the filter, and whose shorter parts all do (the Apriori rule), are counted exactly: each
+   task numbers its words and adds up equal phrases, and Spark brings the partial counts of a phrase together.
+   None that is frequent is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +30,7 @@ from kiln.workspace import write_step
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 BLANK, BREAK = 32, 10
 CHUNK_BYTES = 512 << 10
-#: Hashed phrases that a task gathers before it counts and hands them on.
+#: Phrases that a task gathers before it counts and hands them on.
 GATHERED = 3 << 20
 #: The filter has 2**27 bits, 16 MB.
 FILTER_BITS = 27
@@ -159,9 +156,8 @@ def _frequent_bits(least: int, slice_bits: int):
     return bits
 
 
-def _frequent_filter(texts: DataFrame, least: int, most_words: int) -> np.ndarray:
+def _frequent_filter(texts: DataFrame, size: int, least: int, most_words: int) -> np.ndarray:
     """A bit for the first ``FILTER_BITS`` bits of every phrase's hash: 0 if no such phrase is frequent."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slice_bits = min(max(6, (size >> 24).bit_length()), FILTER_BITS - 3)
     counts = texts.mapInArrow(_hash_counts(most_words, slice_bits), "slice int, hashes binary, counts binary")
     slices = counts.groupBy("slice").applyInArrow(_frequent_bits(min(least, 255), slice_bits), "slice int, bits binary")
@@ -172,177 +168,119 @@ def _frequent_filter(texts: DataFrame, least: int, most_words: int) -> np.ndarra
     return bits
 
 
-def _candidates(passing, most_words: int):
-    """Each phrase that may be frequent, once a task, and (without a phrase) the number of words of each group."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen, totals = passing.value, np.array([2 ** 64 - 1], dtype=np.uint64), {}
-        for chunk in _chunks(batches):
-            for name, n in zip(chunk.groups, np.bincount(chunk.group, minlength=len(chunk.groups)).tolist()):
-                totals[name] = totals.get(name, 0) + n
-            may = np.ones(len(chunk.start) + 1, dtype=bool)
-            found = []
-            for size, (first, hashes) in enumerate(chunk.phrase_hashes(most_words), 1):
-                at = hashes >> np.uint64(64 - FILTER_BITS)
-                hot = (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-                hot &= may[first] & may[first + (size > 1)]
-                may = np.zeros(len(may), dtype=bool)
-                may[first[hot]] = True
-                new, where = np.unique(hashes[hot], return_index=True)
-                unseen = new != seen[np.searchsorted(seen[:-1], new)]
-                found.append((size, first[hot][where[unseen]], new[unseen]))
-            # Both parts are sorted runs, which a stable sort merges in one pass.
-            seen = np.sort(np.concatenate([seen, np.sort(np.concatenate([hashes for _, _, hashes in found]))]), kind="stable")
-            text = chunk.text.tobytes()
-            for size, first, _ in found:
-                spans = zip(chunk.start[first].tolist(), chunk.end[first + size - 1].tolist())
-                names = pa.array(chunk.groups, pa.string()).take(pa.array(chunk.group[first]))
-                yield pa.RecordBatch.from_arrays(
-                    [names, pa.array([text[a:b] for a, b in spans], pa.binary()).cast(pa.string()),
-                     pa.array(np.full(len(first), size, dtype=np.int64))], ["group", "phrase", "words"])
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.string()), pa.nulls(len(totals), pa.string()),
-                                          pa.array(list(totals.values()), pa.int64())], ["group", "phrase", "words"])
-    return find
-
-
-class Trie:
-    """A double-array trie: from ``state``, character c leads to ``base[state] + c`` if ``check`` there is ``state``.
-
-    ``key[state]`` is the number of the key that ends there, or -1.
-    """
-
-    def __init__(self, keys: list[bytes]):
-        order = sorted(range(len(keys)), key=keys.__getitem__)
-        text = np.frombuffer(b"".join([keys[i] for i in order]) + b"\0", dtype=np.uint8)
-        length = np.array([len(keys[i]) for i in order], dtype=np.int64)
-        start = np.cumsum(length) - length
-        node, parents, codes, nodes = np.zeros(len(keys), dtype=np.int64), [], [], 1
-        live, depth = np.flatnonzero(length > 0), 0
-        while len(live):
-            parent, code = node[live], text[start[live] + depth]
-            new = np.r_[True, (parent[1:] != parent[:-1]) | (code[1:] != code[:-1])]
-            node[live] = nodes + np.cumsum(new) - 1
-            parents.append(parent[new])
-            codes.append(code[new])
-            nodes += len(parents[-1])
-            depth += 1
-            live = live[length[live] > depth]
-        parent = np.concatenate(parents) if parents else np.empty(0, dtype=np.int64)
-        code = np.concatenate(codes).astype(np.int64) if codes else parent
-        node_base, cell = self._placed(parent, code, nodes)
-        state = np.r_[0, cell]
-        self.base = np.zeros(cell.max(initial=0) + 512, dtype=np.int32)
-        self.check = np.full(len(self.base), -1, dtype=np.int32)
-        self.key = np.full(len(self.base), -1, dtype=np.int32)
-        self.base[state] = node_base
-        self.check[cell] = state[parent]
-        self.key[state[node]] = order
-
-    @staticmethod
-    def _placed(parent: np.ndarray, code: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
-        """A base for every node and a cell for every child, no two in one cell; cells below 256 stay free.
-
-        Nodes with many children draw bases first, all at once, and draw again where they collide; nodes
-        with one child take the cells that are left.
-        """
-        room, draw = 1024 + 3 * len(code) // 2, np.random.default_rng(0)
-        base, cell = np.zeros(nodes, dtype=np.int64), np.zeros(len(code), dtype=np.int64)
-        used, owner = np.zeros(room + 256, dtype=bool), np.zeros(room + 256, dtype=np.int64)
-        used[:256] = True
-        first = np.flatnonzero(np.r_[True, parent[1:] != parent[:-1]]) if len(parent) else parent
-        count = np.diff(np.r_[first, len(parent)])
-        for least, most in [(65, 256), (17, 64), (5, 16), (3, 4), (2, 2)]:
-            waiting = np.flatnonzero((count >= least) & (count <= most))
-            while len(waiting):
-                now = waiting[:max(1, room // (8 * least))]
-                size = count[now]
-                at = np.cumsum(size) - size
-                edge = np.repeat(first[now] - at, size) + np.arange(size.sum())
-                drawn = draw.integers(256, room, len(now))
-                cells = np.repeat(drawn, size) + code[edge]
-                who = np.repeat(np.arange(len(now)), size)
-                owner[cells] = who
-                fits = np.logical_and.reduceat(~used[cells] & (owner[cells] == who), at)
-                taken = np.repeat(fits, size)
-                used[cells[taken]] = True
-                cell[edge[taken]] = cells[taken]
-                base[parent[first[now[fits]]]] = drawn[fits]
-                waiting = np.r_[now[~fits], waiting[len(now):]]
-        alone = first[count == 1]
-        free = np.flatnonzero(~used)
-        cell[alone] = free[:len(alone)]
-        base[parent[alone]] = cell[alone] - code[alone]
-        return base, cell
-
-    def state_of(self, key: bytes) -> int:
-        """The state that a key's characters lead to from the root, or -1."""
-        state = 0
-        for c in key:
-            following = int(self.base[state]) + c
-            if self.check[following] != state:
-                return -1
-            state = following
-        return state
-
-    def met(self, text: np.ndarray, at: np.ndarray, state: np.ndarray) -> np.ndarray:
-        """Numbers of the keys that end before a separator on the ways from the given positions and states."""
-        found = []
-        while len(at):
-            c = text[at]
-            ended = self.key[state[(c == BLANK) | (c == BREAK)]]
-            found.append(ended[ended >= 0])
-            following = self.base[state] + c
-            on = self.check[following] == state
-            at, state = at[on] + 1, following[on]
-        return np.concatenate(found) if found else np.empty(0, dtype=np.int32)
-
-
-def _group_key(group: str) -> bytes:
-    return group.encode() + b"\xff"
-
-
-def _counted(shard):
-    """How often each phrase of the shard's trie occurs in the task's texts."""
+@dataclass
+class _Gathered:
+    """Words of several chunks, and for 1 to ``most_words`` words the phrases among them that may be frequent."""
+
+    most_words: int
+
+    def __post_init__(self) -> None:
+        self.n_words, self.words, self.groups, self.group = 0, [], {}, []
+        self.first: list[list[np.ndarray]] = [[] for _ in range(self.most_words)]
+        self.slices: list[list[np.ndarray]] = [[] for _ in range(self.most_words)]
+
+    def add(self, chunk: Chunk, bits: np.ndarray, slices: int) -> None:
+        may = np.ones(len(chunk.start) + 1, dtype=bool)
+        for size, (first, hashes) in enumerate(chunk.phrase_hashes(self.most_words), 1):
+            at = hashes >> np.uint64(64 - FILTER_BITS)
+            hot = (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+            hot &= may[first] & may[first + (size > 1)]
+            may = np.zeros(len(may), dtype=bool)
+            may[first[hot]] = True
+            self.first[size - 1].append(first[hot] + self.n_words)
+            self.slices[size - 1].append((hashes[hot] % np.uint64(slices)).astype(np.uint32))
+        text = chunk.text.copy()
+        text[chunk.end] = BLANK
+        borders = np.r_[chunk.start, len(text)].astype(np.int32)
+        self.words.append(pa.Array.from_buffers(pa.binary(), len(chunk.start), [None, pa.py_buffer(borders), pa.py_buffer(text)]))
+        numbers = np.array([self.groups.setdefault(name, len(self.groups)) for name in chunk.groups], dtype=np.int64)
+        self.group.append(numbers[chunk.group])
+        self.n_words += len(chunk.start)
+
+    def counted(self) -> Iterator[pa.RecordBatch]:
+        """How often each phrase was met, packed by group and slice; the empty phrase stands for all words."""
+        encoded = pa.chunked_array(self.words, pa.binary()).dictionary_encode().combine_chunks()
+        word, spelt = encoded.indices.to_numpy().astype(np.int64), pc.binary_slice(encoded.dictionary, 0, -1)
+        before = np.concatenate(self.group)
+        names, totals = list(self.groups), np.bincount(before, minlength=len(self.groups))
+        yield _packed(names, np.arange(len(names)), np.zeros(len(names), dtype=np.uint32), pa.array([b""] * len(names)), totals)
+        group, phrases = np.arange(len(names)), None
+        for size in range(self.most_words):
+            first = np.concatenate(self.first[size])
+            if not len(first):
+                return
+            # A phrase is the number of its beginning and its last word, so equal numbers are equal phrases.
+            keys, where, number, counts = np.unique(before[first] << 32 | word[first + size], return_index=True,
+                                                    return_inverse=True, return_counts=True)
+            before[first] = number
+            begin, last = keys >> 32, spelt.take(pa.array(keys & 0xFFFFFFFF))
+            group = group[begin]
+            phrases = last if phrases is None else pc.binary_join_element_wise(phrases.take(pa.array(begin)), last, b" ")
+            yield _packed(names, group, np.concatenate(self.slices[size])[where], phrases, counts)
+
+
+def _packed(names: list[str], group: np.ndarray, slices: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    """One row for each group and slice, with its phrases as lines; neighbours begin alike, which compresses well."""
+    place = group.astype(np.int64) << 32 | slices
+    order = np.argsort(place, kind="stable")
+    place, counts = place[order], counts[order].astype(np.int64)
+    lines = pc.binary_join_element_wise(phrases.take(pa.array(order)), b"", b"\n")
+    borders, text = np.frombuffer(lines.buffers()[1], dtype=np.int32), lines.buffers()[2].to_pybytes() if len(lines) else b""
+    starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+    spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(place)]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([names[i] for i in (place[starts] >> 32).tolist()], pa.string()), pa.array(place[starts] & 0xFFFFFFFF, pa.int64()),
+         pa.array([text[borders[a]:borders[b]] for a, b in spans], pa.binary()),
+         pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], ["group", "slice", "phrases", "counts"])
+
+
+def _phrase_counts(passing, most_words: int, slices: int):
+    """Counts of the phrases that pass the filter, added up over as many words as a task gathers."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, ids = shard.value
-        counts = np.zeros(len(ids), dtype=np.int64)
+        gathered = _Gathered(most_words)
         for chunk in _chunks(batches):
-            roots = np.array([trie.state_of(_group_key(name)) for name in chunk.groups], dtype=np.int32)[chunk.group]
-            known = roots >= 0
-            counts += np.bincount(trie.met(chunk.text, chunk.start[known], roots[known]), minlength=len(ids))
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(counts[some])], ["id", "n"])
+            gathered.add(chunk, passing.value, slices)
+            if gathered.n_words * most_words >= GATHERED:
+                yield from gathered.counted()
+                gathered = _Gathered(most_words)
+        if gathered.n_words:
+            yield from gathered.counted()
     return count
 
 
+def _summed(least: int):
+    """The phrases of one group and slice that were met ``least`` times or more in all, and the empty phrase."""
+    def add(part: pa.Table) -> pa.Table:
+        text = np.frombuffer(b"".join(x.as_buffer() for x in part["phrases"]), dtype=np.uint8)
+        borders = np.r_[0, np.flatnonzero(text == BREAK) + 1]
+        lines = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1,
+                                      [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(text)])
+        counts = np.frombuffer(b"".join(x.as_buffer() for x in part["counts"]), dtype=np.int64)
+        found = pa.table({"phrase": lines, "n": counts}).group_by("phrase").aggregate([("n", "sum")])
+        phrase = pc.binary_slice(found["phrase"].cast(pa.binary()), 0, -1).cast(pa.string())
+        words = pc.if_else(pc.equal(phrase, ""), 0, pc.add(pc.count_substring(phrase, " "), 1)).cast(pa.int64())
+        result = pa.table({"group": pa.repeat(part["group"][0], len(phrase)), "phrase": phrase, "words": words, "n": found["n_sum"]})
+        return result.filter(pc.or_(pc.greater_equal(result["n"], least), pc.equal(words, 0)))
+    return add
+
+
 def phrase_counts(df: DataFrame, text: str, group: str, least: int = 10, most_words: int = 3,
                   shard_phrases: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``most_words`` words that occur ``least`` times or more in a group, and the groups' words.
 
-    The first table has ``group, phrase, words, n``, the second ``group, n``.  Tries hold about
-    ``shard_phrases`` phrases each.
+    The first table has ``group, phrase, words, n``, the second ``group, n``.  Counts are added up in slices of
+    about ``shard_phrases`` partial counts.
     """
-    spark = df.sparkSession
     texts = df.select(F.coalesce(F.col(group), F.lit("und")).alias("group"), F.col(text).alias("text")).filter("text != ''")
-    passing = spark.sparkContext.broadcast(_frequent_filter(texts, least, most_words))
-    found = write_step(texts.mapInArrow(_candidates(passing, most_words), "group string, phrase string, words long"),
-                       "phrase-candidates")
-    totals = found.filter("phrase is null").groupBy("group").agg(F.sum("words").alias("n"))
-    candidates = write_step(found.filter("phrase is not null").distinct().withColumn("id", F.monotonically_increasing_id()),
-                            "phrases")
-    shards = -(-candidates.count() // shard_phrases)
-    counts = None
-    for number in range(shards):
-        part = candidates.filter(F.pmod(F.xxhash64("group", "phrase"), F.lit(shards)) == number).toArrow()
-        keys = [_group_key(name) + phrase.encode() for name, phrase in
-                zip(part["group"].to_pylist(), part["phrase"].to_pylist())]
-        shard = spark.sparkContext.broadcast((Trie(keys), part["id"].to_numpy()))
-        partial = texts.mapInArrow(_counted(shard), "id long, n long")
-        summed = write_step(partial.groupBy("id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least), "phrase-counts")
-        shard.unpersist()
-        counts = summed if counts is None else counts.unionByName(summed)
-    if counts is None:
-        return candidates.select("group", "phrase", "words", F.lit(0).cast("long").alias("n")), totals
-    return write_step(candidates.join(counts, "id").select("group", "phrase", "words", "n"), "frequent-phrases"), totals
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passing = df.sparkSession.sparkContext.broadcast(_frequent_filter(texts, size, least, most_words))
+    # Texts give about one partial count for every 16 bytes.
+    slices = max(32, -(-size // (16 * shard_phrases)))
+    partial = texts.mapInArrow(_phrase_counts(passing, most_words, slices),
+                               "group string, slice long, phrases binary, counts binary")
+    counts = write_step(partial.groupBy("group", "slice").applyInArrow(
+        _summed(least), "group string, phrase string, words long, n long"), "frequent-phrases")
+    return counts.filter("words > 0"), counts.filter("words = 0").select("group", "n")
 
 
 def collocations(df: DataFrame, text: str = "text", group: str = "lang", least: int = 10, most_words: int = 3,

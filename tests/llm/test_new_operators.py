@@ -12,6 +12,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kiln.llm import bins, manifest, phrases
@@ -195,6 +196,22 @@ def test_collocations_equal_counting_everything(spark, save, monkeypatch):
     assert {(r.group, r.phrase): r.n for r in phrases.phrase_counts(docs, "text", "lang", shard_phrases=100)[0].collect()} == counts
 
 
+def test_more_phrases_do_not_read_the_texts_more_often(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(text):
+        reads.add(1)
+        return text
+    rows = spark.createDataFrame([(f"w{i % 40} v{i % 60} " * 3, "en") for i in range(1200)], "text string, lang string")
+    texts = rows.select(F.udf(noted, "string")("text").alias("text"), "lang")
+    found = []
+    for size in (1_000_000, 10):
+        before = reads.value
+        assert phrases.phrase_counts(texts, "text", "lang", shard_phrases=size)[0].count() > 100
+        found.append(reads.value - before)
+    assert found[0] == found[1]
+
+
 def test_no_collocations_in_empty_tables(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert phrases.collocations(spark.createDataFrame([("a b", None)], "text string, lang string")).count() == 0
