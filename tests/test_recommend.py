@@ -4,6 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.operators import pairs
 from kiln.operators import recommend as rec
 from kiln.plans import games
 
@@ -96,3 +97,25 @@ def test_any_tile_size_gives_the_scores_of_the_sql(spark, small_dir, side, users
 def test_no_ratings_give_no_recommendations(spark):
     nothing = rec.user_item_prefs(spark.createDataFrame([], "user_id string, item_id string, rating double"))
     assert rec.recommend_top_n(nothing).count() == rec.recommend_all(nothing).count() == 0
+
+
+def test_pairs_are_shuffled_once(spark, prefs):
+    keyed = prefs.withColumn("item_key", F.ascii("item_id").cast("long")).drop("item_id").localCheckpoint()
+    plan = rec.keyed_similarity(keyed, "cosine")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("FlatMapGroupsInArrow") == 1
+
+
+def test_pairs_made_in_many_pieces_add_up(spark, monkeypatch):
+    ratings = [(f"u{u}", i, 1 + (u + i) % 2, float(u % 5), float(u % 5) ** 2) for u in range(30) for i in range(u % 13) if (u * i) % 3]
+    want = {}
+    for u, i, n, a, aa in ratings:
+        for v, j, m, b, bb in ratings:
+            if u == v and i < j:
+                shared, sqdiff = want.get((i, j), (0, 0.0))
+                want[i, j] = shared + n * m, sqdiff + m * aa - 2 * a * b + n * bb
+    keyed = spark.createDataFrame(ratings, "user_id string, item_key long, cnt long, rsum double, rsq double")
+    monkeypatch.setattr(pairs, "MADE_PAIRS", 7)
+    monkeypatch.setattr(pairs, "SLICE_PAIRS", 5)
+    for hot_user_rows in (3, 20000):
+        got = {(r.ik, r.jk): (r.shared, r.sqdiff) for r in pairs.pair_sums(keyed, ["shared", "sqdiff"], hot_user_rows).collect()}
+        assert got == want
