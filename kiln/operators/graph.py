@@ -71,7 +71,8 @@ def _out_edges(reached: DataFrame, edges: DataFrame, hot: DataFrame) -> DataFram
     copies = F.when(F.col(SALTS).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1))
     copied = (reached.withColumnRenamed("node", "src").join(hot, "src", "left")
               .withColumn(SALT, F.explode(copies)).drop(SALTS))
-    return edges.join(copied, ["src", SALT]).drop(SALT)
+    # Sent to every task, all routes and reached vertices would pass through the driver, some in every round.
+    return edges.join(copied.hint("merge"), ["src", SALT]).drop(SALT)
 
 
 def _distances(source: DataFrame, edges: DataFrame, hot: DataFrame, max_rounds: int) -> DataFrame:
@@ -87,7 +88,7 @@ def _distances(source: DataFrame, edges: DataFrame, hot: DataFrame, max_rounds:
                   .groupBy("node").agg(least).select("node", "route.*"))
         known = reader.parquet(folder).select("node", F.struct("distance", "hops").alias("known"))
         as_good = (offers["node"] == known["node"]) & (known["known"] <= F.struct(offers["distance"], offers["hops"]))
-        offers.join(known, as_good, "left_anti").write.parquet(f"{folder}/round={number}")
+        offers.join(known.hint("merge"), as_good, "left_anti").write.parquet(f"{folder}/round={number}")
         if reader.parquet(f"{folder}/round={number}").isEmpty():
             return write_step(reader.parquet(folder).groupBy("node").agg(least).select("node", "route.*"), "best-distances")
     raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
@@ -99,14 +100,14 @@ def _routes(source: DataFrame, best: DataFrame, edges: DataFrame, hot: DataFrame
         "src", F.col("dst").alias("node"), (F.col("distance") + F.col("weight")).alias("distance"),
         (F.col("hops") + 1).alias("hops")).distinct()
     last_steps = new_run_dir(best.sparkSession, "steps", "last-steps")
-    offers.join(best, ["node", "distance", "hops"]).select("src", "node", "hops").write.partitionBy("hops").parquet(last_steps)
+    offers.join(best.hint("merge"), ["node", "distance", "hops"]).select("src", "node", "hops").write.partitionBy("hops").parquet(last_steps)
     steps = best.sparkSession.read.schema("src string, node string, hops int").parquet(last_steps)
     folder = new_run_dir(best.sparkSession, "steps", "routes")
     reader = best.sparkSession.read.schema("node string, path array<string>, hops int")
     source.select("node", F.array("node").alias("path")).write.parquet(f"{folder}/hops=0")
     for hops in range(1, best.agg(F.max("hops")).first()[0] + 1):
         before = reader.parquet(f"{folder}/hops={hops - 1}").select(F.col("node").alias("src"), "path")
-        (steps.filter(F.col("hops") == hops).join(before, "src")
+        (steps.filter(F.col("hops") == hops).join(before.hint("merge"), "src")
          .groupBy("node").agg(F.min("path").alias("path"))
          .select("node", F.concat("path", F.array("node")).alias("path"))
          .write.parquet(f"{folder}/hops={hops}"))
@@ -126,7 +127,7 @@ def shortest_paths(edges: DataFrame, source: str, max_rounds: int | None = None,
         raise ValueError(f"unknown source vertex {source!r}")
     best = _distances(start, real, hot, nodes.count() + 1 if max_rounds is None else max_rounds)
     routes = _routes(start, best, real, hot).drop("hops")
-    return nodes.join(best, "node", "left").join(routes, "node", "left").select("node", "distance", "hops", "path")
+    return nodes.join(best.hint("merge"), "node", "left").join(routes.hint("merge"), "node", "left").select("node", "distance", "hops", "path")
 
 
 def route_report(paths: DataFrame, source: str) -> DataFrame:

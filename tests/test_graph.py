@@ -78,3 +78,11 @@ def test_salted_hub_edges_give_the_same_routes(spark, small_dir):
     plain = sorted(graph.shortest_paths(edges, "N0").collect())
     salted = sorted(graph.shortest_paths(edges, "N0", hot_vertex_edges=2).collect())
     assert plain == salted
+
+
+def test_reached_vertices_are_not_sent_through_the_driver(spark):
+    edges = _edges(spark, EDGES).selectExpr("src", "dst", "weight", "0 AS _salt")
+    hot = spark.createDataFrame([], "src string, _salts int")
+    reached = spark.createDataFrame([("hub", 0, 0)], "node string, distance long, hops int")
+    plan = graph._out_edges(reached, edges, hot)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [src" in plan
