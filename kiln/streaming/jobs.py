@@ -34,31 +34,30 @@ def start_hourly_rating_counts(spark: SparkSession, source_dir: str, schema: Str
                                interval: str | None = None) -> StreamingQuery:
     """Count ratings per game and event hour as files arrive; late rows are never dropped.
 
-    ``hour`` is the epoch-second ``ts`` truncated to the hour.  There is no watermark, so a row
-    arriving days late still updates its hour; the running totals live in the streaming state
-    (one row per game and hour).  Each micro-batch's updated totals go to ``BatchLog``.
+    ``hour`` is the epoch-second ``ts`` truncated to the hour.  Each micro-batch's own totals go to ``BatchLog`` and
+    readers add them up, so a row arriving days late still counts, and the stream keeps no state that grows with
+    the games and hours seen so far.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     ratings = reader.parquet(source_dir).filter(F.col("ts").isNotNull())
     hour = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
-    totals = (ratings.groupBy(F.col("item_id"), hour.alias("hour"))
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
-                   F.count("rating").alias("n_rated")))
-    log = BatchLog(f"{state_dir}/output")
-    writer = (totals.writeStream.outputMode("update")
-              .option("checkpointLocation", f"{state_dir}/checkpoint")
-              .foreachBatch(lambda df, batch_id: log.write(df, batch_id)))
+    log = BatchLog(f"{state_dir}/batch-totals")
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.groupBy("item_id", hour.alias("hour"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
+                       F.count("rating").alias("n_rated")), batch_id)
+    writer = ratings.writeStream.option("checkpointLocation", f"{state_dir}/batch-checkpoint").foreachBatch(write_totals)
     return _trigger(writer, available_now, interval).start()
 
 
 def hourly_rating_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current totals: per (game, hour) the values of the newest batch that updated them."""
-    rows = BatchLog(f"{state_dir}/output").committed_rows(spark, HOURLY_SCHEMA)
-    newest = rows.groupBy("item_id", "hour").agg(F.max(F.struct("batch_id", "n", "rating_sum", "n_rated")).alias("v"))
-    return newest.select("item_id", "hour", F.col("v.n").alias("n"),
-                         F.try_divide(F.col("v.rating_sum"), F.col("v.n_rated")).alias("mean_rating"))
+    """The current totals per game and hour, added up over all committed batches."""
+    rows = BatchLog(f"{state_dir}/batch-totals").committed_rows(spark, HOURLY_SCHEMA)
+    return (rows.groupBy("item_id", "hour")
+            .agg(F.sum("n").alias("n"), F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).alias("mean_rating")))
 
 
 def start_extract_merge(spark: SparkSession, source_dir: str, schema: StructType, state_dir: str,
