@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from kiln.operators import pairs
 from kiln.operators import recommend as rec
+from kiln.operators.block_scoring import tile_scores
+from kiln.operators.relational import top_n_per_group
 from kiln.plans import games
 
 
@@ -119,3 +121,15 @@ def test_pairs_made_in_many_pieces_add_up(spark, monkeypatch):
     for hot_user_rows in (3, 20000):
         got = {(r.ik, r.jk): (r.shared, r.sqdiff) for r in pairs.pair_sums(keyed, ["shared", "sqdiff"], hot_user_rows).collect()}
         assert got == want
+
+
+def test_only_scores_that_may_be_among_the_best_are_shuffled(spark):
+    # Invented ratings: everybody rates 3 of 8 popular items and 1 of 64 others.
+    ratings = [(u, i, 1, 1.0 + (u + i) % 4, 0.0) for u in range(200) for i in {u % 8 * 9, (u + 1) % 8 * 9, (u + 3 + u // 8) % 8 * 9, u * 7 % 72}]
+    keyed = spark.createDataFrame(ratings, "user_key long, item_key long, cnt long, rsum double, rsq double").localCheckpoint()
+
+    def best(rows):
+        return {(r.user_key, r.item_key, r.score) for r in top_n_per_group(rows, ["user_key"], [F.desc("score"), F.asc("item_key")], 2).collect()}
+    cut, whole = (tile_scores(keyed, keyed, "cooccurrence", 72, 2, side=side).localCheckpoint() for side in (8, 72))
+    assert best(cut) == best(whole) and len(best(whole)) == 400
+    assert cut.count() < 5 * 200  # nine blocks have 18 scores for every user
