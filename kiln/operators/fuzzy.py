@@ -11,10 +11,9 @@ With ``D_j`` the squared Euclidean distance of a point to centre ``j``:
 * cost of a round: ``sum u_j * D_j`` over points and centres, before the update.
 * stop when no centre moves more than ``eps``, or after ``max_rounds`` rounds.
 
-Each round is one pass over the points: the centres (``runs * k * dim`` numbers) travel as
-constants inside the plan, every point's distances and memberships are array expressions
-computed once per point, and the weighted sums per (run, centre) come out of one
-aggregation that Spark combines partition by partition before a tiny shuffle.  Several
+Each round is one pass over the points: the centres (``runs * k * dim`` numbers) travel with
+the tasks, which work out distances and memberships for many points at a time with NumPy and
+return one row of weighted sums per (run, centre), so a tiny shuffle adds them up.  Several
 runs share each pass.  Only the new centres (``runs * k`` rows) come back to the driver.
 """
 
@@ -22,15 +21,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.workspace import materialize
 
+# Ship this module's code inside the UDF, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MODEL_CLASS = "kiln.FuzzyCMeansModel"
 MODEL_VERSION = 1
 
@@ -137,12 +142,53 @@ class FitResult:
     run: int = 0
 
 
-def _entries(features: Column, runs: Column, m: float) -> Column:
-    """``run, cluster, u, d`` for every centre of every run: its place, the point's membership and distance."""
-    def of_run(centres: Column, run: Column) -> Column:
-        return _with(_distances_to(features, centres), lambda d: F.transform(memberships(d, m), lambda u, j: F.struct(
-            run.alias("run"), j.alias("cluster"), u.alias("u"), F.get(d, j).alias("d"))))
-    return F.flatten(F.transform(runs, of_run))
+def _shares(d: np.ndarray, m: float) -> np.ndarray:
+    """Memberships (see the module notes) for distances with a row for every point."""
+    if m == 1.0:
+        return (np.arange(d.shape[1]) == d.argmin(axis=1)[:, None]).astype(float)
+    least = d.min(axis=1, keepdims=True)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        u = np.where(d == least, 1.0, (least / d) ** (2.0 / (m - 1.0)))
+    return u / u.sum(axis=1, keepdims=True)
+
+
+def _summer(centres: Sequence[Sequence[Sequence[float]]], m: float, threshold: float):
+    """Weighted sums of a task's points for every centre of every run."""
+    every, dim = np.array([centre for run in centres for centre in run]), len(centres[0][0])
+    borders = np.cumsum([0, *map(len, centres)])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, cost, sums = np.zeros(len(every)), np.zeros(len(every)), np.zeros((len(every), dim))
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            d = np.zeros((len(x), len(every)))
+            for i in range(dim):
+                apart = x[:, i:i + 1] - every[:, i]
+                d += apart * apart
+            u = np.hstack([_shares(d[:, a:b], m) for a, b in zip(borders, borders[1:])])
+            cost += np.einsum("pc,pc->c", u, d)
+            if m != 1.0:
+                u[u <= threshold] = 0.0
+            weight += u.sum(axis=0)
+            sums += u.T @ x
+        yield pa.record_batch({"run": np.repeat(np.arange(len(centres)), np.diff(borders)),
+                               "cluster": np.concatenate([np.arange(len(run)) for run in centres]),
+                               "w": weight, "cost": cost, **{f"s{i}": sums[:, i] for i in range(dim)}})
+    return add
+
+
+def centre_sums(points: DataFrame, centres: Sequence[Sequence[Sequence[float]]], m: float, threshold: float,
+                features: str = "features") -> DataFrame:
+    """``run, cluster``, the weight ``w`` and ``cost`` of its points and their weighted sums ``s0, s1, ...``.
+
+    Points with another number of components than the centres, or with a null one, count for nothing.
+    """
+    dim = len(centres[0][0])
+    whole = (F.size(features) == dim) & ~F.exists(features, lambda x: x.isNull())
+    names = ["w", "cost", *[f"s{i}" for i in range(dim)]]
+    parts = points.filter(whole).select(F.col(features).cast("array<double>")).mapInArrow(
+        _summer(centres, m, threshold), ", ".join(["run long", "cluster long", *[f"{name} double" for name in names]]))
+    return parts.groupBy("run", "cluster").agg(*[F.sum(name).alias(name) for name in names])
 
 
 def fit(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m: float = 2.0, max_rounds: int = 20,
@@ -155,21 +201,13 @@ def fit(points: DataFrame, starts: Sequence[Sequence[Sequence[float]]], m: float
     sizes = [len(s) for s in starts]
     dim = len(starts[0][0])
     pts = materialize(points.filter(F.col(features).isNotNull()).select(features))
-    f = F.col(features)
     centres = [[list(map(float, c)) for c in s] for s in starts]
     active = list(range(len(starts)))
     rounds = [0] * len(starts)
     costs = [math.nan] * len(starts)
     threshold = eps * eps
     while active:
-        runs = F.expr(_constant([centres[r] for r in active]))
-        rows_per_centre = pts.select(f, F.inline(_entries(f, runs, m)))
-        u = F.col("u")
-        w = u if m == 1.0 else F.when(u > threshold, u).otherwise(0.0)
-        sums = (rows_per_centre.groupBy("run", "cluster")
-                .agg(F.sum(w).alias("w"), F.sum(u * F.col("d")).alias("cost"),
-                     *[F.sum(w * f[i]).alias(f"s{i}") for i in range(dim)])
-                .collect())
+        sums = centre_sums(pts, [centres[r] for r in active], m, threshold, features).collect()
         by_centre = {(active[row["run"]], row["cluster"]): row for row in sums}
         still = []
         for r in active:

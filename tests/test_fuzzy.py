@@ -94,3 +94,13 @@ def test_init_parallel_cost_is_reasonable(spark):
     start_cost = FuzzyCMeansModel(centres, 1.0).cost(pts).first()["cost"]
     fitted = fuzzy.fit(pts, [centres], 1.0, 20, 1e-4)[0].model
     assert start_cost <= 4 * fitted.cost(pts).first()["cost"]
+
+
+def test_a_pass_sends_one_row_per_centre_and_task(spark):
+    points = _points(spark, [[float(i % 10), float(i % 7)] for i in range(300)]).unionByName(
+        spark.createDataFrame([(300, [1.0, None]), (301, [1.0]), (302, [1.0, 2.0, 3.0])], "point_id bigint, features array<double>"))
+    sums = fuzzy.centre_sums(points, [[[0.0, 0.0], [9.0, 6.0]], [[1.0, 1.0], [5.0, 5.0], [9.0, 1.0]]], 2.0, 0.0)
+    by_run = sums.groupBy("run").agg({"w": "sum", "s0": "sum", "s1": "sum"}).orderBy("run").collect()
+    want = sum(i % 10 for i in range(300)), sum(i % 7 for i in range(300))
+    assert [(r["sum(w)"], r["sum(s0)"], r["sum(s1)"]) for r in by_run] == [pytest.approx((300, *want))] * 2
+    assert "Generate" not in sums._jdf.queryExecution().executedPlan().toString()
