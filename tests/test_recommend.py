@@ -133,3 +133,11 @@ def test_only_scores_that_may_be_among_the_best_are_shuffled(spark):
     cut, whole = (tile_scores(keyed, keyed, "cooccurrence", 72, 2, side=side).localCheckpoint() for side in (8, 72))
     assert best(cut) == best(whole) and len(best(whole)) == 400
     assert cut.count() < 5 * 200  # nine blocks have 18 scores for every user
+
+
+def test_pairs_take_few_bytes(spark):
+    rows = [([(i, 1, 1.0 + i % 4, 1.0) for i in range(u % 7, 900, 7)], -1) for u in range(70)]
+    rated = spark.createDataFrame(rows, "rated array<struct<item_key:long,cnt:long,rsum:double,rsq:double>>, part int").coalesce(1)
+    made = rated.mapInArrow(pairs._pair_maker(["dot"], 4, 20000), "slice long, size long, pairs binary")
+    size, packed = made.agg(F.sum("size"), F.sum(F.length("pairs"))).first()
+    assert size == sum(len(range(r, 900, 7)) * (len(range(r, 900, 7)) - 1) // 2 for r in range(7)) and packed < 3 * size
