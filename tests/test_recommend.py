@@ -135,6 +135,35 @@ def test_only_scores_that_may_be_among_the_best_are_shuffled(spark):
     assert cut.count() < 5 * 200  # nine blocks have 18 scores for every user
 
 
+def _invented_ratings(spark, users=60, items=40):
+    """Made-up ratings in several partitions, with each user's spread over them."""
+    rows = [(u, i, 1, 1.0 + (u + i) % 4, (1.0 + (u + i) % 4) ** 2) for i in range(items) for u in range(users) if (u * 7 + i * i) % 5 < 2]
+    return spark.createDataFrame(rows, "user_key long, item_key long, cnt long, rsum double, rsq double").repartition(6, "item_key").localCheckpoint()
+
+
+@pytest.mark.parametrize("metric", rec.METRICS)
+def test_a_user_is_scored_by_all_ratings_whatever_the_join(spark, metric):
+    keyed = _invented_ratings(spark)
+    whole = {(r.user_key, r.item_key): r.score for r in tile_scores(keyed, keyed, metric, 40, None, side=40).collect()}
+    # As with many ratings: the join is planned with a shuffle, and turns out small enough to do without when it runs.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        cut = [tuple(r) for r in tile_scores(keyed, keyed, metric, 40, 3, side=8).collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert {u for u, _, _ in cut} == {u for u, _ in whole} and len(cut) >= 3 * 60
+    assert all(score == pytest.approx(whole[user, item], abs=2e-9) for user, item, score in cut)
+
+
+def test_blocks_read_saved_ratings_without_shuffling_copies(spark):
+    keyed = _invented_ratings(spark)
+    plan = tile_scores(keyed, keyed, "cosine", 40, None, side=8)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_pairs_take_few_bytes(spark):
     rows = [([(i, 1, 1.0 + i % 4, 1.0) for i in range(u % 7, 900, 7)], -1) for u in range(70)]
     rated = spark.createDataFrame(rows, "rated array<struct<item_key:long,cnt:long,rsum:double,rsq:double>>, part int").coalesce(1)
