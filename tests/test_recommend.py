@@ -1,6 +1,7 @@
 import math
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,7 +105,9 @@ def test_no_ratings_give_no_recommendations(spark):
 def test_pairs_are_shuffled_once(spark, prefs):
     keyed = prefs.withColumn("item_key", F.ascii("item_id").cast("long")).drop("item_id").localCheckpoint()
     plan = rec.keyed_similarity(keyed, "cosine")._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" not in plan and plan.count("FlatMapGroupsInArrow") == 1
+    # What is shuffled, once and before this plan, are the ratings; the pairs made from them are not.
+    assert "SortMergeJoin" not in plan and plan.count("MapInArrow") == 1 and "FlatMapGroupsInArrow" not in plan
+    assert "Exchange hashpartitioning" not in plan
 
 
 def test_pairs_made_in_many_pieces_add_up(spark, monkeypatch):
@@ -123,6 +126,13 @@ def test_pairs_made_in_many_pieces_add_up(spark, monkeypatch):
         assert got == want
 
 
+def test_sums_are_the_same_for_short_and_long_keys():
+    keys, values = np.array([5, 3, 5, 0, 3, 5]), {"n": np.array([1, 2, 3, 4, 5, 6])}
+    for longer in (0, 58):
+        got, sums = pairs._added(keys << longer, values)
+        assert got.tolist() == [0, 3 << longer, 5 << longer] and sums["n"].tolist() == [4, 7, 10]
+
+
 def test_only_scores_that_may_be_among_the_best_are_shuffled(spark):
     # Invented ratings: everybody rates 3 of 8 popular items and 1 of 64 others.
     ratings = [(u, i, 1, 1.0 + (u + i) % 4, 0.0) for u in range(200) for i in {u % 8 * 9, (u + 1) % 8 * 9, (u + 3 + u // 8) % 8 * 9, u * 7 % 72}]
