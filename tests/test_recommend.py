@@ -133,6 +133,14 @@ def test_sums_are_the_same_for_short_and_long_keys():
         assert got.tolist() == [0, 3 << longer, 5 << longer] and sums["n"].tolist() == [4, 7, 10]
 
 
+@pytest.mark.parametrize("metric,saved", [("cooccurrence", 1), ("cosine", 1), ("euclidean", 0)])
+def test_ratings_are_saved_only_if_read_again(prefs, monkeypatch, metric, saved):
+    steps = []
+    monkeypatch.setattr(rec, "write_step", lambda df, name: steps.append(name) or df.localCheckpoint())
+    assert rec.item_similarity(prefs, metric).count() == 10
+    assert len(steps) == saved
+
+
 def test_only_scores_that_may_be_among_the_best_are_shuffled(spark):
     # Invented ratings: everybody rates 3 of 8 popular items and 1 of 64 others.
     ratings = [(u, i, 1, 1.0 + (u + i) % 4, 0.0) for u in range(200) for i in {u % 8 * 9, (u + 1) % 8 * 9, (u + 3 + u // 8) % 8 * 9, u * 7 % 72}]
