@@ -183,8 +183,10 @@ def test_blocks_read_saved_ratings_without_shuffling_copies(spark):
 
 
 def test_pairs_take_few_bytes(spark):
-    rows = [([(i, 1, 1.0 + i % 4, 1.0) for i in range(u % 7, 900, 7)], -1) for u in range(70)]
-    rated = spark.createDataFrame(rows, "rated array<struct<item_key:long,cnt:long,rsum:double,rsq:double>>, part int").coalesce(1)
-    made = rated.mapInArrow(pairs._pair_maker(["dot"], 4, 20000), "slice long, size long, pairs binary")
-    size, packed = made.agg(F.sum("size"), F.sum(F.length("pairs"))).first()
-    assert size == sum(len(range(r, 900, 7)) * (len(range(r, 900, 7)) - 1) // 2 for r in range(7)) and packed < 3 * size
+    rows = [([(i, 1, 1.0 + i % 4, 1.0) for i in range(u % 7, 900, 7)],) for u in range(70)]
+    rated = spark.createDataFrame(rows, "rated array<struct<item_key:int,cnt:long,rsum:double,rsq:double>>").coalesce(1)
+    saved = rated.mapInArrow(pairs._packer(20000), "piece binary, pairs long, last_item long")
+    made, packed = saved.agg(F.sum("pairs"), F.sum(F.length("piece"))).first()
+    size = sum(len(range(r, 900, 7)) * (len(range(r, 900, 7)) - 1) // 2 for r in range(7))
+    # Ten users have the same items, so every pair is made ten times.
+    assert made == 10 * size and packed < 3 * size
