@@ -141,6 +141,17 @@ def test_ratings_are_saved_only_if_read_again(prefs, monkeypatch, metric, saved)
     assert len(steps) == saved
 
 
+def test_measures_share_the_ratings_that_were_packed(spark, monkeypatch):
+    # Invented ratings, all before the later ones.
+    known = spark.createDataFrame(SMALL, "user_id string, item_id string, rating double")
+    later = spark.createDataFrame([("u", "r", 2.0), ("w", "new", 1.0)], known.schema)
+    steps = []
+    monkeypatch.setattr(rec, "write_step", lambda df, name: steps.append(name) or df.localCheckpoint())
+    got = {(r.measure, r.user_id): (r.n_hidden, r.hits, r.best_rank) for r in rec.backtest(known, later).collect()}
+    assert got == {(m, u): (1, 1, 1) if u == "u" else (1, 0, None) for m in rec.METRICS for u in "uw"}
+    assert steps.count("keyed-ratings") == 1
+
+
 def test_only_scores_that_may_be_among_the_best_are_shuffled(spark):
     # Invented ratings: everybody rates 3 of 8 popular items and 1 of 64 others.
     ratings = [(u, i, 1, 1.0 + (u + i) % 4, 0.0) for u in range(200) for i in {u % 8 * 9, (u + 1) % 8 * 9, (u + 3 + u // 8) % 8 * 9, u * 7 % 72}]
