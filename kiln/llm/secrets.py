document_secrets: search and tag texts in parts, not one by one

Symptom: Finding secrets took 672 CPU seconds per GB of documents, nearly all of it in Python workers.
Evidence: Tagging took 281 of some 340 task seconds over 0.51 GB. Every word and every space of each text was looked up in Python, though only stretches of eight characters or more can be a secret; three patterns and a count of numbers also ran over every text.
Fix: About 1 MB of texts is split at white space by Arrow, each distinct stretch is cut into tokens once, and only tokens of long stretches get their traits worked out. One Arrow search tells which texts can match a pattern at all. The spans found stay the same.
Effect: at 0.6 GB of input CPU 754 -> 410 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5496 -> 3264 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 99 -> 57 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 281 -> 205 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -14,10 +14,12 @@ import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress, repeat
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,12 @@ from kiln.workspace import write_step
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{32,}")
+#: Every match of the three holds a match of this one, which Arrow looks for in many texts at once.
+ANY_PATTERN = "(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}"
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "field")
 TOKEN = re.compile(r"[^\W_]+|[^\s]")
-#: Tokens and the white space between them, which together are the text.
-PIECE = re.compile(r"[^\W_]+|\s+|[^\s]")
-#: The same for a text without underscores, found faster.
-PLAIN_PIECE = re.compile(r"\w+|\s+|[^\s]")
-NUMBER = re.compile("[0-9]+")
+TOKEN_OR_END = re.compile(r"[^\W_]+|[^\s]|\n")
 #: A secret has at least this many characters, so a shorter stretch between white space holds none.
 MIN_SECRET = 8
 STRETCH = re.compile(rf"\S{{{MIN_SECRET},}}")
@@ -45,11 +45,21 @@ UNSURE = re.compile(r"(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[A-Za-z0-9]{16,}|(?:[a
 HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 CONSONANTS = re.compile("[b-df-hj-np-tv-xz]{5}", re.I)
 TURN = re.compile("[a-z](?=[A-Z0-9])|[0-9](?=[A-Za-z])|[A-Z](?=[0-9])")
+#: Bytes of text that are searched together; more would take more memory than they save time.
+PART_BYTES = 1 << 20
 #: Characters before a stretch in which its three preceding tokens are looked for.
 CONTEXT = 48
 SPANS = "array<struct<kind: string, start: int, end: int, value: int>>"
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of about ``PART_BYTES``, or of one longer text."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PART_BYTES
+    cuts = (np.flatnonzero(np.diff(part)) + 1).tolist()
+    for start, end in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, start of the secret itself) of every pattern match, by start and then kind."""
     spans = []
@@ -61,10 +71,23 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def pattern_spans_by_text(texts: pa.Array) -> list[list[tuple[str, int, int, int]]]:
+    """:func:`pattern_spans` of each text; most texts have none, which one search over all of them tells."""
+    matched = pc.match_substring_regex(texts, ANY_PATTERN).to_pylist()
+    return [pattern_spans(text.as_py()) if has_match else [] for text, has_match in zip(texts, matched)]
+
+
 def file_features(text: str) -> str:
     """How often a text holds marks of code and numbers."""
-    marks, numbers = sum(map(text.count, "={};")) / max(len(text), 1), len(NUMBER.findall(text)) / max(len(text), 1)
-    return f"marks{sum(marks > x for x in (0, .002, .01, .03))} numbers{sum(numbers > x for x in (.0005, .003, .01))}"
+    return file_features_by_text(pa.array([text]))[0]
+
+
+def file_features_by_text(texts: pa.Array) -> list[str]:
+    """:func:`file_features` of each text."""
+    chars = np.maximum(pc.utf8_length(texts).to_numpy(), 1)
+    marks, numbers = (pc.count_substring_regex(texts, x).to_numpy() / chars for x in ("[={};]", "[0-9]+"))
+    return [f"marks{sum(m > x for x in (0, .002, .01, .03))} numbers{sum(n > x for x in (.0005, .003, .01))}"
+            for m, n in zip(marks.tolist(), numbers.tolist())]
 
 
 def _shape(token: str) -> str:
@@ -138,8 +161,9 @@ class SecretField:
 class Tagger:
     """Tags whole texts with a random field.
 
-    The features' weights lie in tables, so a text's tokens are scored at once, and all its
-    stretches between white space go through the Viterbi steps together.
+    The features' weights lie in tables.  The texts of a part share the work: each distinct stretch
+    between white space is cut into tokens once, all tokens are scored at once, and all stretches go
+    through the Viterbi steps together.
     """
 
     def __init__(self, field: SecretField):
@@ -160,52 +184,86 @@ class Tagger:
                 self.length[int(name[1])] = weight
         self.looks: dict[tuple, int] = {}
         self.look_shape, self.look_score = np.zeros(0, dtype=int), np.zeros((0, 3))
-        self.codes = Remembered(self._code)
+        self.look_of = Remembered(self._look, most_bytes=32 << 20)
 
-    def _code(self, piece: str) -> int:
-        """Number of a token's look and that of its word in one; -1 for white space."""
-        if piece.isspace():
-            return -1
-        traits = _traits(piece)
+    def _look(self, token: str) -> int:
+        """Number of a token's look, that is of its traits."""
+        traits = _traits(token)
         look = self.looks.get(traits)
         if look is None:
             own = [self.field.features[f] for f in _own_features(traits) if f in self.field.features]
             look = self.looks[traits] = len(self.looks)
             self.look_shape = np.append(self.look_shape, self.shapes.get(traits[0], len(self.shapes)))
             self.look_score = np.vstack([self.look_score, self.field.emission[own].sum(axis=0)])
-        return look << 32 | self.words.get(piece.lower(), 0)
+        return look
 
     def secrets(self, text: str) -> list[tuple[int, int]]:
         """Start and end of every secret in a text."""
-        pieces = (PIECE if "_" in text else PLAIN_PIECE).findall(text)
-        codes = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        token = np.flatnonzero(codes >= 0)
-        stretch = np.cumsum(codes < 0)[token]
-        chars = np.bincount(stretch, sizes[token]).astype(int)
-        used = np.flatnonzero(chars[stretch] >= MIN_SECRET) if len(token) else token
-        if not len(used):
-            return []
-        words = np.concatenate([np.zeros(3, dtype=int), codes[token] & 0xFFFFFFFF])
-        look, stretch = codes[token[used]] >> 32, stretch[used]
+        return self.secrets_by_text(pa.array([text]))[0]
+
+    def secrets_by_text(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
+        """Start and end of every secret in each of the texts, none of which is null."""
+        found: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
+        by_text = pc.utf8_split_whitespace(texts)
+        coded = by_text.flatten().dictionary_encode()
+        kind = coded.indices.to_numpy()  # of each stretch, the number of its distinct string
+        chars = pc.utf8_length(coded.dictionary).to_numpy()
+        is_long = chars >= MIN_SECRET  # only these can be secrets; the others are words before them
+        if not is_long.any():
+            return found
+        # Tokens of the distinct strings, one string after the other; a line break ends each.
+        lines = pc.binary_join_element_wise(coded.dictionary, "", "\n")
+        tokens = TOKEN_OR_END.findall("".join(lines.to_numpy(zero_copy_only=False)))
+        ends = np.flatnonzero(np.fromiter(map("\n".__eq__, tokens), bool, len(tokens)))
+        firsts = np.append(0, ends[:-1] + 1)
+        counts = ends - firsts
+        scored = np.repeat(is_long, counts + 1)
+        scored[ends] = False
+        word = np.fromiter(map(self.words.get, map(str.lower, tokens), repeat(0)), int, len(tokens))
+        look = np.zeros(len(tokens), dtype=int)
+        look[scored] = np.fromiter(map(self.look_of.__getitem__, compress(tokens, scored)), int, np.count_nonzero(scored))
+        # Tokens of the texts, as places in those lists.
+        size = counts[kind]
+        ends = np.cumsum(size)
+        place = np.arange(ends[-1]) + np.repeat(firsts[kind] - (ends - size), size)
+        used = np.flatnonzero(scored[place])
+        stretch = np.repeat(np.arange(len(kind)), size)[used]
+        first_stretch = by_text.offsets.to_numpy()
+        text = np.searchsorted(first_stretch, stretch, side="right") - 1
+        text_start = np.append(0, ends)[first_stretch[text]]
+
+        file = np.array([self.field.emission[[self.field.features[f] for f in x.split() if f in self.field.features]].sum(axis=0)
+                         for x in file_features_by_text(texts)])
+        look = look[place[used]]
         shape = self.look_shape[look]
         opens = np.append(True, stretch[1:] != stretch[:-1])
         closes = np.append(opens[1:], True)
-        file = [self.field.features[f] for f in file_features(text).split() if f in self.field.features]
-        size = len(self.shapes) + 1
+        shapes = len(self.shapes) + 1
         score = self.look_score.take(look, axis=0)
-        score += self.beside["left"].reshape(-1, 3).take(np.where(opens, 0, np.roll(shape, 1)) * size + shape, axis=0)
-        score += self.beside["right"].reshape(-1, 3).take(np.where(closes, 0, np.roll(shape, -1)) * size + shape, axis=0)
-        score += self.length.take(np.minimum(np.frexp(chars[stretch])[1], 8), axis=0) + self.field.emission[file].sum(axis=0)
+        score += self.beside["left"].reshape(-1, 3).take(np.where(opens, 0, np.roll(shape, 1)) * shapes + shape, axis=0)
+        score += self.beside["right"].reshape(-1, 3).take(np.where(closes, 0, np.roll(shape, -1)) * shapes + shape, axis=0)
+        score += self.length.take(np.minimum(np.frexp(chars[kind[stretch]])[1], 8), axis=0) + file.take(text, axis=0)
         for n in range(3):
-            score += self.before[n].take(words[used + 2 - n], axis=0)
+            before = used - 1 - n
+            score += self.before[n].take(np.where(before >= text_start, word[place[np.maximum(before, 0)]], 0), axis=0)
         tags = self._tags(score, np.flatnonzero(opens), np.flatnonzero(closes) + 1)
+
         begins = np.flatnonzero(tags == BEGIN)
-        ends = np.cumsum(sizes)[token[used]]
-        starts = ends - sizes[token[used]]
         breaks = np.append(np.flatnonzero(tags != INSIDE), len(tags))
-        last = breaks[np.searchsorted(breaks, begins, side="right")] - 1
-        return list(zip(starts[begins].tolist(), ends[last].tolist()))
+        lasts = breaks[np.searchsorted(breaks, begins, side="right")] - 1
+        length = np.fromiter(map(len, tokens), int, len(tokens))[place[used]]
+        end = np.cumsum(length)
+        start = end - length
+        nth = np.cumsum(opens) - 1  # of the long stretches of all texts
+        stretch_start = start[opens][nth[begins]]
+        nth_in_text = nth[begins] - nth[np.searchsorted(text, text[begins])]
+        known, places = -1, []
+        for of, n, first, last in zip(text[begins].tolist(), nth_in_text.tolist(), (start[begins] - stretch_start).tolist(),
+                                      (end[lasts] - stretch_start).tolist()):
+            if of != known:
+                known, places = of, [m.start() for m in STRETCH.finditer(texts[of].as_py())]
+            found[of].append((places[n] + first, places[n] + last))
+        return found
 
     def _tags(self, score: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Most likely tags of stretches, as :meth:`SecretField.tags` finds them one by one."""
@@ -298,10 +356,10 @@ def _tagged(text: str, before: str, file: str, secrets: list[tuple[int, int]]) -
     return token_features([t[0] for t in tokens], before, file), tags
 
 
-def _secrets_by_stretch(text: str, max_chars: int) -> dict[int, list[tuple[int, int]]]:
+def _secrets_by_stretch(text: str, spans: list[tuple[str, int, int, int]], max_chars: int) -> dict[int, list[tuple[int, int]]]:
     """Places of the pattern matches within their stretch, by its start, if that is at most ``max_chars`` before."""
     found: dict[int, list[tuple[int, int]]] = {}
-    for _, _, end, value in pattern_spans(text):
+    for _, _, end, value in spans:
         head = text[max(0, value - max_chars):value]
         start = value - (len(head.split()[-1]) if head and not head[-1].isspace() else 0)
         found.setdefault(start, []).append((value - start, end - start))
@@ -323,15 +381,15 @@ def sample_stretches(texts: DataFrame, most: dict[bool, int], max_chars: int = 1
             if len(rows) == most[matched]:
                 limit[matched] = rows[-1][1][0]
 
-        for batch in batches:
-            for text in batch.column(0):
-                text = text.as_py() or ""
-                known, file = _secrets_by_stretch(text, max_chars), file_features(text)
+        parts = (part for batch in batches for part in _parts(batch.column(0).fill_null("")))
+        for texts in parts:
+            for text, spans, file in zip(texts.to_pylist(), pattern_spans_by_text(texts), file_features_by_text(texts)):
+                known = _secrets_by_stretch(text, spans, max_chars)
                 for match in STRETCH.finditer(text):
                     stretch, start = match[0], match.start()
                     secrets = known.get(start, [])
                     matched = bool(secrets)
-                    key = zlib.crc32(stretch.encode("utf-8", "surrogatepass"))
+                    key = zlib.crc32(stretch.encode())
                     if key > limit[matched] or len(stretch) > max_chars or not matched and UNSURE.search(stretch):
                         continue
                     row = (key, text[max(0, start - CONTEXT):start], file, secrets)
@@ -382,15 +440,15 @@ def fit_secrets(texts: DataFrame, max_secrets: int = 1500, max_others: int = 600
     return train_field(tagged)
 
 
-def all_spans(text: str, tagger: Tagger) -> list[tuple[str, int, int, int]]:
-    """The pattern matches of a text, and secrets of the random field that overlap none."""
-    spans = pattern_spans(text)
-    covered = np.zeros(len(text) + 1 if spans else 0, dtype=bool)
-    for _, start, end, _ in spans:
-        covered[start:end] = True
-    more = [("field", start, end, start) for start, end in tagger.secrets(text)
-            if end - start >= MIN_SECRET and not covered[start:end].any()]
-    return sorted(spans + more, key=lambda s: (s[1], KINDS.index(s[0])))
+def all_spans(texts: pa.Array, tagger: Tagger) -> Iterator[list[tuple[str, int, int, int]]]:
+    """For each text the pattern matches, and secrets of the random field that overlap none."""
+    for spans, secrets in zip(pattern_spans_by_text(texts), tagger.secrets_by_text(texts)):
+        covered = np.zeros(max((end for _, _, end, _ in spans), default=0), dtype=bool)
+        for _, start, end, _ in spans:
+            covered[start:end] = True
+        more = [("field", start, end, start) for start, end in secrets
+                if end - start >= MIN_SECRET and not covered[start:end].any()]
+        yield sorted(spans + more, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def secrets_of(text: str | Column, field: SecretField) -> Column:
@@ -401,7 +459,8 @@ def secrets_of(text: str | Column, field: SecretField) -> Column:
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tagger = Tagger(shared.value)
         for texts in batches:
-            rows = [[dict(zip(("kind", "start", "end", "value"), s)) for s in all_spans(x.as_py() or "", tagger)] for x in texts]
+            rows = [[dict(zip(("kind", "start", "end", "value"), s)) for s in spans]
+                    for part in _parts(texts.fill_null("")) for spans in all_spans(part, tagger)]
             yield pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), *[(x, pa.int32()) for x in ("start", "end", "value")]])))
     return of(text)
 
