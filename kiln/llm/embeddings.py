embedding_groups: compare first filters first when counting pairs once

Symptom: Grouping 51,282 near-duplicate vectors (0.02 GB) took 4283 CPU seconds per GB, 3161 of them in Python workers.
Evidence: Comparing vectors took 69 of some 80 task seconds. In a profile of one partition, three quarters of that was the test if two near vectors already met in an earlier filter, which compared all filters of one with all of the other. The filters of groups without any near pair were unpacked too.
Fix: The test looks at the first 6, then 16, then all filters, and only at pairs that are still open; near vectors mostly share one of the first. Filters are unpacked only where near pairs exist, and list columns once per batch. Links and groups stay the same.
Effect: at 0.6 GB of input CPU 296 -> 233 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 3774 -> 855 s, shuffle 16.56 -> 16.56 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.57 GB, longest task 51 -> 37 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 4889 -> 512 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 249 -> 22 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -27,6 +27,8 @@ from kiln.workspace import write_step
 BLOCK_ROWS = 1024
 #: Vectors that a filter is meant to hold at most; comparing fewer at once costs more than it saves.
 HELD = 512
+#: How many of two vectors' filters are compared first, in search of one that they share.
+FIRST_FILTERS = (6, 16)
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,12 @@ class CapFilters:
         return np.concatenate(rows), np.concatenate(filters)
 
 
+def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column without null lists, and where those of each list begin; the last place is the end."""
+    begins = column.offsets.to_numpy()
+    return column.flatten().to_numpy(zero_copy_only=False), begins - begins[0]
+
+
 def _rows_of(column: pa.ListArray) -> np.ndarray:
     """A list column as an array with one row of values per list, all of one length."""
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -115,23 +123,34 @@ def passed_filters(vector: str | Column, rows: str | Column, filters: CapFilters
     return of(vector, rows)
 
 
-def _close_pairs(group: dict[str, np.ndarray], min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of linked pairs for which this filter is the first of those they share."""
-    x, own = group["vector"], group["block"]
-    same = group["left"][0] == group["right"][0]
-    left = np.arange(len(x)) if same else np.flatnonzero(own == group["left"][0])
-    right = left if same else np.flatnonzero(own == group["right"][0])
+def _close_pairs(x: np.ndarray, own: np.ndarray, blocks: tuple[int, int], min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs of unit vectors ``x`` at ``min_cosine`` or above, one of each of the two ``blocks``."""
+    same = blocks[0] == blocks[1]
+    left = np.arange(len(x)) if same else np.flatnonzero(own == blocks[0])
+    right = left if same else np.flatnonzero(own == blocks[1])
     i, j = np.nonzero(x[left] @ x[right].T >= min_cosine)
     i, j = left[i], right[j]
-    if same:
-        i, j = i[i < j], j[i < j]
-    filters, this = group["filters"], group["filter"][0]
-    first = np.zeros(len(i), dtype=bool)
-    for start in range(0, len(i), 4096):
-        a, b = filters[i[start:start + 4096]], filters[j[start:start + 4096]]
-        earlier = (a[:, :, None] == b[:, None, :]) & (a[:, :, None] < this) & (a[:, :, None] >= 0)
-        first[start:start + 4096] = ~earlier.any(axis=(1, 2))
-    return i[first], j[first]
+    return (i[i < j], j[i < j]) if same else (i, j)
+
+
+def _share_none_before(filters: np.ndarray, this: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which pairs of rows of ``filters`` (ascending, -1 after the last) share no filter below ``this``.
+
+    Near vectors mostly share one of their first filters, so few pairs need the comparison of all.
+    """
+    filters = np.where(filters < this, filters, -1)
+    left = np.arange(len(i))
+    for width in (*[w for w in FIRST_FILTERS if w < filters.shape[1]], filters.shape[1]):
+        some = filters[:, :width]
+        kept = []
+        for start in range(0, len(left), 4096):
+            pairs = left[start:start + 4096]
+            a, b = some[i[pairs]][:, :, None], some[j[pairs]][:, None, :]
+            kept.append(pairs[~((a == b) & (a >= 0)).any(axis=(1, 2))])
+        left = np.concatenate(kept) if kept else left
+    none = np.zeros(len(i), dtype=bool)
+    none[left] = True
+    return none
 
 
 def link_vectors(nodes: DataFrame, min_cosine: float, filters: CapFilters) -> DataFrame:
@@ -161,30 +180,35 @@ def link_vectors(nodes: DataFrame, min_cosine: float, filters: CapFilters) -> Da
 
     def linked(columns: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Links of a batch that holds whole groups only."""
-        plain = {name: columns.column(name).to_numpy(zero_copy_only=False)
-                 for name in ("place", "left", "right", "block", "filter", "node", "copies")}
-        cuts = np.flatnonzero(np.diff(plain["place"]) | np.diff(plain["left"]) | np.diff(plain["right"])) + 1
+        place, left, right, block, this, node, copies = (
+            columns.column(name).to_numpy(zero_copy_only=False)
+            for name in ("place", "left", "right", "block", "filter", "node", "copies"))
+        (values, value_at), (passed, passed_at) = _flat(columns.column("vector")), _flat(columns.column("filters"))
+        cuts = np.flatnonzero(np.diff(place) | np.diff(left) | np.diff(right)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(columns)]):
             if end - start < 2:
                 continue
-            group = {name: values[start:end] for name, values in plain.items()}
-            x = _rows_of(columns.column("vector").slice(start, end - start)).astype(float)
+            x = values[value_at[start]:value_at[end]].reshape(end - start, -1).astype(float)
             x /= np.abs(x).max(axis=1, keepdims=True)
-            group["vector"] = x / np.linalg.norm(x, axis=1, keepdims=True)
-            lists = columns.column("filters").slice(start, end - start)
-            sizes = np.diff(lists.offsets.to_numpy())
-            group["filters"] = np.full((end - start, sizes.max()), -1, dtype=np.int32)
-            group["filters"][np.arange(sizes.max()) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
-            i, j = _close_pairs(group, min_cosine)
+            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            i, j = _close_pairs(x, block[start:end], (left[start], right[start]), min_cosine)
+            if not len(i):
+                continue
+            sizes = np.diff(passed_at[start:end + 1])
+            filters = np.full((end - start, sizes.max()), -1, dtype=np.int32)
+            filters[np.arange(sizes.max()) < sizes[:, None]] = passed[passed_at[start]:passed_at[end]]
+            first = _share_none_before(filters, this[start], i, j)
+            i, j = i[first], j[first]
             if not len(i):
                 continue
-            count = (np.bincount(i, group["copies"][j], end - start) + np.bincount(j, group["copies"][i], end - start))
+            weight = copies[start:end]
+            count = np.bincount(i, weight[j], end - start) + np.bincount(j, weight[i], end - start)
             ends, lowest = star_links(i, j)
             reached = np.arange(end - start)
             reached[ends] = lowest
             some = np.flatnonzero(count)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group["node"][some]), pa.array(count[some].astype(np.int64)), pa.array(group["node"][reached[some]])],
+                [pa.array(node[start:end][some]), pa.array(count[some].astype(np.int64)), pa.array(node[start:end][reached[some]])],
                 ["node", "links", "reached"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

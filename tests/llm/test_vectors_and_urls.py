@@ -45,6 +45,20 @@ def test_near_vectors_share_a_filter_however_many_there_are(size, rows):
     assert len(passed[0]) < 80 * len(x)
 
 
+def test_pairs_are_counted_in_the_first_filter_that_they_share():
+    draw = np.random.default_rng(5)
+    lists = [np.sort(draw.choice(300, draw.integers(1, 40), replace=False)) for _ in range(60)]
+    lists += [np.append(np.arange(k, 290, 10), 295) for k in range(5)]  # these share their last filter only
+    filters = np.full((len(lists), max(map(len, lists))), -1, dtype=np.int32)
+    for row, passed in zip(filters, lists):
+        row[:len(passed)] = passed
+    i, j = np.triu_indices(len(lists), 1)
+    for this in (0, 7, 150, 295, 299):
+        expected = [not any(f < this for f in set(lists[a]) & set(lists[b])) for a, b in zip(i, j)]
+        assert embeddings._share_none_before(filters, this, i, j).tolist() == expected
+    assert embeddings._share_none_before(filters, 9, i[:0], j[:0]).tolist() == []
+
+
 def test_url_evidence_does_not_depend_on_hot_windows(spark, monkeypatch):
     rows = spark.createDataFrame([(f"https://site{k}.example/{k % 7}", k % 2 == 0) for k in range(60)], "url string, accepted boolean")
     whole = set(map(tuple, urls.url_evidence(rows).collect()))
